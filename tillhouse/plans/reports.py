@@ -16,6 +16,7 @@ from tillhouse.functions.dates import day_name
 from tillhouse.functions.numbers import percent_change, round_div
 from tillhouse.functions.text import title_case
 from tillhouse.operators.tiles import exact_ntile
+from tillhouse.plans.sqltext import TITLE_CASE_SQL
 from tillhouse.plans.star import STAR_SALES_SQL, Feeds, star_sales
 from tillhouse.schemas import TOTAL
 
@@ -175,10 +176,6 @@ def top_products_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return top_products(_star(spark, landing_dir))
 
 
-# DuckDB has no title case; this splits into letter/digit runs and cases each.
-TITLE_CASE_SQL = ("array_to_string(list_transform(regexp_extract_all({c}, '[\\p{{L}}\\p{{N}}]+|[^\\p{{L}}\\p{{N}}]+'), "
-                  "lambda x: upper(x[1]) || lower(x[2:])), '')")
-
 TOP_PRODUCTS_SQL = STAR_SALES_SQL + """,
 g AS (SELECT """ + TITLE_CASE_SQL.format(c="product_name") + """ AS product_name, category, subcategory,
              CAST(SUM(amount) AS DECIMAL(20,2)) AS total_sales
@@ -274,7 +271,9 @@ def category_cube(star: DataFrame) -> DataFrame:
     aggs = [_total("s"), F.sum("ps").alias("ps"), F.sum("pn").alias("pn")]
     parts = fine.groupingSets([keys, ["category"], ["subcategory"]], *keys).agg(*aggs)
     grand = fine.agg(*aggs).select(*[F.lit(None).cast("string").alias(k) for k in keys], "total_sales", "ps", "pn")
-    avg_price = (F.col("ps").cast("double") / F.col("pn").cast("double"))
+    # Decimal-to-double casts divide the unscaled value by a power of ten, which
+    # can be one ulp off; parsing the decimal's text gives the nearest double.
+    avg_price = (F.col("ps").cast("string").cast("double") / F.col("pn").cast("double"))
     return (parts.unionByName(grand)
             .select(*keys, "total_sales", F.when(F.col("pn") > 0, avg_price).alias("avg_price"))
             .orderBy(*_nl(*keys)))
