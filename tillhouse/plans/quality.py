@@ -41,7 +41,8 @@ def known_keys(feeds: Feeds) -> dict[str, tuple[DataFrame, int]]:
     }
 
 
-def _with_known_flags(feeds: Feeds) -> DataFrame:
+def with_known_flags(feeds: Feeds) -> DataFrame:
+    """Staged lines with a ``_known_<key>`` flag per reference column (NULL when the key is unknown)."""
     lines = feeds.sales
     for col, (keys, bound) in known_keys(feeds).items():
         flag = "_known_" + col
@@ -67,7 +68,7 @@ def rejection_reason() -> F.Column:
 
 def classify_sales(feeds: Feeds) -> DataFrame:
     """Every staged line with ``reason``: NULL for a valid line, else its first failing rule."""
-    return _with_known_flags(feeds).select(*SALE_COLUMNS, rejection_reason().alias("reason"))
+    return with_known_flags(feeds).select(*SALE_COLUMNS, rejection_reason().alias("reason"))
 
 
 def validate_stg_sales(feeds: Feeds) -> DataFrame:
