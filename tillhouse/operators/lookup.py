@@ -48,6 +48,10 @@ def lookup(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str =
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dim, bound):
         return fact.join(F.broadcast(dim), on, how)
+    if fact.isStreaming:
+        # A stream joins a static side per micro-batch; hot keys cannot be
+        # counted ahead of time, so the plain shuffle join is used.
+        return fact.join(dim, on, how)
     return salted_join(fact, dim, on, how)
 
 

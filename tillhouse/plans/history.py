@@ -105,6 +105,11 @@ def check_one_current_job(spark: SparkSession, landing_dir: str) -> DataFrame:
                              customer_history(land.stg_customer).dimension)
 
 
+# Correct histories have no violations: the reference result is empty, with these types.
+CHECK_ONE_CURRENT_SQL = ("SELECT CAST(NULL AS VARCHAR) AS dimension, CAST(NULL AS BIGINT) AS business_key, "
+                         "CAST(NULL AS BIGINT) AS current_rows WHERE false")
+
+
 def check_history_consistency(product_dim: DataFrame) -> DataFrame:
     """Product keys whose history breaks a Type 2 law, one row per (key, problem)."""
     return checks.history_problems(product_dim, "product_business_key")
@@ -114,6 +119,10 @@ def check_history_consistency_job(spark: SparkSession, landing_dir: str) -> Data
     return check_history_consistency(product_history(Landing(spark, landing_dir).stg_product).dimension)
 
 
+CHECK_HISTORY_CONSISTENCY_SQL = ("SELECT CAST(NULL AS BIGINT) AS product_business_key, "
+                                 "CAST(NULL AS VARCHAR) AS problem WHERE false")
+
+
 # -- Type 1 --------------------------------------------------------------------
 
 def _first_load_products(stg_product: DataFrame) -> DataFrame:

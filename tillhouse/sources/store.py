@@ -52,6 +52,10 @@ class TableStore:
         paths = [r.path for r in self._log() if r.table_name == table and r.path]
         return paths[-1] if paths else None
 
+    def paths_with_prefix(self, prefix: str) -> list[str]:
+        """Committed paths of every table whose name starts with ``prefix``, oldest first."""
+        return [r.path for r in self._log() if r.table_name and r.table_name.startswith(prefix) and r.path]
+
     def tables(self) -> list[str]:
         return sorted({r.table_name for r in self._log() if r.table_name})
 
