@@ -31,3 +31,35 @@ REPORTS = [
 def test_report_matches_reference_sql(spark, request, which, job, sql, ordered):
     folder = request.getfixturevalue(which)
     assert_matches(job(spark, folder), folder, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approximate_segments_stay_within_the_rank_error(spark, request, which):
+    folder = request.getfixturevalue(which)
+    exact = {r.customer_business_key: r for r in R.customer_segments_job(spark, folder).collect()}
+    approx = R.customer_segments_approx_job(spark, folder).collect()
+    assert len(approx) == len(exact)
+    n = len(exact)
+    order = sorted(exact.values(), key=lambda r: (-r.total_spent, r.customer_business_key))
+    pos = {r.customer_business_key: i for i, r in enumerate(order)}
+    q, r = divmod(n, 4)
+    bounds = [sum((q + 1) if i < r else q for i in range(k)) for k in (1, 2, 3)]
+    for a in approx:
+        e = exact[a.customer_business_key]
+        assert a.total_spent == e.total_spent
+        assert a.customer_segment == R.SEGMENTS[a.spend_quartile - 1]
+        if a.spend_quartile != e.spend_quartile:
+            p = pos[a.customer_business_key]
+            assert abs(a.spend_quartile - e.spend_quartile) == 1
+            assert min(abs(p - b) for b in bounds) <= 0.001 * n + 1
+
+
+def test_approximate_segments_place_a_large_tie_group_exactly(spark):
+    from pyspark.sql import functions as F
+    # Made-up spends: half of all customers spend exactly the same amount.
+    rows = [(k, "100.00" if k % 2 else str(k)) for k in range(1, 2001)]
+    star = spark.createDataFrame(rows, "customer_business_key long, amount string").select(
+        "customer_business_key", F.col("amount").cast("decimal(21,2)").alias("amount"))
+    exact = {r.customer_business_key: r.spend_quartile for r in R.customer_segments(star).collect()}
+    approx = {r.customer_business_key: r.spend_quartile for r in R.customer_segments_approx(star).collect()}
+    assert approx == exact

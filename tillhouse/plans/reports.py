@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_name
 from tillhouse.functions.numbers import percent_change, round_div
 from tillhouse.functions.text import title_case
+from tillhouse.operators.keys import global_position
 from tillhouse.operators.tiles import exact_ntile
 from tillhouse.plans.sqltext import TITLE_CASE_SQL
 from tillhouse.plans.star import STAR_SALES_SQL, Feeds, star_sales
@@ -256,6 +257,50 @@ ORDER BY total_spent DESC, customer_business_key
 """
 
 
+def customer_segments_approx(star: DataFrame, accuracy: int = 100_000) -> DataFrame:
+    """Spend tiers for very many customers without sorting them all.
+
+    The three tile boundaries of NTILE(4) sit at known positions; their spend
+    values come from ``percentile_approx`` (a mergeable sketch, combined map
+    side), whose rank error is at most N / ``accuracy``.  A customer whose
+    spend differs from a cut value lands on its side; customers whose spend
+    equals a cut value are placed exactly, by their key order inside that tie
+    group, so a large tie group never moves the error past the sketch's.
+    """
+    spend = customer_spend(star)
+    n = spend.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    q, r = divmod(n, 4)
+    bounds = [sum((q + 1) if i < r else q for i in range(k)) for k in (1, 2, 3)]
+    fractions = [min(max((n - b) / n, 0.0), 1.0) if n else 0.0 for b in bounds]
+    cuts_row = spend.agg(F.percentile_approx("total_spent", fractions, accuracy).alias("c")).first()
+    cuts = list(cuts_row["c"] or [None, None, None])
+    # Exact count of customers above each cut, and each tied customer's index inside its tie group.
+    above = spend.agg(*[F.sum(F.when(F.col("total_spent") > F.lit(c), 1).otherwise(0)).alias(f"a{k}")
+                        for k, c in enumerate(cuts)]).first() if n else None
+    ties = spend.filter(F.col("total_spent").isin([c for c in cuts if c is not None]))
+    tie_pos = global_position(ties, [F.col("total_spent").desc(), F.col("customer_business_key").asc()], "_tp")
+    starts = tie_pos.groupBy("total_spent").agg(F.min("_tp").alias("_ts"))
+    tie_index = (tie_pos.join(F.broadcast(starts), "total_spent")
+                 .select("customer_business_key", (F.col("_tp") - F.col("_ts")).alias("_ti")))
+    t = spend.join(tie_index, "customer_business_key", "left")
+    tile = F.lit(1)
+    for k, c in enumerate(cuts):
+        if c is None:
+            continue
+        after = (F.col("total_spent") < F.lit(c)) | (
+            (F.col("total_spent") == F.lit(c)) & (F.lit(above[f"a{k}"]) + F.col("_ti") >= F.lit(bounds[k])))
+        tile = tile + F.when(after, 1).otherwise(0)
+    order = [F.col("total_spent").desc(), F.col("customer_business_key").asc()]
+    return (t.withColumn("spend_quartile", tile.cast("int"))
+            .withColumn("customer_segment", _segment("spend_quartile"))
+            .select("customer_business_key", "total_spent", "spend_quartile", "customer_segment")
+            .orderBy(*order))
+
+
+def customer_segments_approx_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return customer_segments_approx(_star(spark, landing_dir))
+
+
 # -- category_cube -----------------------------------------------------------
 
 def category_cube(star: DataFrame) -> DataFrame:
