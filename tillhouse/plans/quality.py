@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import from_date_key, is_calendar_day_key
 from tillhouse.functions.numbers import exact_amount
 from tillhouse.functions.text import title_case
 from tillhouse.operators import checks
 from tillhouse.operators.dedupe import asc_nulls_last, first_per_group
 from tillhouse.operators.keys import dense_number
 from tillhouse.operators.lookup import lookup
+from tillhouse.plans.calendar import build_dim_date
 from tillhouse.plans.star import (
     PRODUCT_ATTRS, SALE_COLUMNS, STAR_SALES_SQL, Feeds, product_attributes, star_sales,
 )
@@ -41,9 +41,25 @@ def known_keys(feeds: Feeds) -> dict[str, tuple[DataFrame, int]]:
     }
 
 
+def calendar_flag(lines: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Lines with ``_calendar_day`` true when ``date_key`` names a calendar day (NULL otherwise).
+
+    A broadcast join against the calendar (one row per day, bounded by its
+    date range) replaces date arithmetic on every line.
+    """
+    cal = calendar if calendar is not None else build_dim_date(lines.sparkSession)
+    days = cal.select("date_key", F.lit(True).alias("_calendar_day"))
+    return lines.join(F.broadcast(days), "date_key", "left")
+
+
 def with_known_flags(feeds: Feeds) -> DataFrame:
-    """Staged lines with a ``_known_<key>`` flag per reference column (NULL when the key is unknown)."""
-    lines = feeds.sales
+    """Staged lines flagged for validation.
+
+    ``_known_<key>`` per reference column is NULL when the key is unknown to
+    its feed, and ``_calendar_day`` is NULL when the date key is not a
+    calendar day.
+    """
+    lines = calendar_flag(feeds.sales)
     for col, (keys, bound) in known_keys(feeds).items():
         flag = "_known_" + col
         keys = keys.filter(F.col(col).isNotNull()).withColumn(flag, F.lit(True))
@@ -62,7 +78,7 @@ def rejection_reason() -> F.Column:
             .when(F.col("_known_customer_business_key").isNull(), "unknown_customer")
             .when(F.col("_known_product_business_key").isNull(), "unknown_product")
             .when(F.col("_known_store_business_key").isNull(), "unknown_store")
-            .when(~is_calendar_day_key("date_key"), "bad_date")
+            .when(F.col("_calendar_day").isNull(), "bad_date")
             .when(F.col("quantity").isNull() | F.col("unit_price").isNull(), "missing_measure"))
 
 
@@ -201,8 +217,9 @@ FROM stg_sales GROUP BY ALL HAVING COUNT(*) > 1
 
 def late_arriving_sales(stg_sales: DataFrame) -> DataFrame:
     """Lines per number of days between the sale day and the day they landed."""
-    s = stg_sales.filter(is_calendar_day_key("date_key"))
-    lag = F.datediff(F.to_date("load_timestamp"), from_date_key("date_key")).cast("int")
+    cal = build_dim_date(stg_sales.sparkSession).select("date_key", "full_date")
+    s = stg_sales.join(F.broadcast(cal), "date_key")
+    lag = F.datediff(F.to_date("load_timestamp"), F.col("full_date")).cast("int")
     return (s.groupBy(lag.alias("lag_days"))
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum(exact_amount("quantity", "unit_price")).cast(TOTAL).alias("total_amount")))

@@ -25,51 +25,29 @@ from tillhouse.sources.landing import Landing
 
 REVIEW_FIELDS = ["review_id", "review_date", "customer_business_key", "product_business_key",
                  "rating", "review_text", "sentiment_score"]
-_INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
-_NUMBER_CHECK = ("(schema_of_variant({n}) IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE') "
-                 "OR schema_of_variant({n}) LIKE 'DECIMAL%')")
+_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
 
-def _node(field: str) -> str:
-    return f"variant_get(_v, '$.{field}')"
+def _convert(field: str) -> Column:
+    """Typed value of ``field`` from its node ``_n_<field>``, type ``_t_<field>`` and text ``_s_<field>``.
 
-
-def _text(field: str) -> str:
-    n = _node(field)
-    return f"CASE WHEN schema_of_variant({n}) = 'STRING' THEN variant_get(_v, '$.{field}', 'string') END"
-
-
-def _date(field: str) -> str:
-    s = _text(field)
-    return (f"CASE WHEN ({s}) RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' "
-            f"THEN try_to_date({s}, 'yyyy-MM-dd') END")
-
-
-def _integer(field: str, sql_type: str) -> str:
-    n = _node(field)
-    s = _text(field)
-    return (f"CASE WHEN schema_of_variant({n}) IN {_INTEGER_TYPES} "
-            f"THEN try_cast(try_variant_get(_v, '$.{field}', 'decimal(38,0)') AS {sql_type}) "
-            f"WHEN ({s}) RLIKE '^[0-9]+$' THEN try_cast(({s}) AS {sql_type}) END")
-
-
-def _score(field: str) -> str:
-    n = _node(field)
-    return (f"CASE WHEN schema_of_variant({n}) IN ('FLOAT', 'DOUBLE') "
-            f"THEN try_cast(round(try_variant_get(_v, '$.{field}', 'double'), 2) AS decimal(3,2)) "
-            f"WHEN {_NUMBER_CHECK.format(n=n)} "
-            f"THEN try_cast(round(try_variant_get(_v, '$.{field}', 'decimal(38,18)'), 2) AS decimal(3,2)) END")
-
-
-_CONVERT = {
-    "review_id": _text("review_id"),
-    "review_date": _date("review_date"),
-    "customer_business_key": _integer("customer_business_key", "bigint"),
-    "product_business_key": _integer("product_business_key", "bigint"),
-    "rating": _integer("rating", "int"),
-    "review_text": _text("review_text"),
-    "sentiment_score": _score("sentiment_score"),
-}
+    NULL when the field is missing, a JSON null, or does not convert.
+    """
+    n, t, txt = F.col("_n_" + field), F.col("_t_" + field), F.col("_s_" + field)
+    if field in ("review_id", "review_text"):
+        return txt
+    if field == "review_date":
+        return F.when(txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(txt, "yyyy-MM-dd"))
+    if field == "sentiment_score":
+        as_double = F.expr(f"try_variant_get(_n_{field}, '$', 'double')")
+        as_decimal = F.expr(f"try_variant_get(_n_{field}, '$', 'decimal(38,18)')")
+        return (F.when(t.isin(*_FLOAT_TYPES), F.round(as_double, 2).try_cast("decimal(3,2)"))
+                .when(t.isin(*_INTEGER_TYPES) | t.startswith("DECIMAL"), F.round(as_decimal, 2).try_cast("decimal(3,2)")))
+    sql_type = "int" if field == "rating" else "bigint"
+    as_integer = F.expr(f"try_variant_get(_n_{field}, '$', 'decimal(38,0)')")
+    return (F.when(t.isin(*_INTEGER_TYPES), as_integer.try_cast(sql_type))
+            .when(txt.rlike(r"^[0-9]+$"), txt.try_cast(sql_type)))
 
 
 def _any(conds: list[Column]) -> Column:
@@ -80,15 +58,37 @@ def _any(conds: list[Column]) -> Column:
 
 
 def classify_reviews(feed: DataFrame) -> DataFrame:
-    """Every message with its typed fields, ``raw_source`` and ``reason`` (NULL when usable)."""
-    v = feed.withColumn("_v", F.expr("try_parse_json(body)"))
-    parsed = v.select("feed_offset", "file_name", "received_at", "body", "_v",
-                      *[F.expr(_CONVERT[f]).alias(f) for f in REVIEW_FIELDS])
+    """Every message with its typed fields, ``raw_source`` and ``reason`` (NULL when usable).
+
+    The body is parsed once; each field's node, type name and text are then
+    taken once, and the conversions and checks read those columns.
+    """
+    v = feed.select("*", F.expr("try_parse_json(body)").alias("_v"))
+    nodes = v.select("*", *[F.expr(f"variant_get(_v, '$.{f}')").alias("_n_" + f) for f in REVIEW_FIELDS])
+    typed = nodes.select("*", *[F.expr(f"schema_of_variant(_n_{f})").alias("_t_" + f) for f in REVIEW_FIELDS])
+    texts = typed.select("*", *[F.when(F.col("_t_" + f) == "STRING", F.expr(f"variant_get(_n_{f}, '$', 'string')"))
+                                .alias("_s_" + f) for f in REVIEW_FIELDS])
+    parsed = texts.select("*", *[_convert(f).alias(f) for f in REVIEW_FIELDS])
     unparsable = F.col("_v").isNull() | ~F.expr("schema_of_variant(_v)").startswith("OBJECT")
-    missing = _any([F.expr(_node(f)).isNull() for f in REVIEW_FIELDS])
-    bad = _any([~F.expr(f"is_variant_null({_node(f)})") & F.col(f).isNull() for f in REVIEW_FIELDS])
-    reason = (F.when(unparsable, "unparsable").when(missing, "missing_field").when(bad, "bad_value"))
-    return parsed.withColumn("reason", reason).withColumn("raw_source", F.col("body")).drop("_v")
+    missing = _any([F.col("_n_" + f).isNull() for f in REVIEW_FIELDS])
+    bad = _any([(F.col("_t_" + f) != "VOID") & F.col(f).isNull() for f in REVIEW_FIELDS])
+    reason = F.when(unparsable, "unparsable").when(missing, "missing_field").when(bad, "bad_value")
+    helpers = ["_v"] + [f"_{k}_{f}" for k in "nts" for f in REVIEW_FIELDS]
+    return (parsed.select("*", reason.alias("reason"), F.col("body").alias("raw_source"),
+                          F.spark_partition_id().alias("_part"))
+            .drop(*helpers))
+
+
+def usable(classified: DataFrame, ok: bool = True) -> DataFrame:
+    """Keep the usable (or, with ``ok=False``, the rejected) messages of :func:`classify_reviews`.
+
+    The filter also tests ``_part``, a nondeterministic partition id set in
+    the projection that computes ``reason``.  That keeps the optimizer from
+    pushing the filter below it, which would inline the parse and every
+    conversion into the filter and compute them twice.
+    """
+    cond = F.col("reason").isNull() if ok else F.col("reason").isNotNull()
+    return classified.filter(cond & (F.col("_part") >= 0)).drop("_part")
 
 
 STAGED_COLUMNS = ["feed_offset", *REVIEW_FIELDS, "raw_source"]
@@ -99,7 +99,7 @@ def read_reviews_json(feed: DataFrame) -> DataFrame:
 
     Repeated and revised messages each give a row; nothing is range checked.
     """
-    return classify_reviews(feed).filter(F.col("reason").isNull()).select(*STAGED_COLUMNS)
+    return usable(classify_reviews(feed)).select(*STAGED_COLUMNS)
 
 
 def read_reviews_json_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -108,8 +108,7 @@ def read_reviews_json_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def quarantine_review_feed(feed: DataFrame) -> DataFrame:
     """Messages that cannot be staged, with the first reason that applies."""
-    return (classify_reviews(feed).filter(F.col("reason").isNotNull())
-            .select("feed_offset", "received_at", "reason", "body"))
+    return usable(classify_reviews(feed), ok=False).select("feed_offset", "received_at", "reason", "body")
 
 
 def quarantine_review_feed_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -132,7 +131,7 @@ def latest_reviews(rows: DataFrame) -> DataFrame:
 
 def staged_with_arrival(feed: DataFrame) -> DataFrame:
     """Usable messages with their arrival time, the input of the review upsert."""
-    return classify_reviews(feed).filter(F.col("reason").isNull()).select(*UPSERT_COLUMNS)
+    return usable(classify_reviews(feed)).select(*UPSERT_COLUMNS)
 
 
 def merge_reviews(table: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.plans.facts import FACT_ROW_COLUMNS
 from tillhouse.plans.quality import SALE_COLUMNS, rejection_reason, with_known_flags
 from tillhouse.plans.star import Feeds, star_sales
 from tillhouse.schemas import TOTAL
-from tillhouse.sources.reviews import UPSERT_COLUMNS, classify_reviews, latest_reviews
+from tillhouse.sources.reviews import UPSERT_COLUMNS, classify_reviews, latest_reviews, usable
 from tillhouse.sources.store import TableStore
 
 
@@ -83,8 +83,8 @@ def start_review_upsert(feed_stream: DataFrame, store: TableStore, checkpoint: s
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         c = classify_reviews(batch).cache()
-        winners = latest_reviews(c.filter(F.col("reason").isNull()).select(*UPSERT_COLUMNS))
-        bad = c.filter(F.col("reason").isNotNull()).select("feed_offset", "received_at", "reason", "body")
+        winners = latest_reviews(usable(c).select(*UPSERT_COLUMNS))
+        bad = usable(c, ok=False).select("feed_offset", "received_at", "reason", "body")
         _commit_batch(store, batch_id, {"reviews": winners, "review_quarantine": bad})
         c.unpersist()
     return _run(feed_stream, sink, checkpoint)
