@@ -47,3 +47,61 @@ def test_review_fact_drops_unknowns_and_quarantines_bad_ratings(spark, odd):
     assert all(not 1 <= r.rating <= 5 for r in bad)
     loaded_offsets = {r.feed_offset for r in rows} | {r.feed_offset for r in bad}
     assert len(loaded_offsets) == len(rows) + len(bad)
+
+
+def test_review_files_become_messages(spark, scratch):
+    import json
+    # Made-up review objects for the test, one of them missing its rating.
+    objs = [{"review_id": "REV-0000000a", "review_date": "2024-01-05", "customer_business_key": 1,
+             "product_business_key": "2", "rating": 4, "review_text": "Gut ✓", "sentiment_score": 0.125},
+            {"review_id": "REV-0000000b", "review_date": "2024-01-06", "customer_business_key": 1,
+             "product_business_key": 3, "review_text": None, "sentiment_score": -1}]
+    with open(f"{scratch}/day1.json", "w", encoding="utf-8") as fh:
+        json.dump(objs, fh, indent=2, ensure_ascii=False)
+    msgs = V.review_messages_from_files(spark, f"{scratch}/day1.json")
+    rows = V.classify_reviews(msgs).collect()
+    assert len(rows) == 2 and len({r.feed_offset for r in rows}) == 2
+    by_id = {r.review_id: r for r in rows}
+    good = by_id["REV-0000000a"]
+    assert good.reason is None and good.product_business_key == 2 and good.review_text == "Gut ✓"
+    assert str(good.sentiment_score) == "0.13"
+    assert by_id["REV-0000000b"].reason == "missing_field"
+    with open(f"{scratch}/day2.jsonl", "w", encoding="utf-8") as fh:
+        for o in objs:
+            fh.write(json.dumps(o) + "\n")
+    lines = V.classify_reviews(V.review_messages_from_files(spark, f"{scratch}/day2.jsonl", json_array=False))
+    assert sorted(r.reason or "" for r in lines.collect()) == ["", "missing_field"]
+
+
+def test_odd_messages_get_the_first_reason(spark):
+    # Made-up message bodies covering each rejection rule.
+    bodies = {
+        1: '{"review_id": "REV-1", "review_date": "2024-02-29", "customer_business_key": 5, '
+           '"product_business_key": 6, "rating": null, "review_text": "ok", "sentiment_score": 0.5}',
+        2: '{"review_id": "REV-2", "review_date": "2024-2-29", "customer_business_key": 5, '
+           '"product_business_key": 6, "rating": 3, "review_text": "ok", "sentiment_score": 0.5}',
+        3: '{"review_id": "REV-3", "review_date": "2024-02-30", "customer_business_key": 5, '
+           '"product_business_key": 6, "rating": 3, "review_text": "ok", "sentiment_score": 0.5}',
+        4: '{"review_id": "REV-4", "review_date": "2024-02-01", "customer_business_key": "-5", '
+           '"product_business_key": 6, "rating": 3, "review_text": "ok", "sentiment_score": 0.5}',
+        5: '{"review_id": "REV-5", "review_date": "2024-02-01", "customer_business_key": 5, '
+           '"product_business_key": 6, "rating": 4.5, "review_text": "ok", "sentiment_score": 0.5}',
+        6: '{"review_id": "REV-6", "review_date": "2024-02-01", "customer_business_key": 5, '
+           '"product_business_key": 6, "rating": 3, "review_text": "ok", "sentiment_score": "0.5"}',
+        7: '{"review_id": "REV-7", "review_date": "2024-02-01", "customer_business_key": 5, "product_business_key"',
+        8: '[1, 2, 3]',
+        9: '{"review_id": "REV-9", "review_date": "2024-02-01", "customer_business_key": 5, '
+           '"product_business_key": 6, "rating": 6, "review_text": "ok", "channel": "app"}',
+        10: '{"review_id": "REV-10", "review_date": "2024-02-01", "customer_business_key": "0077", '
+            '"product_business_key": 6, "rating": 0, "review_text": "ok", "sentiment_score": 1}',
+    }
+    feed = spark.createDataFrame([(k, "f", None, b) for k, b in bodies.items()],
+                                 "feed_offset long, file_name string, received_at timestamp_ntz, body string")
+    got = {r.feed_offset: (r.reason, r.customer_business_key, r.rating) for r in V.classify_reviews(feed).collect()}
+    assert got[1] == (None, 5, None)
+    assert got[2][0] == "bad_value" and got[3][0] == "bad_value"
+    assert got[4][0] == "bad_value" and got[5][0] == "bad_value" and got[6][0] == "bad_value"
+    assert got[7][0] == "unparsable" and got[8][0] == "unparsable"
+    assert got[9][0] == "missing_field"
+    assert got[10] == (None, 77, 0)
+    assert [r.feed_offset for r in V.check_rating(V.read_reviews_json(feed)).collect()] == [10]
