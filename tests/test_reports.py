@@ -2,6 +2,7 @@ import pytest
 
 from tillhouse.plans import dashboards as D
 from tillhouse.plans import reports as R
+from tillhouse.plans import star as S
 from tests.oracle import assert_matches
 
 REPORTS = [
@@ -23,6 +24,7 @@ REPORTS = [
     (D.country_drilldown_job, D.COUNTRY_DRILLDOWN_SQL, False),
     (D.city_drilldown_job, D.CITY_DRILLDOWN_SQL, False),
     (D.dashboard_filter_members_job, D.DASHBOARD_FILTER_MEMBERS_SQL, False),
+    (S.sales_star_view_job, S.SALES_STAR_VIEW_SQL, False),
 ]
 
 

@@ -10,7 +10,7 @@ from tillhouse.functions.text import title_case
 from tillhouse.operators.keys import dense_number
 from tillhouse.plans.star import STORE_ATTRS, product_attributes, store_attributes
 from tillhouse.sources.landing import Landing
-from tillhouse.plans.sqltext import TITLE_CASE_SQL
+from tillhouse.plans.sqltext import POPULATION_SQL, TITLE_CASE_SQL
 
 STORE_COLUMNS = ["store_key", "store_business_key", "store_name", "city", "country", "latitude",
                  "longitude", "country_code", "admin_name", "population"]
@@ -53,12 +53,6 @@ def load_dim_store_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return load_dim_store(Landing(spark, landing_dir).stg_store)
 
 
-# Population parsing in DuckDB: whole part plus one when the first fractional
-# digit is 5 or more, only for plain unsigned decimals.
-POPULATION_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]+(\\.[0-9]+)?') THEN TRY_CAST("
-                  "TRY_CAST(regexp_extract({c}, '^([0-9]+)', 1) AS HUGEINT) + "
-                  "CASE WHEN regexp_extract({c}, '^[0-9]+\\.([0-9])', 1) >= '5' THEN 1 ELSE 0 END AS BIGINT) END")
-
 LOAD_DIM_STORE_SQL = """
 SELECT id AS store_business_key, 'Drug store ' || city_ascii AS store_name, city_ascii AS city, country,
        lat AS latitude, lng AS longitude, substring(iso2, 1, 2) AS country_code, admin_name,

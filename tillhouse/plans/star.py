@@ -14,11 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import exact_amount
+from tillhouse.functions.numbers import exact_amount, parse_population
 from tillhouse.functions.text import title_case
 from tillhouse.operators.dedupe import earliest_per_key, newest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.calendar import CALENDAR_SQL, build_dim_date
+from tillhouse.plans.sqltext import POPULATION_SQL, TITLE_CASE_SQL
 from tillhouse.sources.landing import Landing
 
 CUSTOMER_ATTRS = ["first_name", "last_name", "country"]
@@ -62,12 +63,16 @@ class Feeds:
         return cls(land.stg_sales, land.stg_customer, land.stg_product, land.stg_store)
 
 
-def star_sales(feeds: Feeds, calendar: DataFrame | None = None) -> DataFrame:
+def star_sales(feeds: Feeds, calendar: DataFrame | None = None, product_name=None,
+               store_population=None) -> DataFrame:
     """Star lines with calendar, product, customer and store attributes and ``amount``.
 
     Joins run fact-first.  The calendar is bounded by its date range and is
     broadcast; each dimension is broadcast only when its feed's row count
     proves it small, and otherwise shuffled with hot keys salted.
+    ``product_name`` and ``store_population`` optionally transform those
+    attributes on the dimension side, once per product or store rather than
+    once per sale line.
     """
     spark = feeds.sales.sparkSession
     cal = calendar if calendar is not None else build_dim_date(spark)
@@ -78,13 +83,16 @@ def star_sales(feeds: Feeds, calendar: DataFrame | None = None) -> DataFrame:
         & F.col("customer_business_key").isNotNull() & F.col("product_business_key").isNotNull()
         & F.col("store_business_key").isNotNull() & F.col("date_key").isNotNull())
     lines = lines.join(F.broadcast(cal), "date_key")
+    name = F.col("product_name")
     products = product_attributes(feeds.products).select(
-        "product_business_key", "product_name", "category", "subcategory")
+        "product_business_key", (product_name(name) if product_name else name).alias("product_name"),
+        "category", "subcategory")
+    population = F.col("population")
     stores = store_attributes(feeds.stores).select(
         F.col("id").alias("store_business_key"), F.col("city_ascii").alias("city"),
         F.col("city").alias("store_city"), F.col("country").alias("store_country"),
         F.col("lat").alias("latitude"), F.col("lng").alias("longitude"),
-        F.col("population").alias("population_text"))
+        (store_population(population) if store_population else population).alias("population_text"))
     customers = customer_attributes(feeds.customers).select(
         "customer_business_key", F.col("country").alias("customer_country"))
     lines = lookup(lines, products, "product_business_key", bound=feeds.products.count())
@@ -103,14 +111,12 @@ def sales_star_view(feeds: Feeds) -> DataFrame:
     Product names are title-cased; the store's population is parsed as the
     store dimension stores it.
     """
-    from tillhouse.functions.numbers import parse_population
-    s = star_sales(feeds)
+    s = star_sales(feeds, product_name=title_case, store_population=parse_population)
     return s.select(
         "full_date", "customer_business_key", "store_business_key", "product_business_key",
         "transaction_id", "quantity", "unit_price", F.col("amount").cast("decimal(10,2)").alias("amount"),
-        title_case("product_name").alias("product_name"), "category", "subcategory",
-        "customer_country", "city", "store_country", "latitude", "longitude",
-        parse_population("population_text").alias("population"))
+        "product_name", "category", "subcategory", "customer_country", "city", "store_country",
+        "latitude", "longitude", F.col("population_text").alias("population"))
 
 
 def sales_star_view_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -151,3 +157,11 @@ star AS (
   JOIN cust cu ON cu.customer_business_key = s.customer_business_key
   WHERE s.quantity IS NOT NULL AND s.unit_price IS NOT NULL)
 """
+
+SALES_STAR_VIEW_SQL = STAR_SALES_SQL + """
+SELECT full_date, customer_business_key, store_business_key, product_business_key, transaction_id, quantity,
+       unit_price, CAST(amount AS DECIMAL(10,2)) AS amount, """ + TITLE_CASE_SQL.format(c="product_name") + """ AS product_name,
+       category, subcategory, customer_country, city, store_country, latitude, longitude,
+       """ + POPULATION_SQL.format(c="population_text") + """ AS population
+FROM star
+"""
