@@ -101,3 +101,16 @@ def require_empty(df: DataFrame, what: str) -> None:
     """Raise :class:`IntegrityError` when a check found rows (reads at most one row)."""
     if df.limit(1).count():
         raise IntegrityError(f"integrity check failed: {what}")
+
+
+def require_all_empty(found: dict[str, DataFrame]) -> None:
+    """Run several checks as one Spark job; raise naming every check that found rows."""
+    if not found:
+        return
+    parts = [df.limit(1).select(F.lit(name).alias("check")) for name, df in found.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    failed = sorted({r["check"] for r in union.collect()})
+    if failed:
+        raise IntegrityError("integrity checks failed: " + ", ".join(failed))

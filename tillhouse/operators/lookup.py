@@ -24,9 +24,22 @@ def _conf_int(df: DataFrame, name: str, default: int) -> int:
     return int(df.sparkSession.conf.get(name, str(default)))
 
 
+_BOUNDS: dict = {}
+
+
 def row_bound(df: DataFrame) -> int:
-    """An exact row count, used as the size bound of a dimension's source."""
-    return df.count()
+    """The exact row count of a dimension's source, used as its size bound.
+
+    Counts are remembered per (plan, input files), so jobs in one session do
+    not recount an unchanged feed; new or rewritten files give a new entry.
+    """
+    try:
+        key = (df.semanticHash(), tuple(sorted(df.inputFiles())))
+    except Exception:
+        return df.count()
+    if key not in _BOUNDS:
+        _BOUNDS[key] = df.count()
+    return _BOUNDS[key]
 
 
 def fits_broadcast(df: DataFrame, bound: int | None = None) -> bool:

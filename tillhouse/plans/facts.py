@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import date_key_of, is_calendar_day_key
+from tillhouse.functions.dates import date_key_of
 from tillhouse.functions.numbers import line_amount
 from tillhouse.operators import checks
 from tillhouse.operators.keys import row_identity
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, row_bound
 from tillhouse.plans.calendar import CALENDAR_END, CALENDAR_START
 from tillhouse.plans.history import DEFAULT_LOAD_TS, customer_history, product_history
 from tillhouse.plans.quality import SALE_COLUMNS, VALIDATE_STG_SALES_SQL, rejection_reason, with_known_flags
@@ -29,6 +29,7 @@ FACT_ROW_COLUMNS = ["sales_key", "date_key", "customer_business_key", "store_bus
 class FactLoad(NamedTuple):
     rows: DataFrame          # loaded rows, with business keys
     quarantine: DataFrame    # rejected input rows with a reason
+    rejected: DataFrame | None = None   # every input row that did not load, with its first failing rule
 
 
 def _keyed_feeds(feeds: Feeds) -> Feeds:
@@ -47,12 +48,23 @@ def load_fact_sales(feeds: Feeds) -> FactLoad:
     quarantine instead of failing the whole load.
     """
     flagged = with_known_flags(_keyed_feeds(feeds)).withColumn("reason", rejection_reason())
+    return fact_load_from_flagged(flagged)
+
+
+def fact_load_from_flagged(flagged: DataFrame) -> FactLoad:
+    """Split flagged, keyed lines into loaded rows, quarantine and all rejected lines."""
     rows = (flagged.filter(F.col("reason").isNull())
             .withColumn("total_amount", line_amount("quantity", "unit_price"))
             .select(*FACT_ROW_COLUMNS))
     quarantine = (flagged.filter(F.col("reason").isin("bad_date", "missing_measure"))
                   .select(*SALE_COLUMNS, "reason"))
-    return FactLoad(rows, quarantine)
+    rejected = flagged.filter(F.col("reason").isNotNull()).select(*SALE_COLUMNS, "reason")
+    return FactLoad(rows, quarantine, rejected)
+
+
+def flagged_sales(feeds: Feeds) -> DataFrame:
+    """Staged lines with their line identity and first failing rule (NULL when valid)."""
+    return with_known_flags(_keyed_feeds(feeds)).withColumn("reason", rejection_reason())
 
 
 def load_fact_sales_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -71,15 +83,16 @@ def with_surrogate_keys(rows: DataFrame, dim_customer: DataFrame, dim_product: D
     return out
 
 
-def check_sales_fact(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                     dim_store: DataFrame) -> None:
-    """Not-null, unique ``sales_key`` and foreign-key checks; raises on a violation."""
+def sales_fact_checks(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                      dim_store: DataFrame) -> dict[str, DataFrame]:
+    """Not-null, unique ``sales_key`` and foreign-key checks of a sales fact with surrogate keys."""
     required = ["sales_key", "date_key", "customer_key", "store_key", "product_key", "transaction_id",
                 "quantity", "unit_price", "total_amount"]
-    checks.require_empty(checks.null_violations(fact, required, ["sales_key"]), "fact_sales NOT NULL")
-    checks.require_empty(checks.duplicate_keys(fact, "sales_key"), "fact_sales unique sales_key")
+    found = {"fact_sales NOT NULL": checks.null_violations(fact, required, ["sales_key"]),
+             "fact_sales unique sales_key": checks.duplicate_keys(fact, "sales_key")}
     for fk, dim in [("customer_key", dim_customer), ("product_key", dim_product), ("store_key", dim_store)]:
-        checks.require_empty(checks.orphan_references(fact, fk, dim, fk), f"fact_sales foreign key {fk}")
+        found[f"fact_sales foreign key {fk}"] = checks.orphan_references(fact, fk, dim, fk)
+    return found
 
 
 def load_fact_sales_all_versions(feeds: Feeds, customer_dim: DataFrame | None = None,
@@ -94,8 +107,8 @@ def load_fact_sales_all_versions(feeds: Feeds, customer_dim: DataFrame | None =
     rows = load_fact_sales(feeds).rows.drop("sales_key")
     cv = cust.select("customer_business_key", F.col("version").alias("customer_version"))
     pv = prod.select("product_business_key", F.col("version").alias("product_version"))
-    out = lookup(rows, pv, "product_business_key", bound=feeds.products.count())
-    out = lookup(out, cv, "customer_business_key", bound=feeds.customers.count())
+    out = lookup(rows, pv, "product_business_key", bound=row_bound(feeds.products))
+    out = lookup(out, cv, "customer_business_key", bound=row_bound(feeds.customers))
     return row_identity(out, "sales_key").select(*FACT_ROW_COLUMNS, "customer_version", "product_version")
 
 
@@ -124,8 +137,8 @@ def load_fact_reviews(staged: DataFrame, customers: DataFrame, products: DataFra
     r = row_identity(r, "review_key")
     ck = customers.select("customer_business_key").filter(F.col("customer_business_key").isNotNull()).distinct()
     pk = products.select("product_business_key").filter(F.col("product_business_key").isNotNull()).distinct()
-    r = lookup(r, pk, "product_business_key", "left_semi", bound=products.count())
-    r = lookup(r, ck, "customer_business_key", "left_semi", bound=customers.count())
+    r = lookup(r, pk, "product_business_key", "left_semi", bound=row_bound(products))
+    r = lookup(r, ck, "customer_business_key", "left_semi", bound=row_bound(customers))
     bad = F.col("rating").isNotNull() & ~F.col("rating").between(1, 5)
     rows = (r.filter(~bad).withColumn("date_key", date_key_of("review_date"))
             .withColumn("created_at", F.lit(load_ts).cast("timestamp_ntz")).select(*REVIEW_FACT_COLUMNS))

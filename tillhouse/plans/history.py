@@ -13,7 +13,7 @@ from tillhouse.functions.text import title_case
 from tillhouse.operators import checks
 from tillhouse.operators.dedupe import asc_nulls_last, first_per_group, one_per_attribute_tuple
 from tillhouse.operators.keys import dense_number
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, row_bound
 from tillhouse.operators.scd import (
     DimensionSpec, extend_history, scd1_update, scd1_upsert, scd2_history, scd2_merge, split_null_keys,
 )
@@ -187,7 +187,7 @@ def sales_by_category_as_of_load(feeds: Feeds, history: DataFrame | None = None)
         "category", "as_of_category")
     lines = star_sales(feeds).select("product_business_key", "load_timestamp", "amount")
     ts = F.col("load_timestamp")
-    matched = (lookup(lines, intervals, "product_business_key", bound=feeds.products.count() * 2)
+    matched = (lookup(lines, intervals, "product_business_key", bound=row_bound(feeds.products) * 2)
                .filter((F.col("valid_from").isNull() | (F.col("valid_from") <= ts))
                        & (F.col("valid_to").isNull() | (ts < F.col("valid_to")))))
     return matched.groupBy(F.col("as_of_category").alias("category")).agg(

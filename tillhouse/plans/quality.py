@@ -10,7 +10,7 @@ from tillhouse.functions.text import title_case
 from tillhouse.operators import checks
 from tillhouse.operators.dedupe import asc_nulls_last, first_per_group
 from tillhouse.operators.keys import dense_number
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, row_bound
 from tillhouse.plans.calendar import build_dim_date
 from tillhouse.plans.star import (
     PRODUCT_ATTRS, SALE_COLUMNS, STAR_SALES_SQL, Feeds, product_attributes, star_sales,
@@ -33,11 +33,11 @@ def known_keys(feeds: Feeds) -> dict[str, tuple[DataFrame, int]]:
     """Distinct known keys per sale reference column, with a row bound for each."""
     return {
         "customer_business_key": (feeds.customers.select("customer_business_key").distinct(),
-                                  feeds.customers.count()),
+                                  row_bound(feeds.customers)),
         "product_business_key": (feeds.products.select("product_business_key").distinct(),
-                                 feeds.products.count()),
+                                 row_bound(feeds.products)),
         "store_business_key": (feeds.stores.select(F.col("id").alias("store_business_key")).distinct(),
-                               feeds.stores.count()),
+                               row_bound(feeds.stores)),
     }
 
 
@@ -248,7 +248,7 @@ def late_dimension_lines(feeds: Feeds) -> DataFrame:
         arrival = (feed.filter(F.col(col).isNotNull()).groupBy(col)
                    .agg(F.min("load_timestamp").alias("arrival")))
         lines = feeds.sales.filter(F.col(col).isNotNull()).select(col, "load_timestamp")
-        parts.append(lookup(lines, arrival, col, bound=feed.count())
+        parts.append(lookup(lines, arrival, col, bound=row_bound(feed))
                      .filter(F.col("arrival") > F.col("load_timestamp"))
                      .select(F.lit(kind).alias("kind"), F.col(col).alias("business_key"),
                              F.col("load_timestamp").alias("line_loaded"), "arrival"))

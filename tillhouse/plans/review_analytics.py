@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, row_bound
 from tillhouse.plans.calendar import CALENDAR_END, CALENDAR_START
 from tillhouse.plans.star import STAR_SALES_SQL, Feeds, product_attributes, star_sales
 from tillhouse.schemas import TOTAL
@@ -24,8 +24,8 @@ def valid_reviews(review_feed: DataFrame, customers: DataFrame, products: DataFr
         & F.col("customer_business_key").isNotNull() & F.col("product_business_key").isNotNull())
     ck = customers.select("customer_business_key").distinct()
     pk = products.select("product_business_key").distinct()
-    r = lookup(r, pk, "product_business_key", "left_semi", bound=products.count())
-    return lookup(r, ck, "customer_business_key", "left_semi", bound=customers.count())
+    r = lookup(r, pk, "product_business_key", "left_semi", bound=row_bound(products))
+    return lookup(r, ck, "customer_business_key", "left_semi", bound=row_bound(customers))
 
 
 def _exact_mean_as_double(col: str) -> F.Column:
@@ -56,7 +56,7 @@ def review_rating_by_category_month(review_feed: DataFrame, customers: DataFrame
     """Review count, mean rating and mean sentiment per (product category, review year and month)."""
     r = valid_reviews(review_feed, customers, products)
     cat = product_attributes(products).select("product_business_key", "category")
-    r = lookup(r, cat, "product_business_key", bound=products.count())
+    r = lookup(r, cat, "product_business_key", bound=row_bound(products))
     return (r.groupBy("category", F.year("review_date").alias("year_number"),
                       F.month("review_date").alias("month_number"))
             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"),

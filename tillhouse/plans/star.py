@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import exact_amount, parse_population
 from tillhouse.functions.text import title_case
 from tillhouse.operators.dedupe import earliest_per_key, newest_per_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, row_bound
 from tillhouse.plans.calendar import CALENDAR_SQL, build_dim_date
 from tillhouse.plans.sqltext import POPULATION_SQL, TITLE_CASE_SQL
 from tillhouse.sources.landing import Landing
@@ -95,9 +95,9 @@ def star_sales(feeds: Feeds, calendar: DataFrame | None = None, product_name=Non
         (store_population(population) if store_population else population).alias("population_text"))
     customers = customer_attributes(feeds.customers).select(
         "customer_business_key", F.col("country").alias("customer_country"))
-    lines = lookup(lines, products, "product_business_key", bound=feeds.products.count())
-    lines = lookup(lines, stores, "store_business_key", bound=feeds.stores.count())
-    lines = lookup(lines, customers, "customer_business_key", bound=feeds.customers.count())
+    lines = lookup(lines, products, "product_business_key", bound=row_bound(feeds.products))
+    lines = lookup(lines, stores, "store_business_key", bound=row_bound(feeds.stores))
+    lines = lookup(lines, customers, "customer_business_key", bound=row_bound(feeds.customers))
     return lines.withColumn("amount", exact_amount("quantity", "unit_price"))
 
 

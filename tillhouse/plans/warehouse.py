@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +22,18 @@ from tillhouse import schemas
 from tillhouse.operators import checks
 from tillhouse.plans.calendar import build_dim_date
 from tillhouse.plans.dimensions import load_dim_store
+from tillhouse.operators.lookup import lookup
 from tillhouse.plans.facts import (
-    FACT_ROW_COLUMNS, check_sales_fact, load_fact_reviews, load_fact_sales, with_surrogate_keys,
+    FACT_ROW_COLUMNS, fact_load_from_flagged, flagged_sales, load_fact_reviews, load_fact_sales,
+    sales_fact_checks, with_surrogate_keys,
 )
 from tillhouse.plans.history import DEFAULT_LOAD_TS, check_one_current, customer_history, product_history
-from tillhouse.plans.quality import validate_stg_sales
 from tillhouse.plans.star import Feeds
 from tillhouse.schemas import TOTAL
 from tillhouse.session import fresh_work_dir
 from tillhouse.sources import files
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.reviews import quarantine_review_feed, read_reviews_json
+from tillhouse.sources.reviews import classify_reviews, read_reviews_json, rejected_reviews, staged_reviews
 from tillhouse.sources.store import TableStore
 
 WAREHOUSE_TABLES = ["dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales", "fact_reviews",
@@ -77,22 +79,23 @@ def write_clustered_sales_job(spark: SparkSession, landing_dir: str) -> DataFram
 
 # -- the build -----------------------------------------------------------------
 
-def _check_dimension(dim: DataFrame, key: str, business_key: str, what: str) -> None:
-    checks.require_empty(checks.duplicate_keys(dim, key), f"{what} unique {key}")
-    checks.require_empty(checks.null_violations(dim, [key, business_key], [key]), f"{what} NOT NULL")
+def _dimension_checks(dim: DataFrame, key: str, business_key: str, what: str) -> dict[str, DataFrame]:
+    return {f"{what} unique {key}": checks.duplicate_keys(dim, key),
+            f"{what} NOT NULL": checks.null_violations(dim, [key, business_key], [key])}
 
 
 def _step_dim_date(spark, land, store, load_ts):
     staged = store.stage("dim_date", {"dim_date": build_dim_date(spark)})
-    _check_dimension(staged.read("dim_date"), "date_key", "full_date", "dim_date")
+    checks.require_all_empty(_dimension_checks(staged.read("dim_date"), "date_key", "full_date", "dim_date"))
     store.commit(staged)
 
 
 def _step_dim_store(spark, land, store, load_ts):
     staged = store.stage("dim_store", {"dim_store": load_dim_store(land.stg_store)})
     dim = staged.read("dim_store")
-    _check_dimension(dim, "store_key", "store_business_key", "dim_store")
-    checks.require_empty(checks.duplicate_keys(dim, "store_business_key"), "dim_store unique business key")
+    found = _dimension_checks(dim, "store_key", "store_business_key", "dim_store")
+    found["dim_store unique business key"] = checks.duplicate_keys(dim, "store_business_key")
+    checks.require_all_empty(found)
     store.commit(staged)
 
 
@@ -102,9 +105,10 @@ def _step_history(name, build, feed, key, business_key):
         kind = name.split("_")[1]
         staged = store.stage(name, {name: load.dimension, f"quarantine_{kind}": load.quarantine})
         dim = staged.read(name)
-        _check_dimension(dim, key, business_key, name)
-        checks.require_empty(checks.extra_current_rows(dim, business_key, kind), f"{name} one current row")
-        checks.require_empty(checks.history_problems(dim, business_key), f"{name} history laws")
+        found = _dimension_checks(dim, key, business_key, name)
+        found[f"{name} one current row"] = checks.extra_current_rows(dim, business_key, kind)
+        found[f"{name} history laws"] = checks.history_problems(dim, business_key)
+        checks.require_all_empty(found)
         store.commit(staged)
     return step
 
@@ -112,32 +116,37 @@ def _step_history(name, build, feed, key, business_key):
 def _step_fact_sales(spark, land, store, load_ts):
     feeds = Feeds(land.stg_sales, land.stg_customer, land.stg_product, land.stg_store)
     dc, dp, ds = store.read("dim_customer"), store.read("dim_product"), store.read("dim_store")
-    rows = load_fact_sales(feeds).rows
-    fact = with_surrogate_keys(rows, dc, dp, ds).select(*schemas.FACT_SALES.fieldNames())
+    # Flagging lines is cheap next to caching them, so the two outputs recompute it.
+    load = fact_load_from_flagged(flagged_sales(feeds))
+    fact = with_surrogate_keys(load.rows, dc, dp, ds).select(*schemas.FACT_SALES.fieldNames())
     staged = store.stage("fact_sales", {"fact_sales": clustered_sales_layout(fact),
-                                        "quarantine_sales": validate_stg_sales(feeds)},
+                                        "quarantine_sales": load.rejected},
                          partition_by={"fact_sales": ["sale_year", "sale_month"]})
-    check_sales_fact(staged.read("fact_sales"), dc, dp, ds)
+    checks.require_all_empty(sales_fact_checks(staged.read("fact_sales"), dc, dp, ds))
     store.commit(staged)
 
 
 def _step_fact_reviews(spark, land, store, load_ts):
-    staged = read_reviews_json(land.review_feed)
+    # Parsing review bodies is the costly part; the four outputs share one parse.
+    classified = classify_reviews(land.review_feed).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = staged_reviews(classified)
     load = load_fact_reviews(staged, land.stg_customer, land.stg_product, load_ts)
     dc, dp = store.read("dim_customer"), store.read("dim_product")
     cur_c = dc.filter(F.col("is_current")).select("customer_business_key", "customer_key")
     cur_p = dp.filter(F.col("is_current")).select("product_business_key", "product_key")
-    fact = (load.rows.join(cur_p, "product_business_key").join(cur_c, "customer_business_key")
+    fact = (lookup(lookup(load.rows, cur_p, "product_business_key"), cur_c, "customer_business_key")
             .select(*schemas.FACT_REVIEWS.fieldNames()))
     step = store.stage("fact_reviews", {"fact_reviews": fact, "stg_reviews": staged,
-                                        "quarantine_reviews": quarantine_review_feed(land.review_feed),
+                                        "quarantine_reviews": rejected_reviews(classified),
                                         "quarantine_review_ratings": load.quarantine})
+    classified.unpersist()
     written = step.read("fact_reviews")
-    checks.require_empty(checks.duplicate_keys(written, "review_key"), "fact_reviews unique review_key")
-    checks.require_empty(written.filter(F.col("rating").isNotNull() & ~F.col("rating").between(1, 5)),
-                         "fact_reviews rating 1 to 5")
+    found = {"fact_reviews unique review_key": checks.duplicate_keys(written, "review_key"),
+             "fact_reviews rating 1 to 5": written.filter(F.col("rating").isNotNull()
+                                                          & ~F.col("rating").between(1, 5))}
     for fk, dim in [("customer_key", dc), ("product_key", dp)]:
-        checks.require_empty(checks.orphan_references(written, fk, dim, fk), f"fact_reviews foreign key {fk}")
+        found[f"fact_reviews foreign key {fk}"] = checks.orphan_references(written, fk, dim, fk)
+    checks.require_all_empty(found)
     store.commit(step)
 
 

@@ -94,6 +94,16 @@ def usable(classified: DataFrame, ok: bool = True) -> DataFrame:
 STAGED_COLUMNS = ["feed_offset", *REVIEW_FIELDS, "raw_source"]
 
 
+def staged_reviews(classified: DataFrame) -> DataFrame:
+    """The staging rows of already classified messages."""
+    return usable(classified).select(*STAGED_COLUMNS)
+
+
+def rejected_reviews(classified: DataFrame) -> DataFrame:
+    """The quarantine rows of already classified messages."""
+    return usable(classified, ok=False).select("feed_offset", "received_at", "reason", "body")
+
+
 def read_reviews_json(feed: DataFrame) -> DataFrame:
     """Usable messages as typed review staging rows; the original object is kept in ``raw_source``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import CALENDAR_END, CALENDAR_START, date_key_of
 from tillhouse.operators.keys import dense_number
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup, row_bound
 
 REVIEW_START = dt.date(2023, 11, 30)
 REVIEW_END = dt.date(2024, 12, 31)
@@ -52,7 +52,7 @@ def _sample_keys(rows: DataFrame, seed: int, pools: dict[str, tuple[DataFrame, s
         rows = (rows.crossJoin(F.broadcast(size))
                 .withColumn("_slot", draw(seed, alias, F.col("_k_" + alias)))
                 .drop("_k_" + alias))
-        rows = lookup(rows, numbered, "_slot", bound=feed.count()).drop("_slot")
+        rows = lookup(rows, numbered, "_slot", bound=row_bound(feed)).drop("_slot")
     return rows
 
 
