@@ -1,5 +1,6 @@
 import pytest
 
+from tillhouse.plans import baskets as B
 from tillhouse.plans import dashboards as D
 from tillhouse.plans import reports as R
 from tillhouse.plans import star as S
@@ -25,6 +26,8 @@ REPORTS = [
     (D.city_drilldown_job, D.CITY_DRILLDOWN_SQL, False),
     (D.dashboard_filter_members_job, D.DASHBOARD_FILTER_MEMBERS_SQL, False),
     (S.sales_star_view_job, S.SALES_STAR_VIEW_SQL, False),
+    (B.returns_by_product_job, B.RETURNS_BY_PRODUCT_SQL, False),
+    (B.basket_summary_by_store_job, B.BASKET_SUMMARY_BY_STORE_SQL, False),
 ]
 
 
