@@ -72,3 +72,11 @@ def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark, odd):
     n = feed.filter(F.col("product_business_key").isNotNull()).select("product_business_key").distinct().count()
     assert a == b
     assert sorted(k for _, k in a) == list(range(101, 101 + n))
+
+
+def test_random_store_keys_are_six_digits_and_unique(spark, odd):
+    from tillhouse.sources.landing import Landing
+    dim = M.load_dim_store(Landing(spark, odd).stg_store, key="random", seed=5).collect()
+    keys = [r.store_business_key for r in dim]
+    assert len(keys) == len(set(keys)) and all(100000 <= k <= 999999 for k in keys)
+    assert len({r.store_key for r in dim}) == len(dim)

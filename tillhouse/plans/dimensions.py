@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import parse_population
 from tillhouse.functions.text import title_case
+from tillhouse.operators.dedupe import first_per_group
 from tillhouse.operators.keys import dense_number
 from tillhouse.plans.star import STORE_ATTRS, product_attributes, store_attributes
 from tillhouse.sources.landing import Landing
@@ -33,13 +34,25 @@ def store_rows(stg_store: DataFrame) -> DataFrame:
         parse_population("population").alias("population"))
 
 
-def load_dim_store(stg_store: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """The store dimension after inserting ids not yet present.
+def load_dim_store(stg_store: DataFrame, existing: DataFrame | None = None, key: str = "id",
+                   seed: int = 0) -> DataFrame:
+    """The store dimension after inserting business keys not yet present.
 
-    Ids already in ``existing`` are never updated.  New stores are numbered
-    densely after the existing maximum ``store_key``.
+    ``key='id'`` uses the city id as the business key.  ``key='random'``
+    draws a six-digit key per city from ``seed`` instead, as the original
+    loader did; colliding cities then keep only the lowest id, since keys
+    already taken are never updated.  New stores are numbered densely after
+    the existing maximum ``store_key``.
     """
     rows = store_rows(stg_store)
+    if key == "random":
+        drawn = F.lit(100_000) + F.pmod(F.xxhash64(F.lit(seed), F.col("store_business_key"), F.lit("store")),
+                                        F.lit(900_000))
+        rows = (rows.withColumn("_id", F.col("store_business_key"))
+                .withColumn("store_business_key", drawn.cast("long")))
+        rows = first_per_group(rows, ["store_business_key"], [F.col("_id").asc()]).drop("_id")
+    elif key != "id":
+        raise ValueError(f"key must be 'id' or 'random', not {key!r}")
     start = 0
     if existing is not None:
         rows = rows.join(existing.select("store_business_key"), "store_business_key", "left_anti")
