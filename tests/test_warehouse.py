@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tillhouse.plans import facts as FA
@@ -76,3 +78,16 @@ def test_empty_warehouse_has_eleven_typed_tables(spark, scratch):
     store = TableStore(spark, f"{scratch}/empty")
     assert store.read("dwh.fact_sales").count() == 0
     assert store.read("dwh.fact_sales").schema["total_amount"].dataType.simpleString() == "decimal(10,2)"
+
+
+def test_review_loads_append_and_reruns_do_not(spark, odd, scratch):
+    store = W.build_warehouse(spark, odd, f"{scratch}/wh")
+    land = Landing(spark, odd)
+    first = store.read("fact_reviews").count()
+    later = dt.datetime(2025, 12, 2)
+    W.append_fact_reviews(store, land.review_feed, land.stg_customer, land.stg_product, later)
+    W.append_fact_reviews(store, land.review_feed, land.stg_customer, land.stg_product, later)
+    fact = store.read("fact_reviews")
+    assert fact.count() == 2 * first
+    assert fact.select("review_key").distinct().count() == 2 * first
+    assert fact.filter(F.col("created_at") == F.lit(later)).count() == first

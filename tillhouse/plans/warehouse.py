@@ -127,27 +127,52 @@ def _step_fact_sales(spark, land, store, load_ts):
 
 
 def _step_fact_reviews(spark, land, store, load_ts):
+    append_fact_reviews(store, land.review_feed, land.stg_customer, land.stg_product, load_ts,
+                        step="fact_reviews")
+
+
+def append_fact_reviews(store: TableStore, review_feed: DataFrame, customers: DataFrame, products: DataFrame,
+                        load_ts: dt.datetime, step: str | None = None) -> None:
+    """Append one review load to the written review fact, with current dimension keys.
+
+    Every message counts, so a later load of the same messages appends them
+    again, as the original loader did; rerunning a load that already
+    committed (same ``step``, by default named after ``load_ts``) is
+    skipped, so a restart never appends twice.  The staged reviews and both
+    quarantines are written beside it.
+    """
+    step = step or f"fact_reviews@{load_ts.isoformat()}"
+    if store.done(step):
+        return
     # Parsing review bodies is the costly part; the four outputs share one parse.
-    classified = classify_reviews(land.review_feed).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_reviews(review_feed).persist(StorageLevel.MEMORY_AND_DISK)
     staged = staged_reviews(classified)
-    load = load_fact_reviews(staged, land.stg_customer, land.stg_product, load_ts)
+    load = load_fact_reviews(staged, customers, products, load_ts)
     dc, dp = store.read("dim_customer"), store.read("dim_product")
     cur_c = dc.filter(F.col("is_current")).select("customer_business_key", "customer_key")
     cur_p = dp.filter(F.col("is_current")).select("product_business_key", "product_key")
     fact = (lookup(lookup(load.rows, cur_p, "product_business_key"), cur_c, "customer_business_key")
             .select(*schemas.FACT_REVIEWS.fieldNames()))
-    step = store.stage("fact_reviews", {"fact_reviews": fact, "stg_reviews": staged,
-                                        "quarantine_reviews": rejected_reviews(classified),
-                                        "quarantine_review_ratings": load.quarantine})
+    if store.slices("fact_reviews"):
+        # Review keys continue after the largest key already in the fact.
+        start = store.read("fact_reviews").agg(F.max("review_key")).first()[0] or 0
+        fact = fact.withColumn("review_key", F.col("review_key") + F.lit(start))
+    staged_step = store.stage(step, {"fact_reviews": fact, "stg_reviews": staged,
+                                     "quarantine_reviews": rejected_reviews(classified),
+                                     "quarantine_review_ratings": load.quarantine},
+                              append=["fact_reviews", "quarantine_review_ratings"])
     classified.unpersist()
-    written = step.read("fact_reviews")
+    written = staged_step.read("fact_reviews")
     found = {"fact_reviews unique review_key": checks.duplicate_keys(written, "review_key"),
              "fact_reviews rating 1 to 5": written.filter(F.col("rating").isNotNull()
                                                           & ~F.col("rating").between(1, 5))}
+    if store.slices("fact_reviews"):
+        found["fact_reviews keys continue"] = written.join(
+            store.read("fact_reviews").select("review_key"), "review_key", "left_semi")
     for fk, dim in [("customer_key", dc), ("product_key", dp)]:
         found[f"fact_reviews foreign key {fk}"] = checks.orphan_references(written, fk, dim, fk)
     checks.require_all_empty(found)
-    store.commit(step)
+    store.commit(staged_step)
 
 
 def _step_summary(spark, land, store, load_ts):

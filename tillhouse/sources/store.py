@@ -2,7 +2,8 @@
 
 Every write goes to a fresh folder ``<root>/<table>/<run token>`` and only
 becomes visible when a line naming it is appended to ``<root>/_commits``.
-Readers take each table's latest committed folder.  Nothing is ever
+Readers take each table's latest full version plus the slices appended to
+it since.  Nothing is ever
 overwritten or deleted, so a job that stops half-way leaves the previous
 state readable, and a rerun can tell which steps already finished.
 The log is a small JSON dataset written by Spark, so the root may be any
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 _LOG_SCHEMA = StructType([StructField("step", StringType()), StructField("table_name", StringType()),
-                          StructField("path", StringType()), StructField("committed_at", TimestampNTZType())])
+                          StructField("path", StringType()), StructField("committed_at", TimestampNTZType()),
+                          StructField("mode", StringType())])
 
 
 class TableStore:
@@ -49,9 +51,19 @@ class TableStore:
         return any(r.step == step for r in self._log())
 
     def path(self, table: str) -> str | None:
-        paths = [r.path for r in self._log() if r.table_name == table and r.path]
+        """The folder of the table's latest full version (appends come on top of it)."""
+        paths = [r.path for r in self._log() if r.table_name == table and r.path and r.mode != "append"]
         return paths[-1] if paths else None
 
+    def slices(self, table: str) -> list[str]:
+        """The latest full version followed by every slice appended after it."""
+        out: list[str] = []
+        for r in self._log():
+            if r.table_name != table or not r.path:
+                continue
+            out = out + [r.path] if r.mode == "append" else [r.path]
+        return out
+
     def paths_with_prefix(self, prefix: str) -> list[str]:
         """Committed paths of every table whose name starts with ``prefix``, oldest first."""
         return [r.path for r in self._log() if r.table_name and r.table_name.startswith(prefix) and r.path]
@@ -60,13 +72,14 @@ class TableStore:
         return sorted({r.table_name for r in self._log() if r.table_name})
 
     def read(self, table: str) -> DataFrame:
-        p = self.path(table)
-        if p is None:
+        paths = self.slices(table)
+        if not paths:
             raise KeyError(f"table {table!r} has not been committed under {self.root}")
-        return self.spark.read.parquet(p)
+        return self.spark.read.parquet(*paths)
 
     def stage(self, step: str, tables: dict[str, DataFrame],
-              partition_by: dict[str, Sequence[str]] | None = None) -> "StagedStep":
+              partition_by: dict[str, Sequence[str]] | None = None,
+              append: Sequence[str] = ()) -> "StagedStep":
         """Write every table of a step to new, not yet visible folders.
 
         The returned :class:`StagedStep` reads the written files back, so
@@ -83,29 +96,31 @@ class TableStore:
                 w = w.partitionBy(*cols)
             w.parquet(p)
             paths[name] = p
-        return StagedStep(self, step, paths)
+        return StagedStep(self, step, paths, set(append))
 
     def commit(self, staged: "StagedStep") -> None:
         """Append the step's commit lines to the log, making its tables visible."""
         now = dt.datetime.now().replace(tzinfo=None)
-        rows = [(staged.step, t, p, now) for t, p in staged.paths.items()] or [(staged.step, None, None, now)]
+        rows = ([(staged.step, t, p, now, "append" if t in staged.append else "replace")
+                 for t, p in staged.paths.items()] or [(staged.step, None, None, now, None)])
         log = self.spark.createDataFrame(rows, _LOG_SCHEMA)
         log.coalesce(1).write.mode("append").json(self.log_path)
         self._cache = None
 
     def write(self, step: str, tables: dict[str, DataFrame],
-              partition_by: dict[str, Sequence[str]] | None = None) -> None:
-        """Stage and commit in one go."""
-        self.commit(self.stage(step, tables, partition_by))
+              partition_by: dict[str, Sequence[str]] | None = None, append: Sequence[str] = ()) -> None:
+        """Stage and commit in one go; tables named in ``append`` add a slice instead of replacing."""
+        self.commit(self.stage(step, tables, partition_by, append))
 
 
 class StagedStep:
     """Tables written by one step but not yet committed."""
 
-    def __init__(self, store: TableStore, step: str, paths: dict[str, str]):
+    def __init__(self, store: TableStore, step: str, paths: dict[str, str], append: set | None = None):
         self.store = store
         self.step = step
         self.paths = paths
+        self.append = append or set()
 
     def read(self, table: str) -> DataFrame:
         return self.store.spark.read.parquet(self.paths[table])
