@@ -22,7 +22,7 @@ def _state(dim):
                     r.valid_to is None) for r in dim.collect()), key=repr)
 
 
-def test_type2_merge_follows_the_original_procedure(spark):
+def test_type2_merge_expires_dedupes_and_versions(spark):
     dim = spark.createDataFrame([], schemas.DIM_PRODUCT)
     t1 = _batch(spark, [(1, "TENT", "Budget"), (2, "tent", "Budget"), (3, "TENT", "Budget")], T[0])
     dim = scd2_merge(dim, t1, H.PRODUCT, T[1]).cache()

@@ -4,7 +4,7 @@ Parquet has no UPDATE or MERGE, so every operation here is a pure function
 from (dimension, batch) to the next dimension, which the caller writes to a
 new location.  Comparisons are NULL-safe (``IS NOT DISTINCT FROM``).
 
-* :func:`scd2_merge` applies one batch the way the warehouse's original
+* :func:`scd2_merge` applies one batch the way the warehouse's legacy
   Type 2 procedure does: expire changed current rows, pick candidates with
   no identical current row, optionally dedupe them on raw attributes, and
   insert them as the next version.
@@ -71,7 +71,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, spec: DimensionSpec, load_ts,
     2. Current rows whose normalised attributes differ are closed at ``load_ts``.
     3. Candidates are batch rows with no identical current row left.
     4. ``attribute_dedup``: ``'raw'`` keeps one candidate per raw attribute
-       tuple (newest, ties lowest key) as the original procedure does, so keys
+       tuple (newest, ties lowest key), the legacy behaviour, so keys
        sharing attributes are dropped; ``'normalized'`` dedupes on normalised
        values; ``'none'`` keeps every candidate (idempotent on rerun).
     5. Candidates are inserted open-ended as version max(previous) + 1, or 1.

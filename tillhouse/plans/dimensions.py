@@ -39,8 +39,8 @@ def load_dim_store(stg_store: DataFrame, existing: DataFrame | None = None, key:
     """The store dimension after inserting business keys not yet present.
 
     ``key='id'`` uses the city id as the business key.  ``key='random'``
-    draws a six-digit key per city from ``seed`` instead, as the original
-    loader did; colliding cities then keep only the lowest id, since keys
+    draws a six-digit key per city from ``seed`` instead (the legacy key
+    scheme); colliding cities then keep only the lowest id, since keys
     already taken are never updated.  New stores are numbered densely after
     the existing maximum ``store_key``.
     """

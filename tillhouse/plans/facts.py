@@ -100,7 +100,7 @@ def load_fact_sales_all_versions(feeds: Feeds, customer_dim: DataFrame | None =
     """The sales fact loaded with lookups that ignore the current flag.
 
     Each valid line repeats once per (customer version, product version) of
-    its keys, which inflates revenue exactly as the original load did.
+    its keys, which inflates revenue; it reproduces the legacy load for comparison.
     """
     cust = customer_dim if customer_dim is not None else customer_history(feeds.customers).dimension
     prod = product_dim if product_dim is not None else product_history(feeds.products).dimension

@@ -105,7 +105,7 @@ def check_one_current_job(spark: SparkSession, landing_dir: str) -> DataFrame:
                              customer_history(land.stg_customer).dimension)
 
 
-# Correct histories have no violations: the reference result is empty, with these types.
+# Correct histories have no violations: the expected result is empty, with these types.
 CHECK_ONE_CURRENT_SQL = ("SELECT CAST(NULL AS VARCHAR) AS dimension, CAST(NULL AS BIGINT) AS business_key, "
                          "CAST(NULL AS BIGINT) AS current_rows WHERE false")
 

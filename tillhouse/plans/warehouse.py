@@ -136,7 +136,7 @@ def append_fact_reviews(store: TableStore, review_feed: DataFrame, customers: Da
     """Append one review load to the written review fact, with current dimension keys.
 
     Every message counts, so a later load of the same messages appends them
-    again, as the original loader did; rerunning a load that already
+    again (the review fact is append-only); rerunning a load that already
     committed (same ``step``, by default named after ``load_ts``) is
     skipped, so a restart never appends twice.  The staged reviews and both
     quarantines are written beside it.
