@@ -64,6 +64,11 @@ class TableStore:
             out = out + [r.path] if r.mode == "append" else [r.path]
         return out
 
+    def names_with_prefix(self, prefix: str) -> list[tuple[str, str]]:
+        """(table name, path) of every committed table whose name starts with ``prefix``, oldest first."""
+        return [(r.table_name, r.path) for r in self._log()
+                if r.table_name and r.table_name.startswith(prefix) and r.path]
+
     def paths_with_prefix(self, prefix: str) -> list[str]:
         """Committed paths of every table whose name starts with ``prefix``, oldest first."""
         return [r.path for r in self._log() if r.table_name and r.table_name.startswith(prefix) and r.path]

@@ -33,19 +33,48 @@ def _run(df: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> S
 # -- change logs: one committed slice per micro-batch ------------------------------------
 
 def _changes(store: TableStore, table: str) -> DataFrame | None:
-    paths = store.paths_with_prefix(f"{table}@")
+    """Rows of a change log: the latest compacted base, then every batch slice after it."""
+    bases = store.names_with_prefix(f"{table}#base@")
+    through, paths = -1, []
+    if bases:
+        name, path = bases[-1]
+        through, paths = int(name.rsplit("@", 1)[1]), [path]
+    paths += [p for n, p in store.names_with_prefix(f"{table}@") if int(n.rsplit("@", 1)[1]) > through]
     if not paths:
         return None
     return store.spark.read.parquet(*paths)
 
 
+def compact(store: TableStore, table: str, fold=None) -> None:
+    """Fold a change log into one base version so readers stop scanning every batch slice.
+
+    ``fold`` reduces the rows (keeping ``_batch``), for example to the
+    latest row per key; without it the rows are only rewritten together.
+    Slices stay in place; the base records the last batch it covers.
+    """
+    rows = _changes(store, table)
+    slices = store.names_with_prefix(f"{table}@")
+    if rows is None or not slices:
+        return
+    through = max(int(n.rsplit("@", 1)[1]) for n, _ in slices)
+    folded = fold(rows) if fold else rows
+    store.write(f"compact:{table}@{through}", {f"{table}#base@{through:012d}": folded})
+
+
+def latest_rows(keys: Sequence[str]):
+    """A fold keeping, per key, the row of the highest batch."""
+    def fold(rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
+        return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    return fold
+
+
 def latest_by_key(store: TableStore, table: str, keys: Sequence[str], schema) -> DataFrame:
     """The current table behind a change log: per key, the row of the highest batch."""
     ch = _changes(store, table)
     if ch is None:
         return store.spark.createDataFrame([], schema)
-    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return ch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(*schema.fieldNames())
+    return latest_rows(keys)(ch).select(*schema.fieldNames())
 
 
 def all_rows(store: TableStore, table: str, schema) -> DataFrame:
