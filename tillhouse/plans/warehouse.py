@@ -244,8 +244,21 @@ def create_empty_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "namespace string, table_name string, column_count int")
 
 
+# The landing table that feeds each staging table.
+STAGING_SOURCES = {"stg_customer": "stg_customer", "stg_store": "stg_store", "stg_product": "stg_product",
+                   "stg_sales": "stg_sales", "stg_reviews": "review_feed"}
+
+
 def create_empty_warehouse_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return create_empty_warehouse(spark, fresh_work_dir(spark, "empty-warehouse"))
+    """Create the empty warehouse and list, per staging table, the landing rows waiting to fill it."""
+    tables = create_empty_warehouse(spark, fresh_work_dir(spark, "empty-warehouse"))
+    land = Landing(spark, landing_dir)
+    waiting = None
+    for table, source in STAGING_SOURCES.items():
+        part = getattr(land, source).groupBy().agg(F.count(F.lit(1)).alias("landing_rows")).select(
+            F.lit("staging").alias("namespace"), F.lit(table).alias("table_name"), "landing_rows")
+        waiting = part if waiting is None else waiting.unionByName(part)
+    return tables.join(waiting, ["namespace", "table_name"], "left")
 
 
 # -- star CSV exports --------------------------------------------------------------
