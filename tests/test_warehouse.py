@@ -91,3 +91,14 @@ def test_review_loads_append_and_reruns_do_not(spark, odd, scratch):
     assert fact.count() == 2 * first
     assert fact.select("review_key").distinct().count() == 2 * first
     assert fact.filter(F.col("created_at") == F.lit(later)).count() == first
+
+
+def test_stage_rows_stamps_one_load_time(spark, odd, scratch):
+    from tillhouse.sources.store import TableStore
+    store = TableStore(spark, f"{scratch}/st")
+    feed = Landing(spark, odd).stg_product.drop("load_timestamp")
+    ts = dt.datetime(2025, 12, 3)
+    W.stage_rows(store, feed, "stg_product", ts)
+    staged = store.read("staging.stg_product")
+    assert staged.count() == feed.count()
+    assert [r[0] for r in staged.select("load_timestamp").distinct().collect()] == [ts]

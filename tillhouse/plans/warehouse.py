@@ -47,27 +47,52 @@ def _sale_month_columns(df: DataFrame) -> DataFrame:
             .withColumn("sale_month", (F.floor(F.col("date_key") / 100) % 100).cast("int")))
 
 
-def clustered_sales_layout(fact: DataFrame, product_col: str = "product_key") -> DataFrame:
-    """Rows arranged for a layout that prunes by sale month and product.
-
-    Range partitioning on (date_key, product) gives each task a contiguous
-    slice, so files stay few per month; rows are sorted by year, month,
-    date_key and product inside each task, which also satisfies the sort the
-    partitioned writer needs.  Row-group statistics then skip on product.
+def clustered_layout(df: DataFrame, range_cols: list[str], sort_cols: list[str]) -> DataFrame:
+    """Rows arranged for a partitioned, sorted write.
+
+    Range partitioning on ``range_cols`` gives each task a contiguous slice,
+    so a write partitioned by a coarse function of the leading column opens
+    few files per partition value; sorting by ``sort_cols`` inside each task
+    (partition columns first) satisfies the writer and lets row-group
+    statistics skip on the following columns.
     """
-    n = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (_sale_month_columns(fact)
-            .repartitionByRange(n, F.col("date_key"), F.col(product_col))
-            .sortWithinPartitions("sale_year", "sale_month", "date_key", product_col))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c) for c in range_cols]).sortWithinPartitions(*sort_cols)
+
+
+def write_clustered(df: DataFrame, path: str, partition_cols: list[str], range_cols: list[str],
+                    sort_cols: list[str]) -> None:
+    """Write ``df`` partitioned by ``partition_cols`` in the layout of :func:`clustered_layout`."""
+    clustered_layout(df, range_cols, sort_cols).write.partitionBy(*partition_cols).parquet(path)
+
+
+def clustered_sales_layout(fact: DataFrame, product_col: str = "product_key") -> DataFrame:
+    """Sales rows arranged to prune by sale month (partitions) and product (row groups)."""
+    return clustered_layout(_sale_month_columns(fact), ["date_key", product_col],
+                            ["sale_year", "sale_month", "date_key", product_col])
 
 
 def write_clustered_sales(fact_rows: DataFrame, path: str) -> DataFrame:
     """Write the sales fact partitioned by sale year and month, sorted by date and product; read it back."""
-    (clustered_sales_layout(fact_rows, "product_business_key").write
-     .partitionBy("sale_year", "sale_month").parquet(path))
+    write_clustered(_sale_month_columns(fact_rows), path, ["sale_year", "sale_month"],
+                    ["date_key", "product_business_key"],
+                    ["sale_year", "sale_month", "date_key", "product_business_key"])
     return read_clustered_sales(fact_rows.sparkSession, path)
 
 
+def stage_rows(store: TableStore, df: DataFrame, table: str, load_ts: dt.datetime,
+               step: str | None = None) -> None:
+    """Replace a staging table with ``df``, stamping every row with one load time.
+
+    A whole batch shares one ``load_timestamp``; rows that already carry one
+    keep it.  The previous version stays readable until the commit.
+    """
+    ts = F.lit(load_ts).cast("timestamp_ntz")
+    rows = (df.withColumn("load_timestamp", F.coalesce(F.col("load_timestamp"), ts))
+            if "load_timestamp" in df.columns else df.withColumn("load_timestamp", ts))
+    store.write(step or f"stage:{table}@{load_ts.isoformat()}", {f"staging.{table}": rows})
+
+
 def read_clustered_sales(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*FACT_ROW_COLUMNS)
 
