@@ -31,3 +31,20 @@ def test_large_dimension_path_salts_hot_keys_and_stays_exact(spark, odd):
     finally:
         spark.conf.unset("tillhouse.broadcast.maxRows")
         spark.conf.unset("tillhouse.skew.hotKeyRows")
+
+
+def _formatted(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_sales_scan_is_pruned_and_filtered(spark, odd):
+    text = _formatted(R.revenue_time_rollup_job(spark, odd))
+    scan = [block for block in text.split("\n\n") if "Scan parquet" in block and "stg_sales" in block][0]
+    schema = [line for line in scan.splitlines() if line.startswith("ReadSchema")][0]
+    assert "load_timestamp" not in schema and "transaction_id" not in schema
+    assert "IsNotNull(quantity)" in scan and "IsNotNull(unit_price)" in scan
+
+
+def test_dimension_dedupe_limits_rows_before_the_shuffle(spark, odd):
+    text = _formatted(R.revenue_time_rollup_job(spark, odd))
+    assert "WindowGroupLimit" in text and "Partial" in text
