@@ -105,3 +105,14 @@ def test_odd_messages_get_the_first_reason(spark):
     assert got[9][0] == "missing_field"
     assert got[10] == (None, 77, 0)
     assert [r.feed_offset for r in V.check_rating(V.read_reviews_json(feed)).collect()] == [10]
+
+
+def test_trailing_text_after_the_object_is_unparsable(spark):
+    # Made-up bodies: one object followed by a second object, by junk, and a bare JSON null.
+    good = ('{"review_id": "REV-1", "review_date": "2024-02-01", "customer_business_key": 5, '
+            '"product_business_key": 6, "rating": 3, "review_text": "ok", "sentiment_score": 0.5}')
+    bodies = {1: good, 2: good + " " + good, 3: good + " trailing", 4: "null", 5: "", 6: "  " + good + "\n"}
+    feed = spark.createDataFrame([(k, "f", None, b) for k, b in bodies.items()],
+                                 "feed_offset long, file_name string, received_at timestamp_ntz, body string")
+    got = {r.feed_offset: r.reason for r in V.classify_reviews(feed).collect()}
+    assert got == {1: None, 2: "unparsable", 3: "unparsable", 4: "unparsable", 5: "unparsable", 6: None}

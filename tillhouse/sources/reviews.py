@@ -63,7 +63,12 @@ def classify_reviews(feed: DataFrame) -> DataFrame:
     The body is parsed once; each field's node, type name and text are then
     taken once, and the conversions and checks read those columns.
     """
-    v = feed.select("*", F.expr("try_parse_json(body)").alias("_v"))
+    # Parsing the body wrapped in brackets makes trailing text after the
+    # object (a second object, junk) an error or a second element.
+    w = feed.select("*", F.expr("try_parse_json(concat('[', body, ']'))").alias("_w"))
+    single = F.when(F.col("_w").isNotNull() & F.expr("variant_get(_w, '$[1]')").isNull(),
+                    F.expr("variant_get(_w, '$[0]')"))
+    v = w.select("*", single.alias("_v")).drop("_w")
     nodes = v.select("*", *[F.expr(f"variant_get(_v, '$.{f}')").alias("_n_" + f) for f in REVIEW_FIELDS])
     typed = nodes.select("*", *[F.expr(f"schema_of_variant(_n_{f})").alias("_t_" + f) for f in REVIEW_FIELDS])
     texts = typed.select("*", *[F.when(F.col("_t_" + f) == "STRING", F.expr(f"variant_get(_n_{f}, '$', 'string')"))
