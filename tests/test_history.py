@@ -142,3 +142,18 @@ def test_as_of_category_totals_all_star_sales(spark, odd):
     total = by_cat.agg(F.sum("total_sales")).first()[0]
     grand = [r for r in revenue_time_rollup_job(spark, odd).collect() if r.year_number is None][0].total_sales
     assert total == grand
+
+
+def test_written_history_resumes_and_ignores_applied_loads(spark, odd, scratch):
+    from tillhouse.sources.store import TableStore
+    store = TableStore(spark, f"{scratch}/hist")
+    feed = spark.read.parquet(f"{odd}/stg_product.parquet")
+    stamps = sorted(r[0] for r in feed.select("load_timestamp").distinct().collect())
+    cut = stamps[len(stamps) // 3]
+    assert H.maintain_history(store, feed.filter(F.col("load_timestamp") <= cut), H.PRODUCT, "dim_product")
+    assert H.maintain_history(store, feed, H.PRODUCT, "dim_product")
+    assert not H.maintain_history(store, feed, H.PRODUCT, "dim_product")
+    drop_key = lambda df: sorted(map(repr, (tuple(r)[1:] for r in df.collect())))
+    assert drop_key(store.read("dim_product")) == drop_key(H.product_history(feed).dimension)
+    nulls = feed.filter(F.col("product_business_key").isNull()).count()
+    assert store.read("dim_product_quarantine").count() == nulls

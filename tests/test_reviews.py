@@ -116,3 +116,21 @@ def test_trailing_text_after_the_object_is_unparsable(spark):
                                  "feed_offset long, file_name string, received_at timestamp_ntz, body string")
     got = {r.feed_offset: r.reason for r in V.classify_reviews(feed).collect()}
     assert got == {1: None, 2: "unparsable", 3: "unparsable", 4: "unparsable", 5: "unparsable", 6: None}
+
+
+def test_written_review_table_upserts_idempotently(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    from tillhouse.sources.store import TableStore
+    store = TableStore(spark, f"{scratch}/reviews")
+    feed = spark.read.parquet(f"{odd}/review_feed.parquet")
+    first = feed.filter(F.col("feed_offset") % 2 == 0)
+    second = feed.filter(F.col("feed_offset") % 2 == 1)
+    V.upsert_reviews_into(store, second)
+    V.upsert_reviews_into(store, first)
+    V.upsert_reviews_into(store, first)
+    got = sorted(map(repr, (tuple(r) for r in store.read("stg_reviews_upserted").collect())))
+    want = sorted(map(repr, (tuple(r) for r in V.upsert_stg_reviews(feed).collect())))
+    assert got == want
+    assert store.read("stg_reviews_upserted_quarantine").count() == 2 * first.transform(
+        V.quarantine_review_feed).count() + second.transform(V.quarantine_review_feed).count()

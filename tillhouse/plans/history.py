@@ -196,3 +196,39 @@ def sales_by_category_as_of_load(feeds: Feeds, history: DataFrame | None = None)
 
 def sales_by_category_as_of_load_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     return sales_by_category_as_of_load(Feeds.from_landing(spark, landing_dir))
+
+
+# -- written histories -----------------------------------------------------------
+
+def maintain_history(store, feed: DataFrame, spec: DimensionSpec, table: str) -> bool:
+    """Bring the written Type 2 ``table`` up to date with every load of ``feed``.
+
+    The dimension and the time of the last applied load are committed
+    together, so a stopped run leaves the previous state, and the next run
+    applies only the loads after that time (a restart resumes at the first
+    unapplied load).  When no load is newer, nothing is written and False is
+    returned: rerunning an applied load changes nothing.  Rows with a NULL
+    key go to ``<table>_quarantine``.
+    """
+    good, bad = split_null_keys(feed, spec.business_key)
+    latest = good.agg(F.max("load_timestamp")).first()[0]
+    if latest is None:
+        return False
+    mark = f"{table}_applied_through"
+    if store.slices(mark):
+        applied = store.read(mark).first()[0]
+        if applied is not None and latest <= applied:
+            return False
+        dim = extend_history(store.read(table), good, spec, applied)
+        new_bad = bad.filter(F.col("load_timestamp") > F.lit(applied).cast("timestamp_ntz"))
+    else:
+        dim, new_bad = scd2_history(good, spec), bad
+    stamp = feed.sparkSession.createDataFrame([(latest,)], "applied_through timestamp_ntz")
+    staged = store.stage(f"{table}@{latest.isoformat()}", {table: dim, mark: stamp, f"{table}_quarantine": new_bad},
+                         append=[f"{table}_quarantine"])
+    dim_written = staged.read(table)
+    checks.require_all_empty({
+        f"{table} one current row": checks.extra_current_rows(dim_written, spec.business_key, table),
+        f"{table} history laws": checks.history_problems(dim_written, spec.business_key)})
+    store.commit(staged)
+    return True

@@ -17,6 +17,8 @@ The first problem of a message decides its quarantine reason:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -242,3 +244,18 @@ def review_messages_from_files(spark: SparkSession, path: str, json_array: bool
     offset = F.shiftleft(F.pmod(F.xxhash64("file_name"), F.lit(1 << 38)), 24) + pos
     return items.select(offset.alias("feed_offset"), "file_name",
                         F.col("_mtime").cast("timestamp_ntz").alias("received_at"), body.alias("body"))
+
+
+def upsert_reviews_into(store, feed_batch: DataFrame, table: str = "stg_reviews_upserted") -> None:
+    """Merge a batch of raw review messages into the written review table by ``review_id``.
+
+    Unusable messages are appended to ``<table>_quarantine``.  Because the
+    merge keeps, per review_id, the latest received message, reapplying a
+    batch leaves the table unchanged.
+    """
+    classified = classify_reviews(feed_batch)
+    current = store.read(table) if store.slices(table) else None
+    merged = merge_reviews(current, usable(classified).select(*UPSERT_COLUMNS))
+    store.write(f"{table}@{uuid.uuid4().hex[:12]}",
+                {table: merged, f"{table}_quarantine": rejected_reviews(classified)},
+                append=[f"{table}_quarantine"])
