@@ -38,7 +38,8 @@ class DimensionSpec:
     attrs: tuple[str, ...]
     normalizers: dict
 
-    def normalized(self, df: DataFrame) -> list[Column]:
+    def normalized(self) -> list[Column]:
+        """The tracked attributes, normalised, under their own names."""
         out = []
         for a in self.attrs:
             f = self.normalizers.get(a)
@@ -81,7 +82,7 @@ def scd2_merge(dim: DataFrame, batch: DataFrame, spec: DimensionSpec, load_ts,
     ts = F.lit(load_ts).cast("timestamp_ntz")
     latest = newest_per_key(batch.filter(F.col(k).isNotNull()), k, list(spec.attrs))
     norm = latest.select(k, *[F.col(a).alias("_raw_" + a) for a in spec.attrs],
-                         "load_timestamp", *spec.normalized(latest))
+                         "load_timestamp", *spec.normalized())
     current = dim.filter(F.col("is_current"))
     changed = (current.alias("d")
                .join(norm.alias("b"), (F.col(f"d.{k}") == F.col(f"b.{k}")) & ~_same(spec.attrs, "d", "b"),
@@ -117,7 +118,7 @@ def _per_load_states(feed: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One normalised state per (key, load): the key's least raw row in that load."""
     k = spec.business_key
     rows = first_per_group(feed, [k, "load_timestamp"], asc_nulls_last(spec.attrs))
-    return rows.select(k, "load_timestamp", *spec.normalized(rows))
+    return rows.select(k, "load_timestamp", *spec.normalized())
 
 
 def _versions_from_states(states: DataFrame, spec: DimensionSpec) -> DataFrame:
