@@ -102,3 +102,17 @@ def test_stage_rows_stamps_one_load_time(spark, odd, scratch):
     staged = store.read("staging.stg_product")
     assert staged.count() == feed.count()
     assert [r[0] for r in staged.select("load_timestamp").distinct().collect()] == [ts]
+
+
+def test_reports_over_the_built_warehouse_equal_reports_over_landing(spark, odd, scratch):
+    from tillhouse.plans import reports as R
+    from tillhouse.plans.star import warehouse_star
+    from tests.oracle import rows_of, same_multiset
+    store = W.build_warehouse(spark, odd, f"{scratch}/wh")
+    star = warehouse_star(store)
+    for report, job in [(R.revenue_time_rollup, R.revenue_time_rollup_job),
+                        (R.store_rank_by_country, R.store_rank_by_country_job),
+                        (R.top_products, R.top_products_job),
+                        (R.customer_segments, R.customer_segments_job),
+                        (R.category_cube, R.category_cube_job)]:
+        assert same_multiset(rows_of(report(star)), rows_of(job(spark, odd))), report.__name__

@@ -165,3 +165,29 @@ SELECT full_date, customer_business_key, store_business_key, product_business_ke
        """ + POPULATION_SQL.format(c="population_text") + """ AS population
 FROM star
 """
+
+
+def warehouse_star(store) -> DataFrame:
+    """Star lines from a built warehouse: the written fact joined to its dimensions by surrogate key.
+
+    Gives the columns reports read (calendar parts, amount, product,
+    customer and store attributes) without recomputing any feed dedupe.
+    The fact is partitioned by sale month, so a report filtered on dates
+    prunes whole partitions.  Dimension joins broadcast only when the
+    dimension's row count is below the broadcast limit.
+    """
+    fact = store.read("fact_sales")
+    cal = store.read("dim_date").select("date_key", "full_date", "year_number", "quarter_number", "month_number",
+                                         "month_name", "day_of_week", "is_weekend")
+    prod = store.read("dim_product").select("product_key", "product_business_key", "product_name", "category",
+                                            "subcategory")
+    cust = store.read("dim_customer").select("customer_key", "customer_business_key",
+                                             F.col("country").alias("customer_country"))
+    stores = store.read("dim_store").select("store_key", "store_business_key", "city",
+                                            F.col("country").alias("store_country"), "latitude", "longitude",
+                                            F.col("population").alias("population_text"))
+    lines = fact.join(F.broadcast(cal), "date_key")
+    lines = lookup(lines, prod, "product_key")
+    lines = lookup(lines, stores, "store_key")
+    lines = lookup(lines, cust, "customer_key")
+    return lines.withColumn("amount", exact_amount("quantity", "unit_price"))
