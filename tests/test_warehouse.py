@@ -116,3 +116,19 @@ def test_reports_over_the_built_warehouse_equal_reports_over_landing(spark, odd,
                         (R.customer_segments, R.customer_segments_job),
                         (R.category_cube, R.category_cube_job)]:
         assert same_multiset(rows_of(report(star)), rows_of(job(spark, odd))), report.__name__
+
+
+def test_build_options_write_the_legacy_variants(spark, odd, scratch):
+    from tillhouse.plans import history as H
+    land = Landing(spark, odd)
+    feeds = Feeds.from_landing(spark, odd)
+    every = W.build_warehouse(spark, odd, f"{scratch}/all", versions="all")
+    assert every.read("fact_sales").count() == FA.load_fact_sales_all_versions(feeds).count()
+    single = W.build_warehouse(spark, odd, f"{scratch}/single", history="single_load")
+    dim = single.read("dim_product")
+    assert dim.count() == H.scd2_product_load(land.stg_product).dimension.count()
+    kept = dim.select("product_business_key")
+    kept_c = single.read("dim_customer").select("customer_business_key")
+    want = (FA.load_fact_sales(feeds).rows.join(kept, "product_business_key", "left_semi")
+            .join(kept_c, "customer_business_key", "left_semi").count())
+    assert single.read("fact_sales").count() == want

@@ -83,6 +83,17 @@ def with_surrogate_keys(rows: DataFrame, dim_customer: DataFrame, dim_product: D
     return out
 
 
+def with_version_keys(rows: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                      dim_store: DataFrame) -> DataFrame:
+    """Surrogate keys of the exact customer and product versions each row names."""
+    cust = dim_customer.select("customer_business_key", F.col("version").alias("customer_version"), "customer_key")
+    prod = dim_product.select("product_business_key", F.col("version").alias("product_version"), "product_key")
+    store = dim_store.select("store_business_key", "store_key")
+    out = lookup(rows, prod, ["product_business_key", "product_version"])
+    out = lookup(out, store, "store_business_key")
+    return lookup(out, cust, ["customer_business_key", "customer_version"])
+
+
 def sales_fact_checks(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                       dim_store: DataFrame) -> dict[str, DataFrame]:
     """Not-null, unique ``sales_key`` and foreign-key checks of a sales fact with surrogate keys."""

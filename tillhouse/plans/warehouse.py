@@ -25,9 +25,11 @@ from tillhouse.plans.dimensions import load_dim_store
 from tillhouse.operators.lookup import lookup
 from tillhouse.plans.facts import (
     FACT_ROW_COLUMNS, fact_load_from_flagged, flagged_sales, load_fact_reviews, load_fact_sales,
-    sales_fact_checks, with_surrogate_keys,
+    load_fact_sales_all_versions, sales_fact_checks, with_surrogate_keys, with_version_keys,
+)
+from tillhouse.plans.history import (
+    DEFAULT_LOAD_TS, customer_history, product_history, scd2_customer_load, scd2_product_load,
 )
-from tillhouse.plans.history import DEFAULT_LOAD_TS, customer_history, product_history
 from tillhouse.plans.star import Feeds
 from tillhouse.schemas import TOTAL
 from tillhouse.session import fresh_work_dir
@@ -109,13 +111,13 @@ def _dimension_checks(dim: DataFrame, key: str, business_key: str, what: str) ->
             f"{what} NOT NULL": checks.null_violations(dim, [key, business_key], [key])}
 
 
-def _step_dim_date(spark, land, store, load_ts):
+def _step_dim_date(spark, land, store, load_ts, options):
     staged = store.stage("dim_date", {"dim_date": build_dim_date(spark)})
     checks.require_all_empty(_dimension_checks(staged.read("dim_date"), "date_key", "full_date", "dim_date"))
     store.commit(staged)
 
 
-def _step_dim_store(spark, land, store, load_ts):
+def _step_dim_store(spark, land, store, load_ts, options):
     staged = store.stage("dim_store", {"dim_store": load_dim_store(land.stg_store)})
     dim = staged.read("dim_store")
     found = _dimension_checks(dim, "store_key", "store_business_key", "dim_store")
@@ -124,9 +126,10 @@ def _step_dim_store(spark, land, store, load_ts):
     store.commit(staged)
 
 
-def _step_history(name, build, feed, key, business_key):
-    def step(spark, land, store, load_ts):
-        load = build(getattr(land, feed))
+def _step_history(name, build, single, feed, key, business_key):
+    def step(spark, land, store, load_ts, options):
+        rows = getattr(land, feed)
+        load = single(rows, load_ts) if options.get("history") == "single_load" else build(rows)
         kind = name.split("_")[1]
         staged = store.stage(name, {name: load.dimension, f"quarantine_{kind}": load.quarantine})
         dim = staged.read(name)
@@ -138,12 +141,17 @@ def _step_history(name, build, feed, key, business_key):
     return step
 
 
-def _step_fact_sales(spark, land, store, load_ts):
+def _step_fact_sales(spark, land, store, load_ts, options):
     feeds = Feeds(land.stg_sales, land.stg_customer, land.stg_product, land.stg_store)
     dc, dp, ds = store.read("dim_customer"), store.read("dim_product"), store.read("dim_store")
     # Flagging lines is cheap next to caching them, so the two outputs recompute it.
     load = fact_load_from_flagged(flagged_sales(feeds))
-    fact = with_surrogate_keys(load.rows, dc, dp, ds).select(*schemas.FACT_SALES.fieldNames())
+    if options.get("versions") == "all":
+        rows = load_fact_sales_all_versions(feeds, dc, dp)
+        fact = with_version_keys(rows, dc, dp, ds)
+    else:
+        fact = with_surrogate_keys(load.rows, dc, dp, ds)
+    fact = fact.select(*schemas.FACT_SALES.fieldNames())
     staged = store.stage("fact_sales", {"fact_sales": clustered_sales_layout(fact),
                                         "quarantine_sales": load.rejected},
                          partition_by={"fact_sales": ["sale_year", "sale_month"]})
@@ -151,7 +159,7 @@ def _step_fact_sales(spark, land, store, load_ts):
     store.commit(staged)
 
 
-def _step_fact_reviews(spark, land, store, load_ts):
+def _step_fact_reviews(spark, land, store, load_ts, options):
     append_fact_reviews(store, land.review_feed, land.stg_customer, land.stg_product, load_ts,
                         step="fact_reviews")
 
@@ -200,7 +208,7 @@ def append_fact_reviews(store: TableStore, review_feed: DataFrame, customers: Da
     store.commit(staged_step)
 
 
-def _step_summary(spark, land, store, load_ts):
+def _step_summary(spark, land, store, load_ts, options):
     fact = store.read("fact_sales")
     cal = store.read("dim_date")
     mv = (fact.join(F.broadcast(cal.select("date_key", "year_number", "quarter_number", "month_number")), "date_key")
@@ -212,9 +220,10 @@ def _step_summary(spark, land, store, load_ts):
 _STEP_FUNCTIONS = {
     "dim_date": _step_dim_date,
     "dim_store": _step_dim_store,
-    "dim_product": _step_history("dim_product", product_history, "stg_product", "product_key", "product_business_key"),
-    "dim_customer": _step_history("dim_customer", customer_history, "stg_customer", "customer_key",
-                                  "customer_business_key"),
+    "dim_product": _step_history("dim_product", product_history, scd2_product_load, "stg_product", "product_key",
+                                 "product_business_key"),
+    "dim_customer": _step_history("dim_customer", customer_history, scd2_customer_load, "stg_customer",
+                                  "customer_key", "customer_business_key"),
     "fact_sales": _step_fact_sales,
     "fact_reviews": _step_fact_reviews,
     "mv_sales_time_agg": _step_summary,
@@ -222,18 +231,27 @@ _STEP_FUNCTIONS = {
 
 
 def build_warehouse(spark: SparkSession, landing_dir: str, root: str,
-                    load_ts: dt.datetime = DEFAULT_LOAD_TS, stop_after: str | None = None) -> TableStore:
+                    load_ts: dt.datetime = DEFAULT_LOAD_TS, stop_after: str | None = None,
+                    history: str = "replay", versions: str = "current") -> TableStore:
     """Load the whole warehouse from the landing folder into ``root``.
 
     Committed steps are skipped, so calling this again after a stop resumes
     at the first unfinished step.  ``stop_after`` ends the run after the named
-    step (a planned pause between steps).
+    step (a planned pause between steps).  ``history="replay"`` builds the
+    product and customer dimensions by replaying every feed load;
+    ``"single_load"`` merges each whole feed as one batch at ``load_ts`` with
+    the legacy raw-attribute dedupe.  ``versions="current"`` resolves sale
+    lines to current dimension rows; ``"all"`` writes the legacy fact with
+    one row per customer and product version.
     """
+    if history not in ("replay", "single_load") or versions not in ("current", "all"):
+        raise ValueError("history must be 'replay' or 'single_load', versions 'current' or 'all'")
     land = Landing(spark, landing_dir)
     store = TableStore(spark, root)
+    options = {"history": history, "versions": versions}
     for step in STEPS:
         if not store.done(step):
-            _STEP_FUNCTIONS[step](spark, land, store, load_ts)
+            _STEP_FUNCTIONS[step](spark, land, store, load_ts, options)
         if step == stop_after:
             break
     return store
