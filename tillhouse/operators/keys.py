@@ -22,7 +22,8 @@ def global_position(df: DataFrame, order: Sequence[Column], out: str = "position
     """Add the 0-based position of each row in ``order``.
 
     Rows equal in every order column are interchangeable; they receive
-    consecutive positions in some order.  The sorted, numbered rows are
+    consecutive positions in some order, and they share one range partition,
+    so callers whose rows may repeat many times add a unique tie-breaker.  The sorted, numbered rows are
     checkpointed so that counting the partitions and reading the rows see one
     materialised copy (and lineage is cut for executor loss).
     """

@@ -69,15 +69,19 @@ def write_clustered(df: DataFrame, path: str, partition_cols: list[str], range_c
 
 
 def clustered_sales_layout(fact: DataFrame, product_col: str = "product_key") -> DataFrame:
-    """Sales rows arranged to prune by sale month (partitions) and product (row groups)."""
-    return clustered_layout(_sale_month_columns(fact), ["date_key", product_col],
+    """Sales rows arranged to prune by sale month (partitions) and product (row groups).
+
+    The unique ``sales_key`` ends the range so that one very hot (day,
+    product) pair still spreads over several tasks.
+    """
+    return clustered_layout(_sale_month_columns(fact), ["date_key", product_col, "sales_key"],
                             ["sale_year", "sale_month", "date_key", product_col])
 
 
 def write_clustered_sales(fact_rows: DataFrame, path: str) -> DataFrame:
     """Write the sales fact partitioned by sale year and month, sorted by date and product; read it back."""
     write_clustered(_sale_month_columns(fact_rows), path, ["sale_year", "sale_month"],
-                    ["date_key", "product_business_key"],
+                    ["date_key", "product_business_key", "sales_key"],
                     ["sale_year", "sale_month", "date_key", "product_business_key"])
     return read_clustered_sales(fact_rows.sparkSession, path)
 

@@ -162,7 +162,10 @@ def start_sales_to_fact(sales_stream: DataFrame, feeds_reader, store: TableStore
             "reason", rejection_reason()).cache()
         ok = flagged.filter(F.col("reason").isNull()).withColumn(
             "total_amount", line_amount("quantity", "unit_price"))
-        ok = global_position(ok, [F.col(c).asc_nulls_last() for c in SALE_COLUMNS], "_pos")
+        # Identical lines are interchangeable; a per-row id breaks their ties so
+        # that many copies of one line spread over the range partitions.
+        ok = ok.withColumn("_rid", F.monotonically_increasing_id())
+        ok = global_position(ok, [*[F.col(c).asc_nulls_last() for c in SALE_COLUMNS], F.col("_rid")], "_pos")
         ok = ok.withColumn("sales_key", F.lit(batch_id * _BATCH_KEY_SPAN) + F.col("_pos") + 1)
         waiting = flagged.filter(F.col("reason").isin(*_WAITING)).select(*SALE_COLUMNS)
         rejected = flagged.filter(F.col("reason").isNotNull() & ~F.col("reason").isin(*_WAITING)).select(
