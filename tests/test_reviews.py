@@ -22,6 +22,7 @@ from tillhouse.plans import facts as FA
 from tillhouse.plans import review_analytics as RA
 
 ANALYTICS = [
+    (RA.review_resends_job, RA.REVIEW_RESENDS_SQL),
     (RA.product_rating_vs_revenue_job, RA.PRODUCT_RATING_VS_REVENUE_SQL),
     (RA.review_rating_by_category_month_job, RA.REVIEW_RATING_BY_CATEGORY_MONTH_SQL),
 ]

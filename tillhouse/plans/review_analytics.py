@@ -92,3 +92,37 @@ SELECT p.category, CAST(year(review_date) AS INTEGER) AS year_number, CAST(month
        COUNT(*) AS reviews, AVG(rating) AS avg_rating, AVG(sentiment_score) AS avg_sentiment
 FROM vr JOIN prod p USING (product_business_key) GROUP BY 1, 2, 3
 """
+
+
+def review_resends(review_feed: DataFrame) -> DataFrame:
+    """Review ids received in more than one usable message.
+
+    ``messages`` counts the messages, ``versions`` the distinct contents
+    among them (rating, text, sentiment, date and keys; NULLs equal), so
+    ``versions == 1`` means pure resends and more means revisions.
+    ``last_received`` is the latest arrival.  Counting per (id, content)
+    first keeps a review resent very often to partial counts per task.
+    """
+    from tillhouse.sources.reviews import staged_with_arrival
+    content = ["review_date", "customer_business_key", "product_business_key", "rating", "review_text",
+               "sentiment_score"]
+    rows = staged_with_arrival(review_feed).filter(F.col("review_id").isNotNull())
+    per_content = rows.groupBy("review_id", *content).agg(F.count(F.lit(1)).alias("n"),
+                                                          F.max("received_at").alias("last"))
+    return (per_content.groupBy("review_id")
+            .agg(F.sum("n").alias("messages"), F.count(F.lit(1)).alias("versions"),
+                 F.max("last").alias("last_received"))
+            .filter(F.col("messages") > 1))
+
+
+def review_resends_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return review_resends(Landing(spark, landing_dir).review_feed)
+
+
+REVIEW_RESENDS_SQL = """
+WITH r AS (SELECT * FROM (""" + CLASSIFY_REVIEWS_SQL + """) WHERE reason IS NULL AND review_id IS NOT NULL),
+c AS (SELECT review_id, review_date, customer_business_key, product_business_key, rating, review_text,
+             sentiment_score, COUNT(*) AS n, MAX(received_at) AS last FROM r GROUP BY ALL)
+SELECT review_id, CAST(SUM(n) AS BIGINT) AS messages, COUNT(*) AS versions, MAX(last) AS last_received
+FROM c GROUP BY review_id HAVING SUM(n) > 1
+"""
