@@ -192,6 +192,12 @@ def held_lines(store: TableStore) -> DataFrame:
     return _held(store)
 
 
+def held_lines_report(store: TableStore, seen_through) -> DataFrame:
+    """Lines still held, with the days each has waited up to ``seen_through`` (the latest line time read)."""
+    waited = F.datediff(F.lit(seen_through).cast("timestamp_ntz").cast("date"), F.to_date("load_timestamp"))
+    return _held(store).withColumn("waited_days", waited.cast("int"))
+
+
 # -- stream_daily_store_revenue and stream_sales_time_summary ------------------------
 
 DAILY = schemas.StructType([schemas.StructField("store_business_key", schemas.LongType()),
