@@ -28,6 +28,7 @@ REPORTS = [
     (S.sales_star_view_job, S.SALES_STAR_VIEW_SQL, False),
     (B.returns_by_product_job, B.RETURNS_BY_PRODUCT_SQL, False),
     (B.basket_summary_by_store_job, B.BASKET_SUMMARY_BY_STORE_SQL, False),
+    (B.customer_cohorts_job, B.CUSTOMER_COHORTS_SQL, False),
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import round_div
+from tillhouse.operators.lookup import lookup, row_bound
 from tillhouse.plans.star import STAR_SALES_SQL, Feeds, star_sales
 from tillhouse.schemas import TOTAL
 
@@ -79,3 +80,38 @@ SELECT store_business_key, receipts, CAST(lines AS BIGINT) AS lines, CAST(lines
        total_sales
 FROM g
 """
+
+
+def customer_cohorts(star: DataFrame, stg_customer: DataFrame) -> DataFrame:
+    """Star revenue by the month a customer first appeared in the customer feed and the month of sale.
+
+    ``buyers`` counts distinct customers.  Lines are first summed per
+    (cohort, sale month, customer), so the distinct count is a plain count
+    of pre-aggregated rows and a very busy customer (the guest account)
+    costs one partial row per task.
+    """
+    first = (stg_customer.filter(F.col("customer_business_key").isNotNull()).groupBy("customer_business_key")
+             .agg(F.min("load_timestamp").alias("_first")))
+    lines = lookup(star, first, "customer_business_key", bound=row_bound(stg_customer))
+    cohort = [F.year("_first").alias("cohort_year"), F.month("_first").alias("cohort_month")]
+    per_buyer = lines.groupBy(*cohort, "year_number", "month_number", "customer_business_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
+    return (per_buyer.groupBy("cohort_year", "cohort_month", "year_number", "month_number")
+            .agg(F.count(F.lit(1)).alias("buyers"), F.sum("n").alias("lines"),
+                 F.sum("s").cast(TOTAL).alias("total_sales")))
+
+
+def customer_cohorts_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    feeds = Feeds.from_landing(spark, landing_dir)
+    return customer_cohorts(star_sales(feeds), feeds.customers)
+
+
+CUSTOMER_COHORTS_SQL = STAR_SALES_SQL + """,
+f AS (SELECT customer_business_key, MIN(load_timestamp) AS first_seen FROM stg_customer
+      WHERE customer_business_key IS NOT NULL GROUP BY 1)
+SELECT CAST(year(f.first_seen) AS INTEGER) AS cohort_year, CAST(month(f.first_seen) AS INTEGER) AS cohort_month,
+       year_number, month_number, COUNT(DISTINCT s.customer_business_key) AS buyers, COUNT(*) AS lines,
+       CAST(SUM(amount) AS DECIMAL(20,2)) AS total_sales
+FROM star s JOIN f USING (customer_business_key)
+GROUP BY 1, 2, 3, 4
+"""
