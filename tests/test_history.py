@@ -157,3 +157,22 @@ def test_written_history_resumes_and_ignores_applied_loads(spark, odd, scratch):
     assert drop_key(store.read("dim_product")) == drop_key(H.product_history(feed).dimension)
     nulls = feed.filter(F.col("product_business_key").isNull()).count()
     assert store.read("dim_product_quarantine").count() == nulls
+
+
+def test_history_checks_catch_planted_faults(spark, odd):
+    hist = H.product_history(spark.read.parquet(f"{odd}/stg_product.parquet")).dimension.cache()
+    two = hist.groupBy("product_business_key").count().filter("count >= 2").first()[0]
+    row = hist.filter((F.col("product_business_key") == two) & F.col("is_current"))
+    # Planted faults: a second current row, a skipped version, an old version left open.
+    doubled = hist.unionByName(row.withColumn("product_key", F.lit(-1).cast("long")))
+    found = {(r.dimension, r.business_key) for r in H.check_one_current(doubled, hist.limit(0).withColumnRenamed(
+        "product_business_key", "customer_business_key").withColumnRenamed("product_key", "customer_key")).collect()}
+    assert ("product", two) in found
+    gap = hist.withColumn("version", F.when((F.col("product_business_key") == two) & F.col("is_current"),
+                                            F.col("version") + 1).otherwise(F.col("version")))
+    open_old = hist.withColumn("valid_to", F.when((F.col("product_business_key") == two) & (F.col("version") == 1),
+                                                  F.lit(None)).otherwise(F.col("valid_to")))
+    problems = {r.problem for r in H.check_history_consistency(gap).collect()}
+    assert "version_gap" in problems
+    problems = {r.problem for r in H.check_history_consistency(open_old).collect()}
+    assert {"open_not_last", "flag_mismatch", "overlap_or_gap"} <= problems
