@@ -42,3 +42,22 @@ def test_sales_fact_quarantines_known_lines_with_bad_dates(spark, odd):
     reasons = {r[0] for r in load.quarantine.select("reason").distinct().collect()}
     assert reasons <= {"bad_date", "missing_measure"}
     assert load.quarantine.count() > 0
+
+
+def test_sales_fact_checks_stop_a_faulty_load(spark, odd, scratch):
+    import pytest as _pytest
+
+    from tillhouse.operators.checks import IntegrityError, require_all_empty
+    from tillhouse.plans import warehouse as W
+    store = W.build_warehouse(spark, odd, f"{scratch}/wh")
+    fact = store.read("fact_sales").select(*[c for c in store.read("fact_sales").columns
+                                             if c not in ("sale_year", "sale_month")])
+    dc, dp, ds = store.read("dim_customer"), store.read("dim_product"), store.read("dim_store")
+    require_all_empty(FA.sales_fact_checks(fact, dc, dp, ds))
+    # Planted faults: a repeated sales_key and a product key no dimension row has.
+    one = fact.limit(1)
+    bad = fact.unionByName(one).unionByName(one.withColumn("sales_key", F.lit(-5).cast("long"))
+                                            .withColumn("product_key", F.lit(-7).cast("long")))
+    with _pytest.raises(IntegrityError) as err:
+        require_all_empty(FA.sales_fact_checks(bad, dc, dp, ds))
+    assert "unique sales_key" in str(err.value) and "foreign key product_key" in str(err.value)
