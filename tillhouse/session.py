@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,24 +39,19 @@ def build_session(app_name: str = "tillhouse", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and work tables.
 
-    On a cluster this must be set to a folder every executor can reach.
-    Only a local-mode session without the setting gets a fresh temporary
-    folder, so that tests and single-machine runs work out of the box.
+    It comes from ``spark.checkpoint.dir`` (or ``setCheckpointDir``) and must
+    be a folder that every executor can reach; a session without one is refused.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="tillhouse-ckpt-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    if not sc.getCheckpointDir():
+        configured = sc.getConf().get("spark.checkpoint.dir")
+        if not configured:
+            raise RuntimeError("this job needs a shared work folder: set spark.checkpoint.dir "
+                               "when the session is created")
+        sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
