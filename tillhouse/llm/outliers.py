@@ -105,13 +105,19 @@ def _vector() -> list[Column]:
             F.sqrt(total("n_repeat_words") / words), F.sqrt(total("n_dup_lines") / words)]
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """The same rows; later expressions refer to the columns' values, not to copies of their formulas."""
+    return df.select(F.explode(F.array(F.struct(*df.columns))).alias("v")).select("v.*")
+
+
 def _whitened(estimates: DataFrame, keys: list[str]) -> DataFrame:
     """From means m_i and covariances c_i_j to the factors w_i_j that turn a vector into independent parts.
 
     The factors are the inverse of the covariance's Cholesky root; ``spread`` is
     the logarithm of its determinant.
     """
-    d, floors, df = len(VECTOR), list(VECTOR.values()), estimates
+    d, floors = len(VECTOR), list(VECTOR.values())
+    df = estimates
     for i in range(d):
         for j in range(i + 1):
             rest = F.col(f"c_{i}_{j}") + (floors[i] ** 2 if i == j else 0.0)
@@ -119,12 +125,14 @@ def _whitened(estimates: DataFrame, keys: list[str]) -> DataFrame:
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             root = F.sqrt(F.greatest(rest, F.lit(floors[i] ** 2 / 100))) if i == j else rest / F.col(f"l_{j}_{j}")
             df = df.withColumn(f"l_{i}_{j}", root)
+        df = _settled(df)
     for i in range(d):
-        for j in range(i, -1, -1):
+        for j in range(i + 1):
             part = F.lit(1.0 if i == j else 0.0)
             for k in range(j, i):
                 part = part - F.col(f"l_{i}_{k}") * F.col(f"w_{k}_{j}")
             df = df.withColumn(f"w_{i}_{j}", part / F.col(f"l_{i}_{i}"))
+        df = _settled(df)
     spread = 2 * sum((F.log(f"l_{i}_{i}") for i in range(d)), F.lit(0.0))
     return df.select(*keys, spread.alias("spread"), *(f"m_{i}" for i in range(d)),
                      *(f"w_{i}_{j}" for i in range(d) for j in range(i + 1)))
