@@ -89,6 +89,8 @@ def fit_rates(members: DataFrame, domains: int, weights: list[float] | None = No
     divided by its tokens, which makes steps of length one converge; a step
     needs one pass of sums over the documents.
     """
+    if not domains:
+        return members.withColumn("rate", F.lit(1.0))
     start = _totals(members, F.lit(1.0), domains)
     whole = sum(start)
     targets = [w * whole / sum(weights) for w in weights] if weights else flattened_targets(start)
