@@ -8,13 +8,10 @@ from tillhouse.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tillhouse-tests", master="local[4]", shuffle_partitions=8)
+    # A fresh folder stands in for the cluster's shared one, unless the installation names one.
+    session = build_session("tillhouse-tests", master="local[4]", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        # Tests run in local mode; a fresh folder stands in for the shared one.
-        folder = tempfile.mkdtemp(prefix="run-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
