@@ -23,7 +23,7 @@ class Known:
     ``make`` maps a sorted list of strings to one result each.
     """
 
-    def __init__(self, make: Callable[[list[str]], Iterable[bytes]], limit: int = 500_000):
+    def __init__(self, make: Callable[[list[str]], Iterable[bytes]], limit: int = 250_000):
         self.make, self.limit, self.results = make, limit, {}
 
     def of(self, wanted: set[str]) -> dict[str, bytes]:

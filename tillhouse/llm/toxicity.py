@@ -108,21 +108,30 @@ def fit_toxicity(texts: DataFrame, max_features: int = 8192, strength: float = 1
 def _regress(held: list[np.ndarray], labels: np.ndarray, scale: np.ndarray, strength: float,
              steps: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression on present features with the given scales, by accelerated gradient descent."""
-    columns = np.concatenate(held)
-    row = np.repeat(np.arange(len(held)), [len(x) for x in held])
-    values = scale[columns]
-    size = np.bincount(row, values ** 2, len(held)).mean() + 1
-    step = 1 / (0.25 * size * len(held) + strength)
-    weights, bias = np.zeros(len(scale)), float(np.log((labels.mean()) / (1 - labels.mean())))
-    ahead, ahead_bias = weights, bias
+    # One more column stands for the intercept, so that every row holds something.
+    scale = np.append(scale, 1.0)
+    always = np.array([len(scale) - 1], np.int32)
+    blocks = []
+    for start in range(0, len(held), 1000):
+        some = held[start:start + 1000]
+        sizes = np.array([len(x) + 1 for x in some])
+        blocks.append((np.concatenate([y for x in some for y in (x, always)]), sizes, np.cumsum(sizes) - sizes,
+                       labels[start:start + 1000]))
+    squares = sum(float((scale[columns] ** 2).sum()) for columns, *_ in blocks) / len(held)
+    step = 1 / (0.25 * squares * len(held) + strength)
+    penalty = np.append(np.full(len(scale) - 1, strength), 0.0)
+    weights = np.zeros(len(scale))
+    weights[-1] = np.log(labels.mean() / (1 - labels.mean()))
+    ahead = weights
     for k in range(steps):
-        margin = np.bincount(row, values * ahead[columns], len(held)) + ahead_bias
-        error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels
-        new = ahead - step * (np.bincount(columns, values * error[row], len(scale)) + strength * ahead)
-        new_bias = ahead_bias - step * error.sum()
-        ahead, ahead_bias = new + k / (k + 3) * (new - weights), new_bias + k / (k + 3) * (new_bias - bias)
-        weights, bias = new, new_bias
-    return weights, float(bias)
+        slope, scaled = np.zeros(len(scale)), ahead * scale
+        for columns, sizes, starts, wanted in blocks:  # a block at a time keeps the driver's memory small
+            margin = np.add.reduceat(scaled[columns], starts)
+            error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - wanted
+            slope += np.bincount(columns, np.repeat(error, sizes), len(scale))
+        new = ahead - step * (slope * scale + penalty * ahead)
+        ahead, weights = new + k / (k + 3) * (new - weights), new
+    return weights[:-1], float(weights[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score", text: str = "text") -> DataFrame:
