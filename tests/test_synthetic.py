@@ -45,19 +45,3 @@ def test_generated_reviews_obey_ranges(spark, odd):
         assert dt.date(2023, 11, 30) <= r.review_date <= dt.date(2024, 12, 31)
         assert 1 <= r.rating <= 5 and r.review_text in G.REVIEW_TEXTS[r.rating]
         assert -1 <= r.sentiment_score <= 1
-
-
-def test_generated_catalogue_and_customers(spark):
-    p = G.generate_products(spark, n=500, seed=2).collect()
-    assert len(p) == 500
-    for r in p:
-        assert 100000 <= r.product_business_key <= 999999
-        assert r.category in G.PRODUCT_ITEMS and r.subcategory in G.PRODUCT_TIERS
-        assert r.product_name in (r.product_name.upper(), r.product_name.lower())
-    assert {r.product_name == r.product_name.upper() for r in p} == {True, False}
-    c = G.generate_customers(spark, n=500, seed=2).collect()
-    assert len(c) == 500 and {r.country for r in c} <= set(G.CUSTOMER_COUNTRIES)
-    assert all(r.first_name in (r.first_name.upper(), r.first_name.lower()) for r in c)
-    assert any(r.last_name[0].isupper() for r in c) and any(r.last_name.islower() for r in c)
-    again = G.generate_customers(spark.range(1).sparkSession, n=500, seed=2).collect()
-    assert sorted(map(tuple, c)) == sorted(map(tuple, again))

@@ -59,13 +59,14 @@ def round_div(num: Column, den: Column, num_scale: int, den_scale: int, scale: i
         n = (n * F.lit(10 ** shift)).cast("decimal(38,0)")
     else:
         d = (d * F.lit(10 ** (-shift))).cast("decimal(38,0)")
+    d = F.nullif(d, F.lit(0).cast("decimal(38,0)"))
     twice_d = (F.abs(d) * 2).cast("decimal(38,0)")
-    magnitude = F.call_function("div", (F.abs(n) * 2 + F.abs(d)).cast("decimal(38,0)"), twice_d)
+    raised = (F.abs(n) * 2 + F.abs(d)).cast("decimal(38,0)")
+    # Without its remainder the division is exact; a quotient too large for the type raises an error.
+    magnitude = ((raised - raised % twice_d) / twice_d).cast("decimal(38,0)")
     signed = F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
-    # Integer division returns a long; refuse quotients that would not fit.
-    fits = (F.abs(n) / F.abs(d)) < F.lit(9.0e18)
     value = signed.cast("decimal(38,0)") / F.lit(10 ** scale)
-    return F.when((d != 0) & fits, value.cast(f"decimal(38,{scale})"))
+    return value.cast(f"decimal(38,{scale})")
 
 
 def percent_change(current: Column, previous: Column, money_scale: int = 2, scale: int = 2) -> Column:

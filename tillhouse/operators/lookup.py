@@ -11,6 +11,8 @@ spread over many tasks instead of one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,8 +85,10 @@ def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "
     hot = (fact.groupBy(*on).count().filter(F.col("count") >= hot_rows)
            .select(*on, F.lit(True).alias("_hot")))
     hot = F.broadcast(hot)
+    # A NULL key matches nothing, so its rows may go anywhere.
+    spread = reduce(or_, (F.col(c).isNull() for c in on), F.col("_hot"))
     f = (fact.join(hot, on, "left")
-         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*fact.columns), F.lit(salts)))
+         .withColumn("_salt", F.when(spread, F.pmod(F.xxhash64(*fact.columns), F.lit(salts)))
                      .otherwise(F.lit(0)).cast("int"))
          .drop("_hot"))
     d = (dim.join(hot, on, "left")

@@ -35,11 +35,12 @@ def _points(spark: SparkSession, cities: Iterable[CityPoint]) -> DataFrame:
 
 
 def _select_points(df: DataFrame, cities: Sequence[CityPoint] | None) -> DataFrame:
-    """Keep rows whose (city, latitude, longitude) is one of ``cities``; None keeps all."""
+    """Keep rows whose (city, latitude, longitude) is one of ``cities``, a NULL matching a NULL; None keeps all."""
     if cities is None:
         return df
     sel = F.broadcast(_points(df.sparkSession, cities))
-    return df.join(sel, ["city", "latitude", "longitude"], "left_semi")
+    same = [df[c].eqNullSafe(sel[c]) for c in ("city", "latitude", "longitude")]
+    return df.join(sel, same, "left_semi")
 
 
 def _total():

@@ -128,7 +128,7 @@ CHECK_HISTORY_CONSISTENCY_SQL = ("SELECT CAST(NULL AS BIGINT) AS product_busines
 def _first_load_products(stg_product: DataFrame) -> DataFrame:
     """One row per key of the earliest catalogue load (least raw attributes), numbered."""
     p = stg_product.filter(F.col("product_business_key").isNotNull())
-    first_ts = p.agg(F.min("load_timestamp").alias("_first"))
+    first_ts = stg_product.agg(F.min("load_timestamp").alias("_first"))
     first = p.join(F.broadcast(first_ts), F.col("load_timestamp") == F.col("_first"), "left_semi")
     rows = first_per_group(first, ["product_business_key"], asc_nulls_last(PRODUCT_ATTRS))
     return dense_number(rows.select("product_business_key", *PRODUCT_ATTRS),

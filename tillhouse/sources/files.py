@@ -17,6 +17,8 @@ CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encod
                "dateFormat": "yyyy-MM-dd", "nullValue": "",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+EMPTY_MARK = "\x01"
+
 CITY_FILE_SCHEMA = StructType(schemas.STG_STORE.fields[:11])
 
 
@@ -73,10 +75,13 @@ def read_table_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     """A CSV export read back with its table's declared types."""
     text_schema = StructType([f if not isinstance(f.dataType, BooleanType) else
                               type(f)(f.name, StringType(), True) for f in schema.fields])
-    df = spark.read.options(**CSV_OPTIONS).schema(text_schema).csv(path)
+    # A quoted empty value is an empty string, an unquoted one is NULL; the marker keeps them apart.
+    df = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).schema(text_schema).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
+        if isinstance(f.dataType, StringType):
+            c = F.when(c == EMPTY_MARK, F.lit("")).otherwise(c)
         if isinstance(f.dataType, BooleanType):
             c = F.when(c == "True", F.lit(True)).when(c == "False", F.lit(False))
         cols.append(c.alias(f.name))

@@ -40,7 +40,7 @@ def _convert(field: str) -> Column:
     if field in ("review_id", "review_text"):
         return txt
     if field == "review_date":
-        return F.when(txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(txt, "yyyy-MM-dd"))
+        return F.when(txt.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(txt, "yyyy-MM-dd"))
     if field == "sentiment_score":
         as_double = F.expr(f"try_variant_get(_n_{field}, '$', 'double')")
         as_decimal = F.expr(f"try_variant_get(_n_{field}, '$', 'decimal(38,18)')")
@@ -49,7 +49,7 @@ def _convert(field: str) -> Column:
     sql_type = "int" if field == "rating" else "bigint"
     as_integer = F.expr(f"try_variant_get(_n_{field}, '$', 'decimal(38,0)')")
     return (F.when(t.isin(*_INTEGER_TYPES), as_integer.try_cast(sql_type))
-            .when(txt.rlike(r"^[0-9]+$"), txt.try_cast(sql_type)))
+            .when(txt.rlike(r"^[0-9]+\z"), txt.try_cast(sql_type)))
 
 
 def _any(conds: list[Column]) -> Column:

@@ -25,7 +25,7 @@ REVIEW_END = dt.date(2024, 12, 31)
 # Review texts by rating (1 to 5), three per rating; a review takes one of its rating's three.
 REVIEW_TEXTS = {
     1: ["Broke after a week", "Not as described", "Would not buy again"],
-    2: ["Below expectations", "Works, but poorly made", "Arrived late and scratched"],
+    2: ["Stopped charging after a month", "Works, but poorly made", "Arrived late and scratched"],
     3: ["Average for the price", "Does the job", "Some good points, some bad"],
     4: ["Good value", "Works well, minor flaws", "Happy with it overall"],
     5: ["Excellent quality", "Exactly what I needed", "Highly recommended"],
@@ -118,64 +118,3 @@ def generate_reviews_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     from tillhouse.sources.landing import Landing
     land = Landing(spark, landing_dir)
     return generate_reviews(spark, land.stg_customer, land.stg_product)
-
-
-# Product vocabulary: each category's names are its three qualities times its five items.
-PRODUCT_TIERS = ["Premium", "Standard", "Budget"]
-PRODUCT_ITEMS = {
-    "Audio": ["Speaker", "Headset", "Earbuds", "Amplifier", "Turntable"],
-    "Camping": ["Tent", "Lantern", "Stove", "Hammock", "Cooler"],
-    "Kitchen": ["Kettle", "Blender", "Toaster", "Grill Pan", "Rice Cooker"],
-    "Office": ["Desk Lamp", "Stapler", "Monitor Arm", "Ergo Chair", "Shredder"],
-    "Garden": ["Hose Reel", "Pruner", "Planter", "Sprinkler", "Wheelbarrow"],
-}
-PRODUCT_QUALITIES = ["Compact", "Pro", "Multi-Use"]
-
-# Customer vocabulary: names are two syllables joined; countries are drawn uniformly.
-FIRST_SYLLABLES = ["an", "be", "ca", "da", "el", "fi", "go", "ha", "i", "jo", "ka", "li", "ma", "no", "o", "pa"]
-LAST_SYLLABLES = ["berg", "ford", "ley", "man", "sen", "ton", "vik", "wood", "ski", "ris", "dal", "quist"]
-CUSTOMER_COUNTRIES = ["Canada", "Switzerland", "USA", "Germany", "South Africa", "Luxembourg", "Poland", "Italy",
-                      "Latvia", "Hong Kong"]
-
-
-def _pick(values: list[str], seed: int, tag: str) -> Column:
-    return F.element_at(F.array(*[F.lit(v) for v in values]), (draw(seed, tag, len(values)) + 1).cast("int"))
-
-
-def add_case_noise(col: Column, seed: int, tag: str, mode: str = "upper_or_lower") -> Column:
-    """Random case noise with even odds: ``upper_or_lower`` or ``lower_or_keep``."""
-    coin = draw(seed, tag, 2)
-    if mode == "upper_or_lower":
-        return F.when(coin == 1, F.upper(col)).otherwise(F.lower(col))
-    if mode == "lower_or_keep":
-        return F.when(coin == 1, F.lower(col)).otherwise(col)
-    raise ValueError(f"unknown case noise mode {mode!r}")
-
-
-def six_digit_key(seed: int, tag: str = "key") -> Column:
-    """A six-digit business key, 100000 to 999999, drawn per row (keys may collide)."""
-    return (F.lit(100_000) + draw(seed, tag, 900_000)).cast("long")
-
-
-def generate_products(spark: SparkSession, n: int = 200, seed: int = 0) -> DataFrame:
-    """``n`` catalogue rows: six-digit keys, a category, a tier, and a case-noised product name."""
-    categories = sorted(PRODUCT_ITEMS)
-    rows = spark.range(n).select("id", six_digit_key(seed).alias("product_business_key"),
-                                 _pick(categories, seed, "category").alias("category"),
-                                 _pick(PRODUCT_TIERS, seed, "tier").alias("subcategory"))
-    items = F.create_map(*[x for c in categories for x in (F.lit(c), F.array(*[F.lit(i) for i in PRODUCT_ITEMS[c]]))])
-    item = F.element_at(F.element_at(items, F.col("category")), (draw(seed, "item", 5) + 1).cast("int"))
-    name = F.concat_ws(" ", _pick(PRODUCT_QUALITIES, seed, "quality"), item)
-    return rows.select("product_business_key", add_case_noise(name, seed, "name_case").alias("product_name"),
-                       "category", "subcategory")
-
-
-def generate_customers(spark: SparkSession, n: int = 2000, seed: int = 0) -> DataFrame:
-    """``n`` customer rows: six-digit keys, case-noised names, one of ten countries."""
-    first = F.initcap(F.concat(_pick(FIRST_SYLLABLES, seed, "f1"), _pick(FIRST_SYLLABLES, seed, "f2")))
-    last = F.initcap(F.concat(_pick(FIRST_SYLLABLES, seed, "l1"), _pick(LAST_SYLLABLES, seed, "l2")))
-    return spark.range(n).select(
-        six_digit_key(seed).alias("customer_business_key"),
-        add_case_noise(first, seed, "first_case").alias("first_name"),
-        add_case_noise(last, seed, "last_case", "lower_or_keep").alias("last_name"),
-        _pick(CUSTOMER_COUNTRIES, seed, "country").alias("country"))
