@@ -34,6 +34,14 @@ def test_stopped_build_resumes_to_the_same_tables(spark, odd, scratch):
     assert counts["fact_reviews"] == full.read("fact_reviews").count()
 
 
+def test_another_load_replaces_every_table(spark, odd, data_root, scratch):
+    W.build_warehouse(spark, f"{data_root}/sf0.001", f"{scratch}/wh")
+    reloaded = W.build_warehouse(spark, odd, f"{scratch}/wh")
+    fresh = W.build_warehouse(spark, odd, f"{scratch}/fresh")
+    for t in W.WAREHOUSE_TABLES:
+        assert _content(reloaded.read(t), SURROGATE.get(t, [])) == _content(fresh.read(t), SURROGATE.get(t, [])), t
+
+
 def test_clustered_layout_keeps_rows_and_prunes(spark, odd, scratch):
     rows = FA.load_fact_sales(Feeds.from_landing(spark, odd)).rows.cache()
     back = W.write_clustered_sales(rows, f"{scratch}/clustered")

@@ -159,24 +159,27 @@ def _step_fact_sales(spark, land, store, load_ts, options):
     staged = store.stage("fact_sales", {"fact_sales": clustered_sales_layout(fact),
                                         "quarantine_sales": load.rejected},
                          partition_by={"fact_sales": ["sale_year", "sale_month"]})
-    checks.require_all_empty(sales_fact_checks(staged.read("fact_sales"), dc, dp, ds))
+    written = staged.read("fact_sales")
+    checks.require_all_empty(sales_fact_checks(written, dc, dp, ds) | {
+        "fact_sales foreign key date_key": checks.orphan_references(written, "date_key", store.read("dim_date"), "date_key")})
     store.commit(staged)
 
 
 def _step_fact_reviews(spark, land, store, load_ts, options):
     append_fact_reviews(store, land.review_feed, land.stg_customer, land.stg_product, load_ts,
-                        step="fact_reviews")
+                        step="fact_reviews", replace=True)
 
 
 def append_fact_reviews(store: TableStore, review_feed: DataFrame, customers: DataFrame, products: DataFrame,
-                        load_ts: dt.datetime, step: str | None = None) -> None:
+                        load_ts: dt.datetime, step: str | None = None, replace: bool = False) -> None:
     """Append one review load to the written review fact, with current dimension keys.
 
     Every message counts, so a later load of the same messages appends them
     again (the review fact is append-only); rerunning a load that already
     committed (same ``step``, by default named after ``load_ts``) is
     skipped, so a restart never appends twice.  The staged reviews and both
-    quarantines are written beside it.
+    quarantines are written beside it.  ``replace`` starts the fact afresh, as a
+    build must that has numbered the dimensions anew.
     """
     step = step or f"fact_reviews@{load_ts.isoformat()}"
     if store.done(step):
@@ -190,23 +193,24 @@ def append_fact_reviews(store: TableStore, review_feed: DataFrame, customers: Da
     cur_p = dp.filter(F.col("is_current")).select("product_business_key", "product_key")
     fact = (lookup(lookup(load.rows, cur_p, "product_business_key"), cur_c, "customer_business_key")
             .select(*schemas.FACT_REVIEWS.fieldNames()))
-    if store.slices("fact_reviews"):
+    continued = not replace and bool(store.slices("fact_reviews"))
+    if continued:
         # Review keys continue after the largest key already in the fact.
         start = store.read("fact_reviews").agg(F.max("review_key")).first()[0] or 0
         fact = fact.withColumn("review_key", F.col("review_key") + F.lit(start))
     staged_step = store.stage(step, {"fact_reviews": fact, "stg_reviews": staged,
                                      "quarantine_reviews": rejected_reviews(classified),
                                      "quarantine_review_ratings": load.quarantine},
-                              append=["fact_reviews", "quarantine_review_ratings"])
+                              append=[] if replace else ["fact_reviews", "quarantine_review_ratings"])
     classified.unpersist()
     written = staged_step.read("fact_reviews")
     found = {"fact_reviews unique review_key": checks.duplicate_keys(written, "review_key"),
              "fact_reviews rating 1 to 5": written.filter(F.col("rating").isNotNull()
                                                           & ~F.col("rating").between(1, 5))}
-    if store.slices("fact_reviews"):
+    if continued:
         found["fact_reviews keys continue"] = written.join(
             store.read("fact_reviews").select("review_key"), "review_key", "left_semi")
-    for fk, dim in [("customer_key", dc), ("product_key", dp)]:
+    for fk, dim in [("customer_key", dc), ("product_key", dp), ("date_key", store.read("dim_date"))]:
         found[f"fact_reviews foreign key {fk}"] = checks.orphan_references(written, fk, dim, fk)
     checks.require_all_empty(found)
     store.commit(staged_step)
@@ -218,7 +222,12 @@ def _step_summary(spark, land, store, load_ts, options):
     mv = (fact.join(F.broadcast(cal.select("date_key", "year_number", "quarter_number", "month_number")), "date_key")
           .groupBy("year_number", "quarter_number", "month_number")
           .agg(F.sum("total_amount").cast(TOTAL).alias("total_sales")))
-    store.write("mv_sales_time_agg", {"mv_sales_time_agg": mv})
+    staged = store.stage("mv_sales_time_agg", {"mv_sales_time_agg": mv})
+    written = staged.read("mv_sales_time_agg")
+    checks.require_all_empty({
+        "mv_sales_time_agg months": written.groupBy("year_number", "month_number").count().filter("count > 1"),
+        "mv_sales_time_agg totals": written.filter("total_sales IS NULL")})
+    store.commit(staged)
 
 
 _STEP_FUNCTIONS = {
@@ -240,7 +249,9 @@ def build_warehouse(spark: SparkSession, landing_dir: str, root: str,
     """Load the whole warehouse from the landing folder into ``root``.
 
     Committed steps are skipped, so calling this again after a stop resumes
-    at the first unfinished step.  ``stop_after`` ends the run after the named
+    at the first unfinished step.  A load is its landing folder, ``load_ts`` and
+    options: a call with others loads every table anew, and readers see the
+    earlier tables until each new one is committed.  ``stop_after`` ends the run after the named
     step (a planned pause between steps).  ``history="replay"`` builds the
     product and customer dimensions by replaying every feed load;
     ``"single_load"`` merges each whole feed as one batch at ``load_ts`` with
@@ -251,8 +262,8 @@ def build_warehouse(spark: SparkSession, landing_dir: str, root: str,
     if history not in ("replay", "single_load") or versions not in ("current", "all"):
         raise ValueError("history must be 'replay' or 'single_load', versions 'current' or 'all'")
     land = Landing(spark, landing_dir)
-    store = TableStore(spark, root)
     options = {"history": history, "versions": versions}
+    store = TableStore(spark, root, f"{landing_dir.rstrip('/')} at {load_ts.isoformat()} ({history}, {versions})")
     for step in STEPS:
         if not store.done(step):
             _STEP_FUNCTIONS[step](spark, land, store, load_ts, options)

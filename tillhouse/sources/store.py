@@ -28,8 +28,10 @@ _LOG_SCHEMA = StructType([StructField("step", StringType()), StructField("table_
 class TableStore:
     """A set of named tables under ``root`` with atomic, append-only commits."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, load: str | None = None):
+        """``load`` names the load that steps belong to: the same step of another load is a step of its own."""
         self.spark = spark
+        self.load = load
         self.root = root.rstrip("/")
         self._cache: list | None = None
 
@@ -46,9 +48,12 @@ class TableStore:
             self._cache = sorted(rows, key=lambda r: (r.committed_at, r.path))
         return self._cache
 
+    def _scoped(self, step: str) -> str:
+        return f"{step} of {self.load}" if self.load else step
+
     def done(self, step: str) -> bool:
-        """True when ``step`` has committed."""
-        return any(r.step == step for r in self._log())
+        """True when ``step`` has committed, in this store's load if it has one."""
+        return any(r.step == self._scoped(step) for r in self._log())
 
     def path(self, table: str) -> str | None:
         """The folder of the table's latest full version (appends come on top of it)."""
@@ -106,8 +111,9 @@ class TableStore:
     def commit(self, staged: "StagedStep") -> None:
         """Append the step's commit lines to the log, making its tables visible."""
         now = dt.datetime.now().replace(tzinfo=None)
-        rows = ([(staged.step, t, p, now, "append" if t in staged.append else "replace")
-                 for t, p in staged.paths.items()] or [(staged.step, None, None, now, None)])
+        step = self._scoped(staged.step)
+        rows = ([(step, t, p, now, "append" if t in staged.append else "replace")
+                 for t, p in staged.paths.items()] or [(step, None, None, now, None)])
         log = self.spark.createDataFrame(rows, _LOG_SCHEMA)
         log.coalesce(1).write.mode("append").json(self.log_path)
         self._cache = None
