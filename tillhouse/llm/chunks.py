@@ -39,8 +39,8 @@ class Known:
 class ChunkEncoder:
     """Encodes whole texts by looking up each chunk's bytes, which ``encode`` makes once per distinct chunk."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self.known = Known(encode)
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 250_000):
+        self.known = Known(encode, limit)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [split_chunks(t) for t in texts]

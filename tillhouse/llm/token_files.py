@@ -63,7 +63,7 @@ def library_encoder(definition: str) -> tuple[ChunkEncoder, int]:
             begins = [0, *(e + 1 for e in ends)]
             yield from (ids[a:b].tobytes() for a, b in zip(begins, ends))
 
-    return ChunkEncoder(encode), model.get_vocab_size()
+    return ChunkEncoder(encode, limit=1_000_000), model.get_vocab_size()
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
