@@ -225,25 +225,20 @@ def review_messages_from_files(spark: SparkSession, path: str, json_array: bool
     file cannot be split, so such input scales by file count); otherwise
     each line is one object (JSON Lines, splittable).  ``file_name`` is the
     file, ``received_at`` its modification time, and ``feed_offset`` a
-    distinct number per message: the file's hash in the high bits and the
-    object's position in the low 24 bits.
+    distinct number per message, ascending within each array.
     """
     if json_array:
         files = spark.read.text(path, wholetext=True).select(
             "value", F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_modification_time").alias("_mtime"))
-        items = files.select("file_name", "_mtime", F.posexplode(F.from_json("value", "array<string>")))
-        body, pos = F.col("col"), F.col("pos").cast("long")
+        items = files.select("file_name", "_mtime", F.explode(F.from_json("value", "array<string>")).alias("body"))
     else:
         lines = spark.read.text(path).select(
             "value", F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
-            F.col("_metadata.file_block_start").alias("_start"))
-        items = lines.filter(F.trim("value") != "").withColumn("pos", F.monotonically_increasing_id())
-        body, pos = F.col("value"), F.col("pos")
-    offset = F.shiftleft(F.pmod(F.xxhash64("file_name"), F.lit(1 << 38)), 24) + pos
-    return items.select(offset.alias("feed_offset"), "file_name",
-                        F.col("_mtime").cast("timestamp_ntz").alias("received_at"), body.alias("body"))
+            F.col("_metadata.file_modification_time").alias("_mtime"))
+        items = lines.filter(F.trim("value") != "").withColumnRenamed("value", "body")
+    return items.select(F.monotonically_increasing_id().alias("feed_offset"), "file_name",
+                        F.col("_mtime").cast("timestamp_ntz").alias("received_at"), "body")
 
 
 def upsert_reviews_into(store, feed_batch: DataFrame, table: str = "stg_reviews_upserted") -> None:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import schemas
-from tillhouse.functions.numbers import line_amount
-from tillhouse.operators.keys import global_position
+from tillhouse.functions.numbers import exact_amount, line_amount
+from tillhouse.operators.keys import dense_number
+from tillhouse.plans.calendar import build_dim_date
 from tillhouse.plans.facts import FACT_ROW_COLUMNS
 from tillhouse.plans.quality import SALE_COLUMNS, rejection_reason, with_known_flags
-from tillhouse.plans.star import Feeds, star_sales
+from tillhouse.plans.star import Feeds
 from tillhouse.schemas import TOTAL
 from tillhouse.sources.reviews import UPSERT_COLUMNS, classify_reviews, latest_reviews, usable
 from tillhouse.sources.store import TableStore
@@ -61,22 +62,14 @@ def compact(store: TableStore, table: str, fold=None) -> None:
     store.write(f"compact:{table}@{through}", {f"{table}#base@{through:012d}": folded})
 
 
-def latest_rows(keys: Sequence[str]):
-    """A fold keeping, per key, the row of the highest batch."""
+def added_up(keys: Sequence[str], schema):
+    """A fold adding up the columns of ``schema`` other than ``keys``."""
     def fold(rows: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
-        return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys]
+        return rows.groupBy(*keys).agg(F.max("_batch").alias("_batch"), *sums)
     return fold
 
 
-def latest_by_key(store: TableStore, table: str, keys: Sequence[str], schema) -> DataFrame:
-    """The current table behind a change log: per key, the row of the highest batch."""
-    ch = _changes(store, table)
-    if ch is None:
-        return store.spark.createDataFrame([], schema)
-    return latest_rows(keys)(ch).select(*schema.fieldNames())
-
-
 def all_rows(store: TableStore, table: str, schema) -> DataFrame:
     ch = _changes(store, table)
     if ch is None:
@@ -138,7 +131,17 @@ FACT_ROWS = schemas.StructType([
                                                              if f.name != "load_timestamp"],
     schemas.StructField("total_amount", schemas.MONEY)])
 _WAITING = ["unknown_customer", "unknown_product", "unknown_store"]
-_BATCH_KEY_SPAN = 10 ** 10
+
+
+def _flagged(batch: DataFrame, feeds_reader, store: TableStore) -> DataFrame:
+    """The batch's lines and those still held, each with the rule it fails (NULL when it passes)."""
+    seen_through = batch.agg(F.max("load_timestamp")).first()[0]
+    lines = batch.select(*SALE_COLUMNS).unionByName(_held(store))
+    return with_known_flags(Feeds(lines, *feeds_reader(seen_through))).withColumn("reason", rejection_reason()).cache()
+
+
+def _waiting(flagged: DataFrame) -> DataFrame:
+    return flagged.filter(F.col("reason").isin(*_WAITING)).select(*SALE_COLUMNS)
 
 
 def start_sales_to_fact(sales_stream: DataFrame, feeds_reader, store: TableStore, checkpoint: str) -> StreamingQuery:
@@ -148,34 +151,35 @@ def start_sales_to_fact(sales_stream: DataFrame, feeds_reader, store: TableStore
     feeds as they stand when a batch runs; ``seen_through`` is the latest
     line load time seen in the batch (None for a batch without lines).  Held lines are retried with every batch and
     load once their keys are known; lines with a NULL key, a bad date or a
-    missing measure go to the quarantine.  ``sales_key`` is the batch id
-    times 10^10 plus the line's position in the batch.
+    missing measure go to the quarantine.  ``sales_key`` goes on from the last
+    key of the batch before.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         if store.done(f"batch@{batch_id}"):
             return
-        seen_through = batch.agg(F.max("load_timestamp")).first()[0]
-        customers, products, stores = feeds_reader(seen_through)
-        held = _held(store)
-        lines = batch.select(*SALE_COLUMNS).unionByName(held)
-        flagged = with_known_flags(Feeds(lines, customers, products, stores)).withColumn(
-            "reason", rejection_reason()).cache()
+        flagged = _flagged(batch, feeds_reader, store)
+        last = _last_key(store)
         ok = flagged.filter(F.col("reason").isNull()).withColumn(
             "total_amount", line_amount("quantity", "unit_price"))
         # Identical lines are interchangeable; a per-row id breaks their ties so
         # that many copies of one line spread over the range partitions.
         ok = ok.withColumn("_rid", F.monotonically_increasing_id())
-        ok = global_position(ok, [*[F.col(c).asc_nulls_last() for c in SALE_COLUMNS], F.col("_rid")], "_pos")
-        ok = ok.withColumn("sales_key", F.lit(batch_id * _BATCH_KEY_SPAN) + F.col("_pos") + 1)
-        waiting = flagged.filter(F.col("reason").isin(*_WAITING)).select(*SALE_COLUMNS)
+        ok = dense_number(ok, [*[F.col(c).asc_nulls_last() for c in SALE_COLUMNS], F.col("_rid")], "sales_key", start=last)
         rejected = flagged.filter(F.col("reason").isNotNull() & ~F.col("reason").isin(*_WAITING)).select(
             *SALE_COLUMNS, "reason")
-        _commit_batch(store, batch_id, {"fact": ok.select(*FACT_ROW_COLUMNS), "held_now": waiting,
-                                        "sales_quarantine": rejected})
+        _commit_batch(store, batch_id, {
+            "fact": ok.select(*FACT_ROW_COLUMNS), "held_now": _waiting(flagged), "sales_quarantine": rejected,
+            "last_key": ok.agg((F.lit(last) + F.count(F.lit(1))).alias("last_key"))})
         flagged.unpersist()
     return _run(sales_stream, sink, checkpoint)
 
 
+def _last_key(store: TableStore) -> int:
+    """The largest sales_key given so far."""
+    paths = store.paths_with_prefix("last_key@")
+    return store.spark.read.parquet(paths[-1]).first()["last_key"] if paths else 0
+
+
 def _held(store: TableStore) -> DataFrame:
     """Lines still waiting: the held set written by the latest committed batch."""
     paths = store.paths_with_prefix("held_now@")
@@ -204,44 +208,57 @@ DAILY = schemas.StructType([schemas.StructField("store_business_key", schemas.Lo
                             schemas.StructField("full_date", schemas.DateType()),
                             schemas.StructField("lines", schemas.LongType()),
                             schemas.StructField("total_sales", TOTAL)])
+DAILY_KEYS = ["store_business_key", "full_date"]
 MONTHLY = schemas.MV_SALES_TIME_AGG
+MONTHLY_KEYS = ["year_number", "quarter_number", "month_number"]
 
 
-def _start_aggregate(sales_stream: DataFrame, feeds_static: Feeds, keys: list[str], aggs: list,
+def _start_aggregate(sales_stream: DataFrame, feeds_reader, keys: list[str], aggs: list,
                      table: str, store: TableStore, checkpoint: str) -> StreamingQuery:
-    star = star_sales(Feeds(sales_stream, feeds_static.customers, feeds_static.products, feeds_static.stores))
-    agg = star.groupBy(*keys).agg(*aggs)
-
+    """Append each batch's sums over the lines that became valid in it; the others wait or are left out."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _commit_batch(store, batch_id, {table: batch})
-    return _run(agg, sink, checkpoint, output_mode="update")
+        if store.done(f"batch@{batch_id}"):
+            return
+        flagged = _flagged(batch, feeds_reader, store)
+        days = build_dim_date(store.spark).select("date_key", "full_date", *MONTHLY_KEYS)
+        valid = (flagged.filter(F.col("reason").isNull()).join(F.broadcast(days), "date_key")
+                 .withColumn("amount", exact_amount("quantity", "unit_price")))
+        _commit_batch(store, batch_id, {table: valid.groupBy(*keys).agg(*aggs), "held_now": _waiting(flagged)})
+        flagged.unpersist()
+    return _run(sales_stream, sink, checkpoint)
+
+
+def _sums(store: TableStore, table: str, keys: list[str], schema) -> DataFrame:
+    changes = _changes(store, table)
+    if changes is None:
+        return store.spark.createDataFrame([], schema)
+    return added_up(keys, schema)(changes).select(*schema.fieldNames())
 
 
-def start_daily_store_revenue(sales_stream: DataFrame, feeds_static: Feeds, store: TableStore,
+def start_daily_store_revenue(sales_stream: DataFrame, feeds_reader, store: TableStore,
                               checkpoint: str) -> StreamingQuery:
     """Keep revenue per (store, sale day) current as lines stream in.
 
-    A stateful aggregation without a watermark, in update mode: a late line
-    updates its day whatever its lag.  State holds one row per store and day,
-    bounded by the stores times the calendar's days.  Each batch appends the
-    updated rows; the table keeps, per key, the row of the latest batch.
+    ``feeds_reader`` is that of :func:`start_sales_to_fact`.  A line counts from
+    the batch on in which its customer, product and store are all known, and a
+    late line adds to its day whatever its lag.
     """
-    return _start_aggregate(sales_stream, feeds_static, ["store_business_key", "full_date"],
+    return _start_aggregate(sales_stream, feeds_reader, DAILY_KEYS,
                             [F.count(F.lit(1)).alias("lines"), F.sum("amount").cast(TOTAL).alias("total_sales")],
                             "daily_store_revenue", store, checkpoint)
 
 
 def daily_store_revenue(store: TableStore) -> DataFrame:
-    return latest_by_key(store, "daily_store_revenue", ["store_business_key", "full_date"], DAILY)
+    return _sums(store, "daily_store_revenue", DAILY_KEYS, DAILY)
 
 
-def start_sales_time_summary(sales_stream: DataFrame, feeds_static: Feeds, store: TableStore,
+def start_sales_time_summary(sales_stream: DataFrame, feeds_reader, store: TableStore,
                              checkpoint: str) -> StreamingQuery:
-    """Maintain the monthly revenue summary incrementally (update mode, one state row per month)."""
-    return _start_aggregate(sales_stream, feeds_static, ["year_number", "quarter_number", "month_number"],
+    """Maintain the monthly revenue summary incrementally, with lines held as for the daily revenue."""
+    return _start_aggregate(sales_stream, feeds_reader, MONTHLY_KEYS,
                             [F.sum("amount").cast(TOTAL).alias("total_sales")],
                             "sales_time_summary", store, checkpoint)
 
 
 def streamed_sales_time_summary(store: TableStore) -> DataFrame:
-    return latest_by_key(store, "sales_time_summary", ["year_number", "quarter_number", "month_number"], MONTHLY)
+    return _sums(store, "sales_time_summary", MONTHLY_KEYS, MONTHLY)
