@@ -18,16 +18,26 @@ from tillhouse.llm.tables import table, written
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 
 
+def _free_name(docs: DataFrame, wish: str) -> str:
+    """A column name that ``docs`` doesn't use yet."""
+    taken = {c.lower() for c in docs.columns}
+    while wish in taken:
+        wish += "_"
+    return wish
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave the documents that are more likely not toxic than toxic."""
     model = fit_toxicity(labelled_texts(docs, table(spark, sf_dir, "labels"), "toxic"))
-    return score_toxicity(docs, model, "_score").where("_score < 0.5").select(*docs.columns)
+    score = _free_name(docs, "score")
+    return score_toxicity(docs, model, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave the documents on the good side of the quality cut."""
     model = fit_quality(labelled_texts(docs, table(spark, sf_dir, "labels"), "quality"))
-    return score_quality(docs, model, "_score").where(F.col("_score") >= KEEP).select(*docs.columns)
+    score = _free_name(docs, "score")
+    return score_quality(docs, model, score).where(F.col(score) >= KEEP).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +47,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of the smaller languages so that these gain weight; none is dropped."""
-    copies = mix_documents(docs, language_domains(docs)).select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))))
+    """Repeat documents of the smaller languages so that these gain weight; none is dropped.
+
+    A document without an id stays once.
+    """
+    copies, copy = _free_name(docs, "copies"), _free_name(docs, "copy")
+    rates = mix_documents(docs, language_domains(docs)).select("doc_id", F.col("copies").alias(copies))
+    times = F.greatest(F.coalesce(copies, F.lit(1)), F.lit(1))
+    return (docs.join(rates, "doc_id", "left").withColumn(copy, F.explode(F.sequence(F.lit(1), times)))
             .select(*docs.columns))
 
 
