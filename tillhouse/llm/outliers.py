@@ -63,16 +63,15 @@ def text_counts(docs: DataFrame) -> DataFrame:
     trimmed = F.btrim(text, F.lit(SPACE))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \t-\r]+"))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
-    bare = F.translate(text, SPACE, "")
     return docs.select(
         "doc_id", "lang", "source",
         _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
+                                       F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
                                        _repeated_words(w).cast("long").alias("n_repeat_words"))).alias("w"),
-        F.length(bare).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        (F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}", ""))).cast("long").alias("n_capitals"),
-    ).select("doc_id", "lang", "source", "w.*", "word_chars", "n_symbols", "n_dup_lines", "n_capitals")
+        F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
+    ).select("doc_id", "lang", "source", "w.*", "n_symbols", "n_dup_lines", "n_capitals")
 
 
 def _base_failed() -> Column:
