@@ -13,14 +13,17 @@ from tillhouse.functions.numbers import line_amount
 from tillhouse.operators import checks
 from tillhouse.operators.keys import row_identity
 from tillhouse.operators.lookup import lookup, row_bound
-from tillhouse.plans.calendar import CALENDAR_END, CALENDAR_START
+from tillhouse.plans.calendar import CALENDAR_END, CALENDAR_START, build_dim_date
 from tillhouse.plans.history import DEFAULT_LOAD_TS, customer_history, product_history
 from tillhouse.plans.quality import SALE_COLUMNS, VALIDATE_STG_SALES_SQL, rejection_reason, with_known_flags
 from tillhouse.plans.reports import REVENUE_TIME_ROLLUP_SQL
 from tillhouse.plans.star import Feeds
+from tillhouse.plans.written import load_table
 from tillhouse.schemas import TOTAL
+from tillhouse.session import fresh_work_dir
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.reviews import read_reviews_json
+from tillhouse.sources.store import TableStore
 
 FACT_ROW_COLUMNS = ["sales_key", "date_key", "customer_business_key", "store_business_key",
                     "product_business_key", "transaction_id", "quantity", "unit_price", "total_amount"]
@@ -68,7 +71,15 @@ def flagged_sales(feeds: Feeds) -> DataFrame:
 
 
 def load_fact_sales_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return load_fact_sales(Feeds.from_landing(spark, landing_dir)).rows
+    feeds = Feeds.from_landing(spark, landing_dir)
+    # The flagged lines are written once; the fact and the quarantine are split from the files.
+    lines = TableStore(spark, fresh_work_dir(spark, "flagged-sales")).stage("flag", {"sales": flagged_sales(feeds)})
+    load = fact_load_from_flagged(lines.read("sales"))
+    return load_table("fact_sales", load.rows, FACT_ROW_COLUMNS, "sales_key", load.rejected, {
+        "date_key": (build_dim_date(spark), "date_key"),
+        "customer_business_key": (feeds.customers, "customer_business_key"),
+        "product_business_key": (feeds.products, "product_business_key"),
+        "store_business_key": (feeds.stores, "id")})
 
 
 def with_surrogate_keys(rows: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
@@ -124,7 +135,8 @@ def load_fact_sales_all_versions(feeds: Feeds, customer_dim: DataFrame | None =
 
 
 def load_fact_sales_all_versions_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return load_fact_sales_all_versions(Feeds.from_landing(spark, landing_dir))
+    rows = load_fact_sales_all_versions(Feeds.from_landing(spark, landing_dir))
+    return load_table("fact_sales", rows, rows.columns, "sales_key")
 
 
 # -- reviews ---------------------------------------------------------------------
@@ -159,7 +171,9 @@ def load_fact_reviews(staged: DataFrame, customers: DataFrame, products: DataFra
 
 def load_fact_reviews_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     land = Landing(spark, landing_dir)
-    return load_fact_reviews(read_reviews_json(land.review_feed), land.stg_customer, land.stg_product).rows
+    load = load_fact_reviews(read_reviews_json(land.review_feed), land.stg_customer, land.stg_product)
+    return load_table("fact_reviews", load.rows, ["review_key", "date_key", "customer_business_key", "product_business_key"],
+                      "review_key", load.quarantine)
 
 
 # -- summary -----------------------------------------------------------------------
@@ -172,7 +186,8 @@ def sales_time_summary(star: DataFrame) -> DataFrame:
 
 def sales_time_summary_job(spark: SparkSession, landing_dir: str) -> DataFrame:
     from tillhouse.plans.star import star_sales
-    return sales_time_summary(star_sales(Feeds.from_landing(spark, landing_dir)))
+    summary = sales_time_summary(star_sales(Feeds.from_landing(spark, landing_dir)))
+    return load_table("sales_time_summary", summary, ["year_number", "month_number", "total_sales"])
 
 
 SALES_TIME_SUMMARY_SQL = """

@@ -18,6 +18,7 @@ from tillhouse.operators.scd import (
     DimensionSpec, extend_history, scd1_update, scd1_upsert, scd2_history, scd2_merge, split_null_keys,
 )
 from tillhouse.plans.star import PRODUCT_ATTRS, Feeds, product_attributes, star_sales
+from tillhouse.plans.written import load_table
 from tillhouse.schemas import TOTAL
 from tillhouse.sources.landing import Landing
 
@@ -35,6 +36,12 @@ class DimensionLoad(NamedTuple):
     quarantine: DataFrame
 
 
+def _written(load: DimensionLoad, spec: DimensionSpec) -> DataFrame:
+    """The dimension after writing it and its quarantine."""
+    return load_table(f"dim_{spec.surrogate_key.removesuffix('_key')}", load.dimension,
+                      [spec.surrogate_key, spec.business_key], spec.surrogate_key, load.quarantine)
+
+
 def _single_load(feed: DataFrame, spec: DimensionSpec, schema, load_ts, attribute_dedup: str) -> DimensionLoad:
     good, bad = split_null_keys(feed, spec.business_key)
     empty = feed.sparkSession.createDataFrame([], schema)
@@ -52,11 +59,11 @@ def scd2_customer_load(stg_customer: DataFrame, load_ts=DEFAULT_LOAD_TS, attribu
 
 
 def scd2_product_load_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return scd2_product_load(Landing(spark, landing_dir).stg_product).dimension
+    return _written(scd2_product_load(Landing(spark, landing_dir).stg_product), PRODUCT)
 
 
 def scd2_customer_load_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return scd2_customer_load(Landing(spark, landing_dir).stg_customer).dimension
+    return _written(scd2_customer_load(Landing(spark, landing_dir).stg_customer), CUSTOMER)
 
 
 def product_history(stg_product: DataFrame) -> DimensionLoad:
@@ -84,11 +91,11 @@ def extend_customer_history(history: DataFrame, stg_customer: DataFrame, applied
 
 
 def scd2_product_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return product_history(Landing(spark, landing_dir).stg_product).dimension
+    return _written(product_history(Landing(spark, landing_dir).stg_product), PRODUCT)
 
 
 def scd2_customer_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return customer_history(Landing(spark, landing_dir).stg_customer).dimension
+    return _written(customer_history(Landing(spark, landing_dir).stg_customer), CUSTOMER)
 
 
 # -- history checks ------------------------------------------------------------
@@ -145,7 +152,8 @@ def scd1_update_product(stg_product: DataFrame) -> DataFrame:
 
 
 def scd1_update_product_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return scd1_update_product(Landing(spark, landing_dir).stg_product)
+    dim = scd1_update_product(Landing(spark, landing_dir).stg_product)
+    return load_table("dim_product", dim, ["product_key", "product_business_key"], "product_business_key")
 
 
 def scd1_upsert_product(stg_product: DataFrame) -> DataFrame:
@@ -163,7 +171,8 @@ def scd1_upsert_product(stg_product: DataFrame) -> DataFrame:
 
 
 def scd1_upsert_product_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return scd1_upsert_product(Landing(spark, landing_dir).stg_product)
+    dim = scd1_upsert_product(Landing(spark, landing_dir).stg_product)
+    return load_table("dim_product", dim, ["product_key", "product_business_key"], "product_business_key")
 
 
 # -- as-of attribution -----------------------------------------------------------
