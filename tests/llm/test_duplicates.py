@@ -41,6 +41,35 @@ def test_documents_match_brute_force(spark):
     assert near_duplicates(table.limit(0)).count() == 0
 
 
+def test_documents_of_stock_passages_match_brute_force(spark):
+    r = random.Random(4)
+    words = [f"w{i}" for i in range(3000)]
+    passages, texts = [r.choices(words, k=30) for _ in range(30)], []
+    for i in range(4000):
+        text = sum(r.sample(passages, 5), [])
+        texts.append(text)
+        if i % 10 == 0:
+            changed = list(text)
+            for k in range(4):
+                changed[36 * k + r.randrange(6, 30)] = r.choice(words)
+            texts.append(changed)
+    numbers, sets = {}, []
+    for t in texts:
+        sets.append(sorted({numbers.setdefault(tuple(t[k:k + 5]), len(numbers)) for k in range(len(t) - 4)}))
+    held = np.zeros((len(sets), len(numbers)), np.float32)
+    for row, s in zip(held, sets):
+        row[s] = 1
+    common, sizes = held @ held.T, held.sum(1)
+    links = np.argwhere(np.triu(100 * common >= 75 * (sizes[:, None] + sizes - common), 1)).tolist()
+    want = list(range(len(sets)))
+    while any(want[a] != want[b] for a, b in links):
+        for a, b in links:
+            want[a] = want[b] = min(want[a], want[b])
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {x["doc_id"]: x["component_id"] for x in near_duplicates(table).collect()}
+    assert sum(got[i] != c for i, c in enumerate(want)) == 0
+
+
 def test_vectors_match_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((20, 16))
