@@ -52,6 +52,19 @@ def test_outliers_are_rejected_and_prose_is_kept(docs):
     assert judge_documents(docs.limit(0)).count() == 0
 
 
+def test_small_sources_are_judged_by_their_language_or_the_corpus(spark):
+    r = random.Random(8)
+    rows = [(i, prose(r), "aa", "large", None) for i in range(400)]
+    junk = " ".join(w + "###" for w in prose(r).split())
+    rows += [(900, junk, "aa", "small", None), (901, junk, "bb", "large", None)]
+    few = spark.createDataFrame(rows, SCHEMA)
+    got = {x["doc_id"]: x["kept"] for x in judge_documents(few).collect()}
+    assert got == {i: i < 400 for i, *_ in rows}
+    more = spark.createDataFrame([(902, prose(r), "aa", "small", None), (903, prose(r), "bb", "large", None)], SCHEMA)
+    got = {x["doc_id"]: x["kept"] for x in judge_documents(few.unionByName(more)).collect()}
+    assert len(got) == 404 and got[902] and got[903] and not got[900] and not got[901]
+
+
 def test_repeated_windows_and_lines(spark):
     texts = ["a b c d e x a b c d e", "a a a a a a", "x y\nx y\n \n ", "\t one \x0b"]
     df = spark.createDataFrame([(i, t, "aa", "s", "") for i, t in enumerate(texts)], SCHEMA)

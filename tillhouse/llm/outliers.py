@@ -79,17 +79,33 @@ def _base_failed() -> Column:
 
 
 def _with_groups(counts: DataFrame) -> DataFrame:
-    """Add the group each document is judged with, and that group's average word."""
+    """Add the group each document is judged with, and that group's average word.
+
+    Where a language, or the whole corpus, stands in for small groups, all its
+    other sound documents are added to that group once more, with ``judged`` false:
+    they count for its estimates only.
+    """
     names = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_repeat_words", "n_dup_lines"]
     sound = counts.where(~F.col("base_failed"))
     fine = (counts.select("language", "site").distinct()
             .join(sound.groupBy("language", "site").agg(F.count(F.lit(1)).alias("n")), ["language", "site"], "left"))
     coarse = fine.groupBy("language").agg(F.sum("n").alias("n_language"))
+    whole, everything = F.to_json(F.array("language")), F.lit("[]")
     group = (F.when(F.col("n") >= LEAST_ROWS, F.to_json(F.array("language", "site")))
-             .when(F.col("n_language") >= LEAST_ROWS, F.to_json(F.array("language"))).otherwise("[]"))
-    grouped = counts.join(fine.join(coarse, "language").select("language", "site", group.alias("group")), ["language", "site"])
-    averages = (grouped.where(~F.col("base_failed")).groupBy("group")
-                .agg(*((F.sum(c) / F.sum("n_words")).alias(f"average_{c}") for c in names[1:])))
+             .when(F.col("n_language") >= LEAST_ROWS, whole).otherwise(everything))
+    fine = written(fine.join(coarse, "language").select("language", "site", group.alias("own")), "groups")
+    stand_in = fine.groupBy("language").agg(F.max(F.col("own") == whole).alias("by_language"))
+    last = fine.agg(F.coalesce(F.max(F.col("own") == everything), F.lit(False)).alias("by_corpus"))
+    places = fine.join(stand_in, "language").crossJoin(F.broadcast(last))
+
+    def also(name: Column, used: str) -> Column:
+        return F.when(F.col(used) & ~F.col("base_failed") & (F.col("own") != name), name)
+
+    groups = F.array_compact(F.array("own", also(whole, "by_language"), also(everything, "by_corpus")))
+    grouped = (counts.join(places, ["language", "site"]).withColumn("group", F.explode(groups))
+               .withColumn("judged", F.col("group") == F.col("own")).drop("own", "by_language", "by_corpus"))
+    averages = written(grouped.where(~F.col("base_failed")).groupBy("group")
+                       .agg(*((F.sum(c) / F.sum("n_words")).alias(f"average_{c}") for c in names[1:])), "averages")
     return grouped.join(averages, "group", "left")
 
 
@@ -185,12 +201,12 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     named = counts.withColumn("language", F.coalesce("lang", F.lit(""))).withColumn("site", F.coalesce("source", F.lit("")))
     counts = written(named, "text-counts")
     vectors = written(_with_groups(counts).select(
-        "group", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "group", "judged", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         *(x.alias(f"x_{i}") for i, x in enumerate(_vector()))), "vectors")
     sound = vectors.where(~F.col("base_failed"))
     core = fit_core(sound)
     middle = sound.join(core, "group").groupBy("group").agg(F.percentile_approx(_distance(), 0.5, 1000).alias("middle"))
-    judged = vectors.join(core.join(middle, "group"), "group", "left").withColumn(
+    judged = vectors.where("judged").join(core.join(middle, "group"), "group", "left").withColumn(
         "distance", _distance() / F.greatest(F.col("middle") / MEDIAN, F.lit(1.0)))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & (F.col("distance") <= CUT)).alias("kept"), "distance")
