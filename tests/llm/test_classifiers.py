@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tillhouse.llm.labelled import labelled_texts
-from tillhouse.llm.mixing import mix_documents
+from tillhouse.llm.mixing import fit_domains, memberships, mix_documents
 from tillhouse.llm.outliers import judge_documents
 from tillhouse.llm.quality_rank import KEEP, fit_quality, score_quality
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
@@ -84,3 +84,16 @@ def test_mix_meets_its_targets(spark):
     assert len(lifted) == 401 and min(x["copies"] for x in lifted) == 1 and max(x["copies"] for x in lifted) > 1
     assert mix_documents(docs, labelled.limit(0)).where("copies = 1").count() == 401
     assert mix_documents(docs.limit(0), labelled).count() == 0
+
+
+def test_rare_domains_are_learned_and_keep_their_targets(spark):
+    r = random.Random(6)
+    rows = [(i, prose(r, 50, ("ta", "ri") if i < 2000 else ("vok", "dum")), None, None, None) for i in range(2003)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labelled = spark.createDataFrame([(i, "a" if i < 2000 else "b") for i in range(2003)], "doc_id long, domain string")
+    shares, evidence = fit_domains(docs, labelled, max_labelled=100, max_words=40)
+    assert shares == {"a": 2000 / 2003, "b": 3 / 2003}
+    got = memberships(docs, shares, evidence).collect()
+    assert all((x["p_1"] > 0.5) == (x["doc_id"] >= 2000) for x in got)
+    with pytest.raises(ValueError, match="'c'"):
+        mix_documents(docs, labelled, {"a": 0.5, "c": 0.5})

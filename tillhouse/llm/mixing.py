@@ -16,6 +16,7 @@ from tillhouse.llm.outliers import SPACE
 from tillhouse.llm.tables import table, written
 
 MAX_LABELLED, MAX_WORDS = 20_000, 5_000
+LEAST_LABELLED = 50  # so many documents are learned from in each domain that has them, however many domains there are
 FLATTEN = 0.7
 
 
@@ -27,20 +28,33 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_LA
                 max_words: int = MAX_WORDS) -> tuple[dict[str, float], DataFrame]:
     """Learn a naive Bayes classifier from ``labelled`` (doc_id, domain): domain shares, and evidence per word.
 
-    It is fitted on at most ``max_labelled`` of the labelled documents, those with
-    the smallest hashes of their ids, and on their ``max_words`` most frequent words.
+    Shares are counted over all labelled documents.  Words are learned from about
+    ``max_labelled`` of them, chosen by hashes of their ids: each domain gives an equal
+    part, or all it has.  The ``max_words`` words that are most frequent
+    on average over the domains are used, so small domains keep theirs.
     A word's evidence is the log of its frequency in each domain against its
     frequency overall.  Rows without id or domain are left out.
     """
-    sample = (labelled.where("doc_id is not null and domain is not null").select("doc_id", "domain")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(max_labelled))
-    known = written(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("domain", "text"), "labelled")
+    present = written(labelled.where("doc_id is not null and domain is not null").select("doc_id", "domain")
+                      .join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
     # One row per domain of the labelled table.
-    sizes = {r["domain"]: r["count"] for r in known.groupBy("domain").count().orderBy("domain").collect()}
-    counts = (known.select("domain", F.explode(_words()).alias("word")).where("word <> ''").groupBy("word")
-              .agg(F.count(F.lit(1)).alias("n"), *(F.count_if(F.col("domain") == d).alias(f"n_{k}") for k, d in enumerate(sizes)))
-              .orderBy(F.desc("n"), "word").limit(max_words))
-    counts = written(counts, "word-counts")
+    sizes = {r["domain"]: r["count"] for r in present.groupBy("domain").count().orderBy("domain").collect()}
+    if not sizes:
+        return {}, written(docs.sparkSession.createDataFrame([], "word string"), "word-evidence")
+    part, left = 0.0, max_labelled
+    for k, n in enumerate(sorted(sizes.values())):
+        part = max(left / (len(sizes) - k), LEAST_LABELLED)
+        left -= min(n, part)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 30)) / 2 ** 30
+    chances = present.groupBy("domain").agg((F.lit(float(part)) / F.count(F.lit(1))).alias("chance"))
+    sample = present.join(F.broadcast(chances), "domain").where(draw < F.col("chance")).select("doc_id", "domain")
+    known = written(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("domain", "text"), "labelled")
+    counts = written(known.select("domain", F.explode(_words()).alias("word")).where("word <> ''").groupBy("word")
+                     .agg(F.count(F.lit(1)).alias("n"),
+                          *(F.count_if(F.col("domain") == d).alias(f"n_{k}") for k, d in enumerate(sizes))), "all-word-counts")
+    spoken = counts.agg(*(F.sum(f"n_{k}") for k in range(len(sizes)))).first()
+    frequency = sum((F.col(f"n_{k}") / float(t or 1) for k, t in enumerate(spoken)), F.lit(0.0))
+    counts = written(counts.orderBy(frequency.desc(), "word").limit(max_words), "word-counts")
     totals = counts.agg(*(F.sum(c) for c in counts.columns[1:])).first()
     everything = float(totals[0] or 1)
     # Counts are smoothed by one word that is spread over the domains as all words are.
@@ -113,12 +127,14 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float
     """doc_id, n_tokens, domains (map of chances), rate and copies for every doc_id of ``docs``.
 
     ``labelled`` has doc_id and domain.  ``weights`` are target shares by domain;
-    domains left out get none.  ``copies`` is the rate rounded up or down
+    domains left out get none, and one without labelled documents is refused.  ``copies`` is the rate rounded up or down
     by a hash of the id, so that copies add up to the rates.  Without labelled rows
     every document has rate 1.  Tokens are white-space words.  Rows that
     repeat a doc_id are taken together.
     """
     shares, evidence = fit_domains(docs, labelled)
+    if shares and (unknown := sorted(d for d, w in (weights or {}).items() if w and d not in shares)):
+        raise ValueError(f"no labelled documents for the target domains {unknown}")
     members = written(memberships(docs, shares, evidence), "memberships")
     rated = fit_rates(members, len(shares), [weights.get(d, 0.0) for d in shares] if weights else None)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2 ** 20)) / 2 ** 20
