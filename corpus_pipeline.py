@@ -41,9 +41,12 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave one document of each near-duplicate group, the one with the smallest id."""
+    """Leave one document of each near-duplicate group, the one with the smallest id.
+
+    Rows that repeat both id and text stay once, as do rows without an id that repeat a text.
+    """
     extra = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return docs.dropDuplicates(["doc_id", "text"]).join(extra, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Pipeline stages over odd rows; the texts are made up."""
 
-from corpus_pipeline import mix_languages
+from corpus_pipeline import drop_near_duplicates, mix_languages
 
 
 def test_mixing_keeps_every_document_and_its_columns(spark):
@@ -9,3 +9,9 @@ def test_mixing_keeps_every_document_and_its_columns(spark):
     mixed = mix_languages(spark, docs, "")
     assert mixed.columns == docs.columns
     assert {tuple(r) for r in mixed.collect()} == set(rows)
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "one text"), (1, "one text"), (2, "one text"), (3, "other text"), (None, "no id"), (None, "no id"), (None, "also none")]
+    left = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, {*rows} - {(2, "one text")}))
