@@ -12,6 +12,7 @@ is left; of all cheapest repairs the one whose edits read least wins.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import pyarrow as pa
@@ -31,28 +32,38 @@ ENDS = ("", "a")
 Node = tuple[int, str]
 
 
-def edits_from(node: Node, turns: list[tuple[str, str]]) -> Iterator[tuple[str, Node, int]]:
+@lru_cache(10_000)
+def edits_at(turn: tuple[str, str] | None, last: str) -> list[tuple[str, int, str, int]]:
+    """The edits possible before a turn, or at the end, by letter: (letter, turns taken, last role then, cost)."""
+    insert = (INSERT, 0, MADE[last], COST[INSERT])
+    if turn is None:
+        return [insert]
+    (role, fault), edits = turn, [(DELETE, 1, last, COST[DELETE]), insert]
+    if fault in ("", "truncated"):
+        more = UNFINISHED if fault else 0
+        if role and role in FOLLOWS[last]:
+            edits.append((KEEP, 1, role, COST[KEEP] + more))
+        edits.append((REROLE, 1, MADE[last], COST[REROLE] + more))
+    return edits
+
+
+@lru_cache(10_000)
+def edits_to(turn: tuple[str, str] | None, last: str, taken: int) -> list[tuple[str, int]]:
+    """The edits that take ``taken`` turns, this one at most, and end with a role: (last role before, cost)."""
+    return [(before, cost) for before in FOLLOWS for _, n, after, cost in edits_at(turn, before) if (n, after) == (taken, last)]
+
+
+def edits_from(node: Node, turns: list[tuple[str, str]]) -> list[tuple[str, Node, int]]:
     """The edits possible at a node, in the order of their letters: (edit, next node, cost)."""
     at, last = node
-    if at < len(turns):
-        yield DELETE, (at + 1, last), COST[DELETE]
-    yield INSERT, (at, MADE[last]), COST[INSERT]
-    if at < len(turns):
-        role, fault = turns[at]
-        if fault in ("", "truncated"):
-            more = UNFINISHED if fault else 0
-            if role and role in FOLLOWS[last]:
-                yield KEEP, (at + 1, role), COST[KEEP] + more
-            yield REROLE, (at + 1, MADE[last]), COST[REROLE] + more
-
-
-def edits_into(node: Node, turns: list[tuple[str, str]]) -> Iterator[tuple[Node, int]]:
+    return [(letter, (at + n, after), cost) for letter, n, after, cost in edits_at(turns[at] if at < len(turns) else None, last)]
+
+
+def edits_into(node: Node, turns: list[tuple[str, str]]) -> list[tuple[Node, int]]:
     """The nodes from which one edit leads to ``node``, with its cost."""
     at, last = node
-    for before in ({(at, x) for x in FOLLOWS} | ({(at - 1, x) for x in FOLLOWS} if at else set())):
-        for _, after, cost in edits_from(before, turns):
-            if after == node:
-                yield before, cost
+    inserted = [((at, before), cost) for before, cost in edits_to(None, last, 0)]
+    return inserted + [((at - 1, before), cost) for before, cost in edits_to(turns[at - 1], last, 1)] if at else inserted
 
 
 def cheapest_edits(turns: list[tuple[str, str]]) -> tuple[int, str]:
