@@ -4,13 +4,14 @@ from pyspark.sql import functions as F
 from tillhouse.plans import facts as FA
 from tillhouse.plans import history as H
 from tillhouse.plans.star import Feeds
+from tillhouse.plans import warehouse as W
 from tests.oracle import assert_matches
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_sales_fact_rows_match_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
-    rows = FA.load_fact_sales_job(spark, folder).cache()
+    rows = W.load_fact_sales_job(spark, folder).cache()
     keys = rows.select("sales_key").collect()
     assert len(keys) == len({k[0] for k in keys}) and min(k[0] for k in keys) > 0
     assert_matches(rows.drop("sales_key"), folder, FA.LOAD_FACT_SALES_ROWS_SQL)

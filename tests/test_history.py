@@ -8,6 +8,7 @@ from tillhouse import schemas
 from tillhouse.functions.text import title_case
 from tillhouse.operators.scd import scd2_merge
 from tillhouse.plans import history as H
+from tillhouse.plans import warehouse as W
 from tests.oracle import assert_matches
 
 T = [dt.datetime(2024, 1, d) for d in range(1, 7)]
@@ -60,9 +61,9 @@ def _title_map(spark, path, col):
 @pytest.mark.parametrize("kind", ["product", "customer"])
 def test_history_equals_sequential_replay(spark, odd, kind):
     if kind == "product":
-        spec, path, job = H.PRODUCT, f"{odd}/stg_product.parquet", H.scd2_product_history_job
+        spec, path, job = H.PRODUCT, f"{odd}/stg_product.parquet", W.scd2_product_history_job
     else:
-        spec, path, job = H.CUSTOMER, f"{odd}/stg_customer.parquet", H.scd2_customer_history_job
+        spec, path, job = H.CUSTOMER, f"{odd}/stg_customer.parquet", W.scd2_customer_history_job
     k, attrs = spec.business_key, list(spec.attrs)
     titles = _title_map(spark, path, attrs[0])
     feed = pd.read_parquet(path)
@@ -144,19 +145,16 @@ def test_as_of_category_totals_all_star_sales(spark, odd):
     assert total == grand
 
 
-def test_written_history_resumes_and_ignores_applied_loads(spark, odd, scratch):
-    from tillhouse.sources.store import TableStore
-    store = TableStore(spark, f"{scratch}/hist")
+def test_continued_history_equals_a_full_replay(spark, odd):
     feed = spark.read.parquet(f"{odd}/stg_product.parquet")
     stamps = sorted(r[0] for r in feed.select("load_timestamp").distinct().collect())
-    cut = stamps[len(stamps) // 3]
-    assert H.maintain_history(store, feed.filter(F.col("load_timestamp") <= cut), H.PRODUCT, "dim_product")
-    assert H.maintain_history(store, feed, H.PRODUCT, "dim_product")
-    assert not H.maintain_history(store, feed, H.PRODUCT, "dim_product")
+    done = None
+    for cut in (stamps[len(stamps) // 3], stamps[-1], stamps[-1]):
+        load = H.continued_history(done, feed.filter(F.col("load_timestamp") <= cut), H.PRODUCT)
+        done = load.dimension.checkpoint()
     drop_key = lambda df: sorted(map(repr, (tuple(r)[1:] for r in df.collect())))
-    assert drop_key(store.read("dim_product")) == drop_key(H.product_history(feed).dimension)
-    nulls = feed.filter(F.col("product_business_key").isNull()).count()
-    assert store.read("dim_product_quarantine").count() == nulls
+    assert drop_key(done) == drop_key(H.product_history(feed).dimension)
+    assert load.quarantine.count() == feed.filter(F.col("product_business_key").isNull()).count()
 
 
 def test_history_checks_catch_planted_faults(spark, odd):

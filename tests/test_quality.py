@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans import dimensions as M
 from tillhouse.plans import quality as Q
+from tillhouse.plans import warehouse as W
 from tests.oracle import assert_matches
 
 CHECKS = [
@@ -32,7 +33,7 @@ def test_check_matches_reference_sql(spark, request, which, job, sql):
 
 
 def test_store_dimension_matches_reference_sql(spark, odd):
-    dim = M.load_dim_store_job(spark, odd)
+    dim = W.load_dim_store_job(spark, odd)
     keys = [r[0] for r in dim.select("store_key").collect()]
     assert len(keys) == len(set(keys)) and min(keys) >= 1
     assert_matches(dim.drop("store_key"), odd, M.LOAD_DIM_STORE_SQL)

@@ -2,7 +2,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.oracle import rows_of, same_multiset
+from tillhouse import schemas
 from tillhouse.plans import facts as FA
+from tillhouse.plans import history as H
 from tillhouse.plans import warehouse as W
 from tillhouse.plans.star import Feeds
 from tillhouse.sources import files
@@ -22,11 +25,11 @@ SURROGATE = {"dim_store": ["store_key"], "dim_product": ["product_key"], "dim_cu
 def test_stopped_build_resumes_to_the_same_tables(spark, odd, scratch):
     full = W.build_warehouse(spark, odd, f"{scratch}/full")
     part = W.build_warehouse(spark, odd, f"{scratch}/part", stop_after="dim_customer")
-    assert part.done("dim_customer") and not part.done("fact_sales")
+    assert part.holds("dim_customer") and not part.holds("fact_sales")
     resumed = W.build_warehouse(spark, odd, f"{scratch}/part")
-    first_commit = resumed.path("dim_product")
+    first_commit = resumed.current("dim_product")
     again = W.build_warehouse(spark, odd, f"{scratch}/part")
-    assert again.path("dim_product") == first_commit  # committed steps are not redone
+    assert again.current("dim_product") == first_commit  # committed steps are not redone
     for t in W.WAREHOUSE_TABLES:
         assert _content(again.read(t), SURROGATE.get(t, [])) == _content(full.read(t), SURROGATE.get(t, [])), t
     counts = {r.table_name: r.row_count for r in W.table_counts(again).collect()}
@@ -34,6 +37,41 @@ def test_stopped_build_resumes_to_the_same_tables(spark, odd, scratch):
     assert counts["fact_reviews"] == full.read("fact_reviews").count()
 
 
+def test_refreshed_warehouse_equals_a_new_build(spark, odd, scratch):
+    early, late = dt.datetime(2024, 9, 1), dt.datetime(2025, 4, 1)
+    store = W.build_warehouse(spark, odd, f"{scratch}/wh", before=early)
+    tables = W.WAREHOUSE_TABLES
+    for cutoff in (late, None):
+        before = {t: store.read(t) for t in tables}
+        W.build_warehouse(spark, odd, f"{scratch}/wh", before=cutoff)
+        for t, key in [("dim_store", "store"), ("dim_product", "product"), ("dim_customer", "customer")]:
+            kept = [f"{key}_key", f"{key}_business_key"] + ["version"] * (t != "dim_store")
+            assert not before[t].select(kept).exceptAll(store.read(t).select(kept)).count(), t  # keys stay with their rows
+    fresh = W.build_warehouse(spark, odd, f"{scratch}/fresh")
+    for t in [*tables, "quarantine_sales", "quarantine_reviews", "quarantine_product", "stg_reviews"]:
+        drop = SURROGATE.get(t, [])
+        assert _content(store.read(t), drop) == _content(fresh.read(t), drop), t
+    assert same_multiset(rows_of(W.sales_rows(store).drop("sales_key")), rows_of(W.sales_rows(fresh).drop("sales_key")))
+    reviews = store.read("fact_reviews")
+    assert reviews.count() == reviews.select("feed_offset").distinct().count()
+
+    loads = {t: store.current(t) for t in tables}
+    report = {r.table_name: r for r in W.refresh_warehouse(spark, odd, f"{scratch}/wh").collect()}
+    assert {t: store.current(t) for t in tables} == loads  # nothing new has landed, so nothing is written
+    assert all(r.rows_before == r.rows_after and r.rows_closed == 0 for r in report.values())
+
+
+def test_refresh_reports_closed_versions(spark, odd):
+    report = {r.table_name: r for r in W.refresh_warehouse_job(spark, odd).collect()}
+    assert set(report) == set(W.WAREHOUSE_TABLES)
+    assert report["dim_date"].rows_before == report["dim_date"].rows_after == 732
+    assert report["fact_sales"].rows_before < report["fact_sales"].rows_after
+    cut = dt.datetime(2025, 1, 1)
+    history = spark.createDataFrame(H.product_history(Landing(spark, odd).stg_product).dimension.collect(), schemas.DIM_PRODUCT)
+    closed = history.filter((F.col("valid_from") < F.lit(cut)) & (F.col("valid_to") >= F.lit(cut))).count()
+    assert report["dim_product"].rows_closed == closed > 0
+
+
 def test_another_load_replaces_every_table(spark, odd, data_root, scratch):
     W.build_warehouse(spark, f"{data_root}/sf0.001", f"{scratch}/wh")
     reloaded = W.build_warehouse(spark, odd, f"{scratch}/wh")
@@ -79,13 +117,16 @@ def test_review_json_round_trip(spark, odd, scratch):
     assert spark.read.text(f"{scratch}/json").filter(F.col("value").contains('"rating":null')).count() == nulls
 
 
-def test_empty_warehouse_has_eleven_typed_tables(spark, scratch):
+def test_empty_warehouse_has_eleven_typed_tables(spark, data_root, scratch):
+    W.build_warehouse(spark, f"{data_root}/sf0.001", f"{scratch}/empty", tables=["dim_product"])
     out = W.create_empty_warehouse(spark, f"{scratch}/empty").collect()
     assert len(out) == 11
     from tillhouse.sources.store import TableStore
     store = TableStore(spark, f"{scratch}/empty")
-    assert store.read("dwh.fact_sales").count() == 0
-    assert store.read("dwh.fact_sales").schema["total_amount"].dataType.simpleString() == "decimal(10,2)"
+    assert store.read("fact_sales").count() == store.read("dim_product").count() == 0
+    rebuilt = W.build_warehouse(spark, f"{data_root}/sf0.001", f"{scratch}/empty", tables=["dim_product"])
+    assert rebuilt.read("dim_product").count() > 0
+    assert store.read("fact_sales").schema["total_amount"].dataType.simpleString() == "decimal(10,2)"
 
 
 def test_review_loads_append_and_reruns_do_not(spark, odd, scratch):
@@ -107,7 +148,7 @@ def test_stage_rows_stamps_one_load_time(spark, odd, scratch):
     feed = Landing(spark, odd).stg_product.drop("load_timestamp")
     ts = dt.datetime(2025, 12, 3)
     W.stage_rows(store, feed, "stg_product", ts)
-    staged = store.read("staging.stg_product")
+    staged = store.read("stg_product")
     assert staged.count() == feed.count()
     assert [r[0] for r in staged.select("load_timestamp").distinct().collect()] == [ts]
 

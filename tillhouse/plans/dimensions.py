@@ -11,7 +11,6 @@ from tillhouse.operators.dedupe import first_per_group
 from tillhouse.operators.keys import dense_number
 from tillhouse.plans.star import STORE_ATTRS, product_attributes, store_attributes
 from tillhouse.sources.landing import Landing
-from tillhouse.plans.written import load_table
 from tillhouse.plans.sqltext import POPULATION_SQL, TITLE_CASE_SQL
 
 STORE_COLUMNS = ["store_key", "store_business_key", "store_name", "city", "country", "latitude",
@@ -63,11 +62,6 @@ def load_dim_store(stg_store: DataFrame, existing: DataFrame | None = None, key:
     return new if existing is None else existing.select(*STORE_COLUMNS).unionByName(new)
 
 
-def load_dim_store_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    dim = load_dim_store(Landing(spark, landing_dir).stg_store)
-    return load_table("dim_store", dim, ["store_key", "store_business_key"], "store_business_key")
-
-
 LOAD_DIM_STORE_SQL = """
 SELECT id AS store_business_key, 'Drug store ' || city_ascii AS store_name, city_ascii AS city, country,
        lat AS latitude, lng AS longitude, substring(iso2, 1, 2) AS country_code, admin_name,

@@ -13,17 +13,13 @@ from tillhouse.functions.numbers import line_amount
 from tillhouse.operators import checks
 from tillhouse.operators.keys import row_identity
 from tillhouse.operators.lookup import lookup, row_bound
-from tillhouse.plans.calendar import CALENDAR_END, CALENDAR_START, build_dim_date
+from tillhouse.plans.calendar import CALENDAR_END, CALENDAR_START
 from tillhouse.plans.history import DEFAULT_LOAD_TS, customer_history, product_history
 from tillhouse.plans.quality import SALE_COLUMNS, VALIDATE_STG_SALES_SQL, rejection_reason, with_known_flags
 from tillhouse.plans.reports import REVENUE_TIME_ROLLUP_SQL
 from tillhouse.plans.star import Feeds
 from tillhouse.plans.written import load_table
 from tillhouse.schemas import TOTAL
-from tillhouse.session import fresh_work_dir
-from tillhouse.sources.landing import Landing
-from tillhouse.sources.reviews import read_reviews_json
-from tillhouse.sources.store import TableStore
 
 FACT_ROW_COLUMNS = ["sales_key", "date_key", "customer_business_key", "store_business_key",
                     "product_business_key", "transaction_id", "quantity", "unit_price", "total_amount"]
@@ -70,18 +66,6 @@ def flagged_sales(feeds: Feeds) -> DataFrame:
     return with_known_flags(_keyed_feeds(feeds)).withColumn("reason", rejection_reason())
 
 
-def load_fact_sales_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    feeds = Feeds.from_landing(spark, landing_dir)
-    # The flagged lines are written once; the fact and the quarantine are split from the files.
-    lines = TableStore(spark, fresh_work_dir(spark, "flagged-sales")).stage("flag", {"sales": flagged_sales(feeds)})
-    load = fact_load_from_flagged(lines.read("sales"))
-    return load_table("fact_sales", load.rows, FACT_ROW_COLUMNS, "sales_key", load.rejected, {
-        "date_key": (build_dim_date(spark), "date_key"),
-        "customer_business_key": (feeds.customers, "customer_business_key"),
-        "product_business_key": (feeds.products, "product_business_key"),
-        "store_business_key": (feeds.stores, "id")})
-
-
 def with_surrogate_keys(rows: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                         dim_store: DataFrame) -> DataFrame:
     """Swap business keys for the surrogate keys of the current dimension rows."""
@@ -94,6 +78,13 @@ def with_surrogate_keys(rows: DataFrame, dim_customer: DataFrame, dim_product: D
     return out
 
 
+def with_business_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """A written fact with business keys in place of the surrogate keys of ``dims`` (name -> dimension)."""
+    for name, dim in dims.items():
+        fact = lookup(fact, dim.select(f"{name}_key", f"{name}_business_key"), f"{name}_key").drop(f"{name}_key")
+    return fact
+
+
 def with_version_keys(rows: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                       dim_store: DataFrame) -> DataFrame:
     """Surrogate keys of the exact customer and product versions each row names."""
@@ -169,13 +160,6 @@ def load_fact_reviews(staged: DataFrame, customers: DataFrame, products: DataFra
     return FactLoad(rows, quarantine)
 
 
-def load_fact_reviews_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    land = Landing(spark, landing_dir)
-    load = load_fact_reviews(read_reviews_json(land.review_feed), land.stg_customer, land.stg_product)
-    return load_table("fact_reviews", load.rows, ["review_key", "date_key", "customer_business_key", "product_business_key"],
-                      "review_key", load.quarantine)
-
-
 # -- summary -----------------------------------------------------------------------
 
 def sales_time_summary(star: DataFrame) -> DataFrame:

@@ -20,7 +20,9 @@ from tillhouse.operators.scd import (
 from tillhouse.plans.star import PRODUCT_ATTRS, Feeds, product_attributes, star_sales
 from tillhouse.plans.written import load_table
 from tillhouse.schemas import TOTAL
+from tillhouse.session import fresh_work_dir
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.store import TableStore
 
 # The first instant after the business calendar; the default load time of one-shot loads.
 DEFAULT_LOAD_TS = dt.datetime(2025, 12, 1, 0, 0, 0)
@@ -90,14 +92,6 @@ def extend_customer_history(history: DataFrame, stg_customer: DataFrame, applied
     return extend_history(history, good, CUSTOMER, applied_through)
 
 
-def scd2_product_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _written(product_history(Landing(spark, landing_dir).stg_product), PRODUCT)
-
-
-def scd2_customer_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _written(customer_history(Landing(spark, landing_dir).stg_customer), CUSTOMER)
-
-
 # -- history checks ------------------------------------------------------------
 
 def check_one_current(product_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
@@ -145,34 +139,40 @@ def _first_load_products(stg_product: DataFrame) -> DataFrame:
 DIM_TYPE1 = ["product_key", "product_business_key", *PRODUCT_ATTRS]
 
 
-def scd1_update_product(stg_product: DataFrame) -> DataFrame:
-    """Type 1 update: the first load's products, overwritten in place by each key's newest raw row."""
-    dim = _first_load_products(stg_product).select(*DIM_TYPE1)
+def _rewritten_products(stg_product: DataFrame, first: DataFrame, change) -> DataFrame:
+    """Write the first load's dimension, then what ``change`` makes of the written one and the whole feed."""
+    store = TableStore(stg_product.sparkSession, fresh_work_dir(stg_product.sparkSession, "dim-product"))
+    for step in (lambda: first, lambda: change(store.read("dim_product"), stg_product)):
+        dim = load_table("dim_product", step(), ["product_key", "product_business_key"], "product_business_key", store=store)
+    return dim
+
+
+def scd1_update_product(dim: DataFrame, stg_product: DataFrame) -> DataFrame:
+    """Type 1 update: each product of ``dim`` takes the attributes of its newest raw row."""
     return scd1_update(dim, product_attributes(stg_product), "product_business_key", PRODUCT_ATTRS)
 
 
 def scd1_update_product_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    dim = scd1_update_product(Landing(spark, landing_dir).stg_product)
-    return load_table("dim_product", dim, ["product_key", "product_business_key"], "product_business_key")
+    feed = Landing(spark, landing_dir).stg_product
+    return _rewritten_products(feed, _first_load_products(feed).select(*DIM_TYPE1), scd1_update_product)
 
 
-def scd1_upsert_product(stg_product: DataFrame) -> DataFrame:
-    """Type 1 upsert of the whole feed into the title-cased first-load dimension.
+def scd1_upsert_product(dim: DataFrame, stg_product: DataFrame) -> DataFrame:
+    """Type 1 upsert of the whole feed into ``dim``.
 
     The batch is each key's newest row, deduped on raw attributes (newest,
     ties lowest key), with names title-cased.  Existing keys take the batch
     values; new keys are inserted; other keys keep theirs.
     """
-    dim = (_first_load_products(stg_product)
-           .withColumn("product_name", title_case("product_name")).select(*DIM_TYPE1))
     batch = one_per_attribute_tuple(product_attributes(stg_product), "product_business_key", PRODUCT_ATTRS)
     batch = batch.withColumn("product_name", title_case("product_name"))
     return scd1_upsert(dim, batch, "product_business_key", "product_key", PRODUCT_ATTRS)
 
 
 def scd1_upsert_product_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    dim = scd1_upsert_product(Landing(spark, landing_dir).stg_product)
-    return load_table("dim_product", dim, ["product_key", "product_business_key"], "product_business_key")
+    feed = Landing(spark, landing_dir).stg_product
+    first = _first_load_products(feed).withColumn("product_name", title_case("product_name")).select(*DIM_TYPE1)
+    return _rewritten_products(feed, first, scd1_upsert_product)
 
 
 # -- as-of attribution -----------------------------------------------------------
@@ -209,35 +209,24 @@ def sales_by_category_as_of_load_job(spark: SparkSession, landing_dir: str) -> D
 
 # -- written histories -----------------------------------------------------------
 
-def maintain_history(store, feed: DataFrame, spec: DimensionSpec, table: str) -> bool:
-    """Bring the written Type 2 ``table`` up to date with every load of ``feed``.
+def continued_history(history: DataFrame | None, feed: DataFrame, spec: DimensionSpec) -> DimensionLoad:
+    """The history after every load of ``feed``, going on from a written ``history`` if there is one.
 
-    The dimension and the time of the last applied load are committed
-    together, so a stopped run leaves the previous state, and the next run
-    applies only the loads after that time (a restart resumes at the first
-    unapplied load).  When no load is newer, nothing is written and False is
-    returned: rerunning an applied load changes nothing.  Rows with a NULL
-    key go to ``<table>_quarantine``.
+    Only loads later than the last change in ``history`` are applied.  Loads since then
+    that the history already saw changed nothing, and change nothing again.  Existing
+    versions keep their surrogate keys.
     """
     good, bad = split_null_keys(feed, spec.business_key)
-    latest = good.agg(F.max("load_timestamp")).first()[0]
-    if latest is None:
-        return False
-    mark = f"{table}_applied_through"
-    if store.slices(mark):
-        applied = store.read(mark).first()[0]
-        if applied is not None and latest <= applied:
-            return False
-        dim = extend_history(store.read(table), good, spec, applied)
-        new_bad = bad.filter(F.col("load_timestamp") > F.lit(applied).cast("timestamp_ntz"))
-    else:
-        dim, new_bad = scd2_history(good, spec), bad
-    stamp = feed.sparkSession.createDataFrame([(latest,)], "applied_through timestamp_ntz")
-    staged = store.stage(f"{table}@{latest.isoformat()}", {table: dim, mark: stamp, f"{table}_quarantine": new_bad},
-                         append=[f"{table}_quarantine"])
-    dim_written = staged.read(table)
-    checks.require_all_empty({
-        f"{table} one current row": checks.extra_current_rows(dim_written, spec.business_key, table),
-        f"{table} history laws": checks.history_problems(dim_written, spec.business_key)})
-    store.commit(staged)
-    return True
+    applied = history.agg(F.max("valid_from")).first()[0] if history is not None else None
+    if applied is None:
+        return DimensionLoad(scd2_history(good, spec), bad)
+    return DimensionLoad(extend_history(history, good, spec, applied), bad)
+
+
+def merged_batch(history: DataFrame | None, feed: DataFrame, spec: DimensionSpec, load_ts: dt.datetime) -> DimensionLoad:
+    """``history`` after merging the whole ``feed`` as one batch at ``load_ts``, with the raw-attribute dedupe."""
+    good, bad = split_null_keys(feed, spec.business_key)
+    if history is None:
+        schema = schemas.DIM_PRODUCT if spec is PRODUCT else schemas.DIM_CUSTOMER
+        history = feed.sparkSession.createDataFrame([], schema)
+    return DimensionLoad(scd2_merge(history, good, spec, load_ts, "raw"), bad)

@@ -1,18 +1,19 @@
-"""The warehouse build: every load in dependency order, checked, committed, restartable.
+"""The warehouse build: every load in dependency order, checked, restartable, and repeated as new data lands.
 
-``build_warehouse`` runs the calendar, store, product and customer
+``build_warehouse`` loads the calendar, store, product and customer
 dimensions, the sales fact, the review fact and the monthly summary.  Each
-step computes its tables, runs its integrity checks (a failure raises before
-anything is written), writes them through :class:`TableStore` and commits.
-A rerun skips committed steps, so a build that stops anywhere resumes at the
-first unfinished step and ends with the same tables; the review fact is
-committed once, so no review is appended twice.  Later steps read earlier
-steps' written tables, which also cuts lineage if executors are lost.
+load writes its tables, checks what it wrote, and only then marks it as finished
+for readers.  Later loads read earlier loads' tables, which also cuts lineage
+if executors are lost.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,26 +24,20 @@ from tillhouse.operators import checks
 from tillhouse.plans.calendar import build_dim_date
 from tillhouse.plans.dimensions import load_dim_store
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.scd import DimensionSpec
 from tillhouse.plans.facts import (
-    FACT_ROW_COLUMNS, fact_load_from_flagged, flagged_sales, load_fact_reviews, load_fact_sales,
-    load_fact_sales_all_versions, sales_fact_checks, with_surrogate_keys, with_version_keys,
-)
-from tillhouse.plans.history import (
-    DEFAULT_LOAD_TS, customer_history, product_history, scd2_customer_load, scd2_product_load,
+    FACT_ROW_COLUMNS, REVIEW_FACT_COLUMNS, fact_load_from_flagged, flagged_sales, load_fact_reviews, load_fact_sales,
+    load_fact_sales_all_versions, sales_fact_checks, with_business_keys, with_surrogate_keys, with_version_keys,
 )
+from tillhouse.plans.history import CUSTOMER, DEFAULT_LOAD_TS, PRODUCT, continued_history, merged_batch
 from tillhouse.plans.star import Feeds
+from tillhouse.plans.written import computed_once
 from tillhouse.schemas import TOTAL
 from tillhouse.session import fresh_work_dir
 from tillhouse.sources import files
-from tillhouse.sources.landing import Landing
+from tillhouse.sources.landing import LANDING, Landing, arrival_column
 from tillhouse.sources.reviews import classify_reviews, read_reviews_json, rejected_reviews, staged_reviews
-from tillhouse.sources.store import TableStore
-
-WAREHOUSE_TABLES = ["dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales", "fact_reviews",
-                    "mv_sales_time_agg"]
-STEPS = ["dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales", "fact_reviews",
-         "mv_sales_time_agg"]
-
+from tillhouse.sources.store import StagedStep, TableStore
 
 def _sale_month_columns(df: DataFrame) -> DataFrame:
     return (df.withColumn("sale_year", F.floor(F.col("date_key") / 10000).cast("int"))
@@ -96,7 +91,7 @@ def stage_rows(store: TableStore, df: DataFrame, table: str, load_ts: dt.datetim
     ts = F.lit(load_ts).cast("timestamp_ntz")
     rows = (df.withColumn("load_timestamp", F.coalesce(F.col("load_timestamp"), ts))
             if "load_timestamp" in df.columns else df.withColumn("load_timestamp", ts))
-    store.write(step or f"stage:{table}@{load_ts.isoformat()}", {f"staging.{table}": rows})
+    store.write(step or f"stage at {load_ts.isoformat()}", {table: rows})
 
 
 def read_clustered_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -110,54 +105,92 @@ def write_clustered_sales_job(spark: SparkSession, landing_dir: str) -> DataFram
 
 # -- the build -----------------------------------------------------------------
 
+def arrivals(land: Landing) -> dict[str, str]:
+    """For each landing table, the number of its rows and the latest arrival: what tells new rows from known ones."""
+    parts = [getattr(land, name).groupBy().agg(F.count(F.lit(1)).alias("rows"), F.max(arrival_column(name)).alias("latest"))
+             .withColumn("feed", F.lit(name)) for name in LANDING]
+    return {r.feed: f"{r.rows} rows to {r.latest}" for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
+@dataclass
+class Build:
+    """One run of the build: where it reads, where it writes, and how."""
+
+    store: TableStore
+    land: Landing
+    load_ts: dt.datetime
+    history: str
+    versions: str
+    seen: dict[str, str]
+
+    @property
+    def origin(self) -> str:
+        """Names the landing folder and the options; tables of another origin are not continued but replaced."""
+        return _digest(self.land.root.rstrip("/"), self.history, self.versions)
+
+    def step(self, *feeds: str) -> str:
+        """Names a step after its origin and the rows it reads, so that a step without new rows is known to be done."""
+        batch = [self.load_ts.isoformat()] if self.history == "single_load" else []
+        return f"{self.origin}.{_digest(*(self.seen[f] for f in feeds), *batch)}"
+
+    def written(self, table: str) -> DataFrame | None:
+        """The table as the last run of this origin left it."""
+        loads = self.store.current(table)
+        return self.store.read(table) if loads and loads[0].step.startswith(self.origin) else None
+
+
+def _digest(*parts: str) -> str:
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:12]
+
+
 def _dimension_checks(dim: DataFrame, key: str, business_key: str, what: str) -> dict[str, DataFrame]:
     return {f"{what} unique {key}": checks.duplicate_keys(dim, key),
             f"{what} NOT NULL": checks.null_violations(dim, [key, business_key], [key])}
 
 
-def _step_dim_date(spark, land, store, load_ts, options):
-    staged = store.stage("dim_date", {"dim_date": build_dim_date(spark)})
+def _load_dim_date(run: Build, step: str) -> None:
+    staged = run.store.stage(step, {"dim_date": build_dim_date(run.store.spark)})
     checks.require_all_empty(_dimension_checks(staged.read("dim_date"), "date_key", "full_date", "dim_date"))
-    store.commit(staged)
+    run.store.commit(staged)
 
 
-def _step_dim_store(spark, land, store, load_ts, options):
-    staged = store.stage("dim_store", {"dim_store": load_dim_store(land.stg_store)})
+def _load_dim_store(run: Build, step: str) -> None:
+    staged = run.store.stage(step, {"dim_store": load_dim_store(run.land.stg_store, run.written("dim_store"))})
     dim = staged.read("dim_store")
     found = _dimension_checks(dim, "store_key", "store_business_key", "dim_store")
     found["dim_store unique business key"] = checks.duplicate_keys(dim, "store_business_key")
     checks.require_all_empty(found)
-    store.commit(staged)
+    run.store.commit(staged)
 
 
-def _step_history(name, build, single, feed, key, business_key):
-    def step(spark, land, store, load_ts, options):
-        rows = getattr(land, feed)
-        load = single(rows, load_ts) if options.get("history") == "single_load" else build(rows)
-        kind = name.split("_")[1]
-        staged = store.stage(name, {name: load.dimension, f"quarantine_{kind}": load.quarantine})
+def _load_history(name: str, feed: str, spec: DimensionSpec):
+    def load(run: Build, step: str) -> None:
+        rows, before = getattr(run.land, feed), run.written(name)
+        after = (merged_batch(before, rows, spec, run.load_ts) if run.history == "single_load"
+                 else continued_history(before, rows, spec))
+        kind = name.removeprefix("dim_")
+        staged = run.store.stage(step, {name: after.dimension, f"quarantine_{kind}": after.quarantine})
         dim = staged.read(name)
-        found = _dimension_checks(dim, key, business_key, name)
-        found[f"{name} one current row"] = checks.extra_current_rows(dim, business_key, kind)
-        found[f"{name} history laws"] = checks.history_problems(dim, business_key)
+        found = _dimension_checks(dim, spec.surrogate_key, spec.business_key, name)
+        found[f"{name} one current row"] = checks.extra_current_rows(dim, spec.business_key, kind)
+        found[f"{name} history laws"] = checks.history_problems(dim, spec.business_key)
         checks.require_all_empty(found)
-        store.commit(staged)
-    return step
+        run.store.commit(staged)
+    return load
 
 
-def _step_fact_sales(spark, land, store, load_ts, options):
+def _load_fact_sales(run: Build, step: str) -> None:
+    store, land = run.store, run.land
     feeds = Feeds(land.stg_sales, land.stg_customer, land.stg_product, land.stg_store)
     dc, dp, ds = store.read("dim_customer"), store.read("dim_product"), store.read("dim_store")
-    # Flagging lines is cheap next to caching them, so the two outputs recompute it.
-    load = fact_load_from_flagged(flagged_sales(feeds))
-    if options.get("versions") == "all":
-        rows = load_fact_sales_all_versions(feeds, dc, dp)
-        fact = with_version_keys(rows, dc, dp, ds)
+    # Lines are flagged once; the fact, its range partitioning and the quarantine read the files.
+    load = fact_load_from_flagged(computed_once(flagged_sales(feeds), "flagged-sales"))
+    if run.versions == "all":
+        fact = with_version_keys(load_fact_sales_all_versions(feeds, dc, dp), dc, dp, ds)
     else:
         fact = with_surrogate_keys(load.rows, dc, dp, ds)
-    fact = fact.select(*schemas.FACT_SALES.fieldNames())
-    staged = store.stage("fact_sales", {"fact_sales": clustered_sales_layout(fact),
-                                        "quarantine_sales": load.rejected},
+    staged = store.stage(step, {"fact_sales": clustered_sales_layout(fact.select(*schemas.FACT_SALES.fieldNames())),
+                                "quarantine_sales": load.rejected},
                          partition_by={"fact_sales": ["sale_year", "sale_month"]})
     written = staged.read("fact_sales")
     checks.require_all_empty(sales_fact_checks(written, dc, dp, ds) | {
@@ -165,121 +198,203 @@ def _step_fact_sales(spark, land, store, load_ts, options):
     store.commit(staged)
 
 
-def _step_fact_reviews(spark, land, store, load_ts, options):
-    append_fact_reviews(store, land.review_feed, land.stg_customer, land.stg_product, load_ts,
-                        step="fact_reviews", replace=True)
+def _load_fact_reviews(run: Build, step: str) -> None:
+    append_fact_reviews(run.store, run.land.review_feed, run.land.stg_customer, run.land.stg_product, run.load_ts, step,
+                        replace=run.written("fact_reviews") is None, new_only=True)
 
 
 def append_fact_reviews(store: TableStore, review_feed: DataFrame, customers: DataFrame, products: DataFrame,
-                        load_ts: dt.datetime, step: str | None = None, replace: bool = False) -> None:
+                        load_ts: dt.datetime, step: str | None = None, replace: bool = False, new_only: bool = False) -> None:
     """Append one review load to the written review fact, with current dimension keys.
 
-    Every message counts, so a later load of the same messages appends them
-    again (the review fact is append-only); rerunning a load that already
-    committed (same ``step``, by default named after ``load_ts``) is
-    skipped, so a restart never appends twice.  The staged reviews and both
-    quarantines are written beside it.  ``replace`` starts the fact afresh, as a
-    build must that has numbered the dimensions anew.
+    Every message counts, so a later load of the same messages appends them again, unless
+    ``new_only`` leaves out the messages already in the fact.  Then only messages
+    not seen before are parsed, and those that waited for their customer or product are
+    tried again.  Rerunning a finished load (same ``step``, by default named after
+    ``load_ts``) is skipped, so a restart never appends twice.  The staged reviews and both
+    quarantines are written beside the fact.  ``replace`` starts all of them afresh.
     """
     step = step or f"fact_reviews@{load_ts.isoformat()}"
-    if store.done(step):
+    if store.done("fact_reviews", step):
         return
-    # Parsing review bodies is the costly part; the four outputs share one parse.
+    continued = not replace and store.holds("fact_reviews")
+    if continued and new_only:
+        # What a stopped attempt of this step parsed is parsed again and takes its place.
+        known = store.read("stg_reviews", without=step)
+        seen = known.select("feed_offset").union(store.read("quarantine_reviews", without=step).select("feed_offset"))
+        review_feed = review_feed.join(seen, "feed_offset", "left_anti")
+    # Parsing review bodies is the costly part; the staged rows and the quarantine share one parse.
     classified = classify_reviews(review_feed).persist(StorageLevel.MEMORY_AND_DISK)
-    staged = staged_reviews(classified)
+    parsed = store.stage(step, {"stg_reviews": staged_reviews(classified), "quarantine_reviews": rejected_reviews(classified)},
+                         append=["stg_reviews", "quarantine_reviews"] if continued else [])
+    classified.unpersist()
+    staged = parsed.read("stg_reviews")
+    if continued and new_only:
+        staged = staged.unionByName(known)
     load = load_fact_reviews(staged, customers, products, load_ts)
     dc, dp = store.read("dim_customer"), store.read("dim_product")
     cur_c = dc.filter(F.col("is_current")).select("customer_business_key", "customer_key")
     cur_p = dp.filter(F.col("is_current")).select("product_business_key", "product_key")
-    fact = (lookup(lookup(load.rows, cur_p, "product_business_key"), cur_c, "customer_business_key")
-            .select(*schemas.FACT_REVIEWS.fieldNames()))
-    continued = not replace and bool(store.slices("fact_reviews"))
+    rows = load.rows
     if continued:
+        earlier = store.read("fact_reviews")
+        if new_only:
+            rows = rows.join(earlier.select("feed_offset"), "feed_offset", "left_anti")
         # Review keys continue after the largest key already in the fact.
-        start = store.read("fact_reviews").agg(F.max("review_key")).first()[0] or 0
-        fact = fact.withColumn("review_key", F.col("review_key") + F.lit(start))
-    staged_step = store.stage(step, {"fact_reviews": fact, "stg_reviews": staged,
-                                     "quarantine_reviews": rejected_reviews(classified),
-                                     "quarantine_review_ratings": load.quarantine},
-                              append=[] if replace else ["fact_reviews", "quarantine_review_ratings"])
-    classified.unpersist()
+        start = earlier.agg(F.max("review_key")).first()[0] or 0
+        rows = rows.withColumn("review_key", F.col("review_key") + F.lit(start))
+    fact = (lookup(lookup(rows, cur_p, "product_business_key"), cur_c, "customer_business_key")
+            .select(*schemas.FACT_REVIEWS.fieldNames()))
+    appended = ["fact_reviews"] if new_only else ["fact_reviews", "quarantine_review_ratings"]
+    staged_step = store.stage(step, {"fact_reviews": fact, "quarantine_review_ratings": load.quarantine},
+                              append=appended if continued else [])
     written = staged_step.read("fact_reviews")
     found = {"fact_reviews unique review_key": checks.duplicate_keys(written, "review_key"),
              "fact_reviews rating 1 to 5": written.filter(F.col("rating").isNotNull()
                                                           & ~F.col("rating").between(1, 5))}
     if continued:
-        found["fact_reviews keys continue"] = written.join(
-            store.read("fact_reviews").select("review_key"), "review_key", "left_semi")
+        found["fact_reviews keys continue"] = written.join(earlier.select("review_key"), "review_key", "left_semi")
     for fk, dim in [("customer_key", dc), ("product_key", dp), ("date_key", store.read("dim_date"))]:
         found[f"fact_reviews foreign key {fk}"] = checks.orphan_references(written, fk, dim, fk)
     checks.require_all_empty(found)
-    store.commit(staged_step)
+    store.commit(StagedStep(store, staged_step.paths | parsed.paths))
 
 
-def _step_summary(spark, land, store, load_ts, options):
-    fact = store.read("fact_sales")
-    cal = store.read("dim_date")
-    mv = (fact.join(F.broadcast(cal.select("date_key", "year_number", "quarter_number", "month_number")), "date_key")
-          .groupBy("year_number", "quarter_number", "month_number")
-          .agg(F.sum("total_amount").cast(TOTAL).alias("total_sales")))
-    staged = store.stage("mv_sales_time_agg", {"mv_sales_time_agg": mv})
+def _load_summary(run: Build, step: str) -> None:
+    fact, cal = run.store.read("fact_sales"), run.store.read("dim_date")
+    # Few days carry many lines, so lines are added up by day before they meet the calendar.
+    days = fact.groupBy("date_key").agg(F.sum("total_amount").alias("total"))
+    mv = (days.join(F.broadcast(cal.select("date_key", "year_number", "quarter_number", "month_number")), "date_key")
+          .groupBy("year_number", "quarter_number", "month_number").agg(F.sum("total").cast(TOTAL).alias("total_sales")))
+    staged = run.store.stage(step, {"mv_sales_time_agg": mv})
     written = staged.read("mv_sales_time_agg")
     checks.require_all_empty({
         "mv_sales_time_agg months": written.groupBy("year_number", "month_number").count().filter("count > 1"),
         "mv_sales_time_agg totals": written.filter("total_sales IS NULL")})
-    store.commit(staged)
+    run.store.commit(staged)
 
 
-_STEP_FUNCTIONS = {
-    "dim_date": _step_dim_date,
-    "dim_store": _step_dim_store,
-    "dim_product": _step_history("dim_product", product_history, scd2_product_load, "stg_product", "product_key",
-                                 "product_business_key"),
-    "dim_customer": _step_history("dim_customer", customer_history, scd2_customer_load, "stg_customer",
-                                  "customer_key", "customer_business_key"),
-    "fact_sales": _step_fact_sales,
-    "fact_reviews": _step_fact_reviews,
-    "mv_sales_time_agg": _step_summary,
-}
+_SALES_FEEDS = ("stg_sales", "stg_customer", "stg_product", "stg_store")
 
-
-def build_warehouse(spark: SparkSession, landing_dir: str, root: str,
-                    load_ts: dt.datetime = DEFAULT_LOAD_TS, stop_after: str | None = None,
-                    history: str = "replay", versions: str = "current") -> TableStore:
-    """Load the whole warehouse from the landing folder into ``root``.
-
-    Committed steps are skipped, so calling this again after a stop resumes
-    at the first unfinished step.  A load is its landing folder, ``load_ts`` and
-    options: a call with others loads every table anew, and readers see the
-    earlier tables until each new one is committed.  ``stop_after`` ends the run after the named
-    step (a planned pause between steps).  ``history="replay"`` builds the
-    product and customer dimensions by replaying every feed load;
-    ``"single_load"`` merges each whole feed as one batch at ``load_ts`` with
+#: Each table's load and the landing tables it depends on, in the order in which they run.
+LOADS = {
+    "dim_date": (_load_dim_date, ()),
+    "dim_store": (_load_dim_store, ("stg_store",)),
+    "dim_product": (_load_history("dim_product", "stg_product", PRODUCT), ("stg_product",)),
+    "dim_customer": (_load_history("dim_customer", "stg_customer", CUSTOMER), ("stg_customer",)),
+    "fact_sales": (_load_fact_sales, _SALES_FEEDS),
+    "fact_reviews": (_load_fact_reviews, ("review_feed", "stg_customer", "stg_product")),
+    "mv_sales_time_agg": (_load_summary, _SALES_FEEDS),
+}
+WAREHOUSE_TABLES = list(LOADS)
+
+
+def build_warehouse(spark: SparkSession, landing_dir: str, root: str, load_ts: dt.datetime = DEFAULT_LOAD_TS,
+                    stop_after: str | None = None, history: str = "replay", versions: str = "current",
+                    before: dt.datetime | None = None, tables: Sequence[str] = tuple(LOADS)) -> TableStore:
+    """Load the warehouse under ``root`` from the landing folder, or bring it up to date.
+
+    A first run loads everything.  Later runs merge what has landed since: new stores are
+    added, histories go on from their last change, the sales fact and its summary
+    are replaced, and new reviews appended, as are those whose customer or product was
+    missing until now.  Dimension rows keep their surrogate keys.  A table without new
+    rows is left as it is, so a run after a stop goes on with the first unfinished table.
+    A feed counts as changed when its row count or latest arrival has changed; history
+    rows that arrive with a time before the last change are not merged.
+
+    ``before`` reads only rows that had arrived by then.  ``tables`` names the tables to load (a fact needs
+    its dimensions); ``stop_after`` ends the run after the named one.  ``load_ts`` stamps
+    appended reviews.  ``history="replay"`` applies every feed load to the product and customer dimensions in
+    turn; ``"single_load"`` merges each whole feed as one batch at ``load_ts`` with
     the legacy raw-attribute dedupe.  ``versions="current"`` resolves sale
     lines to current dimension rows; ``"all"`` writes the legacy fact with
-    one row per customer and product version.
+    one row per customer and product version.  Another landing folder or other options load every table anew.
     """
     if history not in ("replay", "single_load") or versions not in ("current", "all"):
         raise ValueError("history must be 'replay' or 'single_load', versions 'current' or 'all'")
-    land = Landing(spark, landing_dir)
-    options = {"history": history, "versions": versions}
-    store = TableStore(spark, root, f"{landing_dir.rstrip('/')} at {load_ts.isoformat()} ({history}, {versions})")
-    for step in STEPS:
-        if not store.done(step):
-            _STEP_FUNCTIONS[step](spark, land, store, load_ts, options)
-        if step == stop_after:
+    land = Landing(spark, landing_dir, before)
+    run = Build(TableStore(spark, root), land, load_ts, history, versions, arrivals(land))
+    for name, (load, feeds) in LOADS.items():
+        step = run.step(*feeds)
+        if name in tables and not run.store.done(name, step):
+            load(run, step)
+        if name == stop_after:
             break
-    return store
+    return run.store
 
 
-def table_counts(store: TableStore, tables: list[str] = WAREHOUSE_TABLES) -> DataFrame:
-    """One row per committed warehouse table with its row count."""
-    parts = [store.read(t).select(F.lit(t).alias("table_name")).groupBy("table_name")
-             .agg(F.count(F.lit(1)).alias("row_count")) for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def refresh_warehouse(spark: SparkSession, landing_dir: str, root: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Bring the warehouse under ``root`` up to date and say what changed.
+
+    One row per table: its rows before and after, and how many rows of a history were
+    current before and are expired now (0 for other tables).
+    """
+    store = TableStore(spark, root)
+    before = {t: store.read(t) for t in WAREHOUSE_TABLES}
+    build_warehouse(spark, landing_dir, root, load_ts)
+    counted = []
+    for table, old in before.items():
+        new, closed = store.read(table), F.lit(0).cast("long")
+        if "is_current" in old.columns:
+            key = old.columns[0]
+            ended = (old.filter("is_current").select(key).join(new.filter("NOT is_current"), key, "left_semi")
+                     .groupBy().agg(F.count(F.lit(1)).alias("rows_closed")))
+        else:
+            ended = spark.range(1).select(closed.alias("rows_closed"))
+        counted.append(old.groupBy().agg(F.count(F.lit(1)).alias("rows_before"))
+                       .crossJoin(new.groupBy().agg(F.count(F.lit(1)).alias("rows_after"))).crossJoin(ended)
+                       .select(F.lit(table).alias("table_name"), "rows_before", "rows_after", "rows_closed"))
+    return reduce(DataFrame.unionByName, counted)
+
+
+def refresh_warehouse_job(spark: SparkSession, landing_dir: str, cutoff: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Build a warehouse from what had landed by ``cutoff``, then refresh it with everything."""
+    root = fresh_work_dir(spark, "warehouse")
+    build_warehouse(spark, landing_dir, root, before=cutoff)
+    return refresh_warehouse(spark, landing_dir, root)
+
+
+# -- single tables, loaded and shown with business keys ----------------------------------
+
+def _loaded(spark: SparkSession, landing_dir: str, *tables: str) -> TableStore:
+    return build_warehouse(spark, landing_dir, fresh_work_dir(spark, "warehouse"), tables=tables)
+
+
+def _current(store: TableStore, *names: str) -> dict[str, DataFrame]:
+    return {name: store.read(f"dim_{name}") for name in names}
+
+
+def load_dim_store_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _loaded(spark, landing_dir, "dim_store").read("dim_store")
+
+
+def scd2_product_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _loaded(spark, landing_dir, "dim_product").read("dim_product")
+
+
+def scd2_customer_history_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _loaded(spark, landing_dir, "dim_customer").read("dim_customer")
+
+
+def sales_rows(store: TableStore) -> DataFrame:
+    """The written sales fact with business keys."""
+    return with_business_keys(store.read("fact_sales"), _current(store, "product", "store", "customer")).select(*FACT_ROW_COLUMNS)
+
+
+def load_fact_sales_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return sales_rows(_loaded(spark, landing_dir, "dim_date", "dim_store", "dim_product", "dim_customer", "fact_sales"))
+
+
+def load_fact_reviews_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    store = _loaded(spark, landing_dir, "dim_date", "dim_product", "dim_customer", "fact_reviews")
+    return with_business_keys(store.read("fact_reviews"), _current(store, "product", "customer")).select(*REVIEW_FACT_COLUMNS)
+
+
+def table_counts(store: TableStore, tables: Sequence[str] = tuple(LOADS)) -> DataFrame:
+    """One row per written table with its row count."""
+    return reduce(DataFrame.unionByName, (
+        store.read(t).groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
+        for t in tables))
 
 
 def build_warehouse_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -290,33 +405,23 @@ def build_warehouse_job(spark: SparkSession, landing_dir: str) -> DataFrame:
 def create_empty_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """The staging and warehouse namespaces with their eleven empty, typed tables.
 
-    Committing empty tables supersedes any earlier ones under ``root``
-    without deleting them.  Returns one row per (namespace, table) with its
-    column count.
+    The tables have the names that the build and :func:`stage_rows` write, so readers see
+    them in place of any earlier ones under ``root``, whose files stay.  Returns one row per
+    (namespace, table) with its column count.
     """
     store = TableStore(spark, root)
-    tables = {f"staging.{n}": spark.createDataFrame([], s) for n, s in schemas.STAGING_TABLES.items()}
-    tables.update({f"dwh.{n}": spark.createDataFrame([], s) for n, s in schemas.WAREHOUSE_TABLES.items()})
-    store.write("create_empty_warehouse", tables)
-    rows = [(name.split(".")[0], name.split(".")[1], len(df.columns)) for name, df in tables.items()]
+    spaces = {"staging": schemas.STAGING_TABLES, "dwh": schemas.WAREHOUSE_TABLES}
+    store.write("empty", {name: spark.createDataFrame([], schema) for tables in spaces.values() for name, schema in tables.items()})
+    rows = [(space, name, len(schema)) for space, tables in spaces.items() for name, schema in tables.items()]
     return spark.createDataFrame(rows, "namespace string, table_name string, column_count int")
 
 
-# The landing table that feeds each staging table.
-STAGING_SOURCES = {"stg_customer": "stg_customer", "stg_store": "stg_store", "stg_product": "stg_product",
-                   "stg_sales": "stg_sales", "stg_reviews": "review_feed"}
-
-
 def create_empty_warehouse_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Create the empty warehouse and list, per staging table, the landing rows waiting to fill it."""
-    tables = create_empty_warehouse(spark, fresh_work_dir(spark, "empty-warehouse"))
-    land = Landing(spark, landing_dir)
-    waiting = None
-    for table, source in STAGING_SOURCES.items():
-        part = getattr(land, source).groupBy().agg(F.count(F.lit(1)).alias("landing_rows")).select(
-            F.lit("staging").alias("namespace"), F.lit(table).alias("table_name"), "landing_rows")
-        waiting = part if waiting is None else waiting.unionByName(part)
-    return tables.join(waiting, ["namespace", "table_name"], "left")
+    """Stage the landed products, then empty the warehouse: one row per table with the rows it holds now."""
+    root = fresh_work_dir(spark, "warehouse")
+    build_warehouse(spark, landing_dir, root, tables=["dim_date", "dim_store", "dim_product"])
+    tables = create_empty_warehouse(spark, root)
+    return tables.join(table_counts(TableStore(spark, root), [r.table_name for r in tables.collect()]), "table_name")
 
 
 # -- star CSV exports --------------------------------------------------------------

@@ -11,6 +11,13 @@ from tillhouse.session import fresh_work_dir
 from tillhouse.sources.store import TableStore
 
 
+def computed_once(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows, written to the shared work folder and read back, for plans that read them more than once."""
+    path = fresh_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def load_table(table: str, rows: DataFrame, required: Sequence[str], key: str | None = None,
                quarantine: DataFrame | None = None, references: dict[str, tuple[DataFrame, str]] | None = None,
                store: TableStore | None = None) -> DataFrame:

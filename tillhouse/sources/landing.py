@@ -7,7 +7,10 @@ fails loudly instead of being silently re-typed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import schemas
 
@@ -29,14 +32,23 @@ def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(LANDING[name]).parquet(landing_path(root, name))
 
 
+def arrival_column(name: str) -> str:
+    """The column that says when a landing row arrived."""
+    return "received_at" if name == "review_feed" else "load_timestamp"
+
+
 class Landing:
-    """The landing tables of one folder, read lazily."""
+    """The landing tables of one folder, read lazily; with ``before``, only the rows that had arrived by then."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, before: dt.datetime | None = None):
         self.spark = spark
         self.root = root
+        self.before = before
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in LANDING:
-            return read_landing(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name not in LANDING:
+            raise AttributeError(name)
+        rows = read_landing(self.spark, self.root, name)
+        if self.before is None:
+            return rows
+        return rows.filter(F.col(arrival_column(name)) < F.lit(self.before).cast("timestamp_ntz"))

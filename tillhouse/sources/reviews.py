@@ -249,7 +249,7 @@ def upsert_reviews_into(store, feed_batch: DataFrame, table: str = "stg_reviews_
     batch leaves the table unchanged.
     """
     classified = classify_reviews(feed_batch)
-    current = store.read(table) if store.slices(table) else None
+    current = store.read(table) if store.holds(table) else None
     merged = merge_reviews(current, usable(classified).select(*UPSERT_COLUMNS))
     store.write(f"{table}@{uuid.uuid4().hex[:12]}",
                 {table: merged, f"{table}_quarantine": rejected_reviews(classified)},

@@ -1,137 +1,125 @@
-"""Warehouse tables written under one root folder, committed through an append-only log.
-
-Every write goes to a fresh folder ``<root>/<table>/<run token>`` and only
-becomes visible when a line naming it is appended to ``<root>/_commits``.
-Readers take each table's latest full version plus the slices appended to
-it since.  Nothing is ever
-overwritten or deleted, so a job that stops half-way leaves the previous
-state readable, and a rerun can tell which steps already finished.
-The log is a small JSON dataset written by Spark, so the root may be any
-file system Spark can write to.
+"""Warehouse tables as folders of finished loads.
+
+Every load of a table is a folder of its own, ``<root>/<table>/<number>_<mode>_<step>/<attempt>``.
+Spark's ``_SUCCESS`` marker is set only after the load's checks have passed, and
+readers take marked folders only.  A table is its last full load and whatever
+was added after it.  Nothing is ever overwritten or deleted, so a job that
+stops half-way leaves the earlier tables readable.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-_LOG_SCHEMA = StructType([StructField("step", StringType()), StructField("table_name", StringType()),
-                          StructField("path", StringType()), StructField("committed_at", TimestampNTZType()),
-                          StructField("mode", StringType())])
+FULL, MORE = "full", "more"
+
+
+class Load(NamedTuple):
+    """A finished load of a table."""
+
+    number: int
+    mode: str
+    step: str
+    path: str
 
 
 class TableStore:
-    """A set of named tables under ``root`` with atomic, append-only commits."""
+    """The tables under ``root``, which may be on any file system that Spark can write to."""
 
-    def __init__(self, spark: SparkSession, root: str, load: str | None = None):
-        """``load`` names the load that steps belong to: the same step of another load is a step of its own."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.load = load
         self.root = root.rstrip("/")
-        self._cache: list | None = None
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _log(self) -> list:
-        if self._cache is None:
-            try:
-                rows = self.spark.read.schema(_LOG_SCHEMA).json(self.log_path).collect()
-            except AnalysisException:
-                rows = []
-            self._cache = sorted(rows, key=lambda r: (r.committed_at, r.path))
-        return self._cache
-
-    def _scoped(self, step: str) -> str:
-        return f"{step} of {self.load}" if self.load else step
-
-    def done(self, step: str) -> bool:
-        """True when ``step`` has committed, in this store's load if it has one."""
-        return any(r.step == self._scoped(step) for r in self._log())
-
-    def path(self, table: str) -> str | None:
-        """The folder of the table's latest full version (appends come on top of it)."""
-        paths = [r.path for r in self._log() if r.table_name == table and r.path and r.mode != "append"]
-        return paths[-1] if paths else None
-
-    def slices(self, table: str) -> list[str]:
-        """The latest full version followed by every slice appended after it."""
-        out: list[str] = []
-        for r in self._log():
-            if r.table_name != table or not r.path:
-                continue
-            out = out + [r.path] if r.mode == "append" else [r.path]
-        return out
-
-    def names_with_prefix(self, prefix: str) -> list[tuple[str, str]]:
-        """(table name, path) of every committed table whose name starts with ``prefix``, oldest first."""
-        return [(r.table_name, r.path) for r in self._log()
-                if r.table_name and r.table_name.startswith(prefix) and r.path]
-
-    def paths_with_prefix(self, prefix: str) -> list[str]:
-        """Committed paths of every table whose name starts with ``prefix``, oldest first."""
-        return [r.path for r in self._log() if r.table_name and r.table_name.startswith(prefix) and r.path]
-
-    def tables(self) -> list[str]:
-        return sorted({r.table_name for r in self._log() if r.table_name})
 
-    def read(self, table: str) -> DataFrame:
-        paths = self.slices(table)
-        if not paths:
-            raise KeyError(f"table {table!r} has not been committed under {self.root}")
-        return self.spark.read.parquet(*paths)
-
-    def stage(self, step: str, tables: dict[str, DataFrame],
-              partition_by: dict[str, Sequence[str]] | None = None,
-              append: Sequence[str] = ()) -> "StagedStep":
-        """Write every table of a step to new, not yet visible folders.
-
-        The returned :class:`StagedStep` reads the written files back, so
-        checks run on what was written without recomputing it, and
-        :meth:`commit` then makes the step visible.
+    def _files(self, pattern: str) -> list[str]:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
+        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(f.getPath().toString() for f in found or [])
+
+    def loads(self, table: str, number: int | None = None) -> list[Load]:
+        """The finished loads of a table in order, or the one of a number; of a repeated load the last attempt."""
+        found = {}
+        for marker in self._files(f"{table}/{'*' if number is None else f'{number:012d}_*'}/*/_SUCCESS"):
+            path = marker.rsplit("/", 1)[0]
+            count, mode, step = path.split("/")[-2].split("_", 2)
+            found[path.rsplit("/", 1)[0]] = Load(int(count), mode, step, path)
+        return list(found.values())
+
+    def _next_number(self, table: str) -> int:
+        return 1 + max((int(f.rsplit("/", 1)[1].split("_")[0]) for f in self._files(f"{table}/*")), default=0)
+
+    def current(self, table: str) -> list[Load]:
+        """The last full load, and those added after it."""
+        loads = self.loads(table)
+        start = max((i for i, load in enumerate(loads) if load.mode == FULL), default=0)
+        return loads[start:]
+
+    def holds(self, table: str) -> bool:
+        return bool(self._files(f"{table}/*/*/_SUCCESS"))
+
+    def done(self, table: str, step: str) -> bool:
+        """True when ``step`` has finished a load that ``table`` still consists of."""
+        return any(load.step == _plain(step) for load in self.current(table))
+
+    def read(self, table: str, without: str | None = None) -> DataFrame:
+        """The table's rows, leaving out what the step ``without`` loaded."""
+        loads = [load for load in self.current(table) if without is None or load.step != _plain(without)]
+        if not loads:
+            raise KeyError(f"table {table!r} has no finished load under {self.root}")
+        return self.spark.read.parquet(*(load.path for load in loads))
+
+    def stage(self, step: str, tables: dict[str, DataFrame], partition_by: dict[str, Sequence[str]] | None = None,
+              append: Sequence[str] = (), number: int | None = None) -> "StagedStep":
+        """Write every table of a step without marking it as finished.
+
+        The returned :class:`StagedStep` reads the files back, so that checks run on what was
+        written, and :meth:`commit` then makes the step visible.  Tables named in ``append``
+        gain the rows, the others are replaced.  Loads are numbered on from the last
+        one unless the caller numbers them, as a stream does by its batches.
         """
-        token = uuid.uuid4().hex[:12]
         paths = {}
-        for name, df in tables.items():
-            p = f"{self.root}/{name}/{token}"
-            w = df.write.mode("errorifexists")
-            cols = (partition_by or {}).get(name)
-            if cols:
-                w = w.partitionBy(*cols)
-            w.parquet(p)
-            paths[name] = p
-        return StagedStep(self, step, paths, set(append))
+        for name, rows in tables.items():
+            mode = MORE if name in append else FULL
+            # Rows added again by the same step take the place of those that an earlier, stopped attempt added.
+            same = f"{'*' if number is None else f'{number:012d}'}_{mode}_{_plain(step)}"
+            tries = self._files(f"{name}/{same}/*") if mode == MORE else []
+            if tries:
+                folder = tries[-1].rsplit("/", 1)[0]
+            else:
+                place = self._next_number(name) if number is None else number
+                folder = f"{self.root}/{name}/{place:012d}_{mode}_{_plain(step)}"
+            paths[name] = f"{folder}/{len(tries):04d}"
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            if partition_by and name in partition_by:
+                writer = writer.partitionBy(*partition_by[name])
+            writer.parquet(paths[name])
+        return StagedStep(self, paths)
 
     def commit(self, staged: "StagedStep") -> None:
-        """Append the step's commit lines to the log, making its tables visible."""
-        now = dt.datetime.now().replace(tzinfo=None)
-        step = self._scoped(staged.step)
-        rows = ([(step, t, p, now, "append" if t in staged.append else "replace")
-                 for t, p in staged.paths.items()] or [(step, None, None, now, None)])
-        log = self.spark.createDataFrame(rows, _LOG_SCHEMA)
-        log.coalesce(1).write.mode("append").json(self.log_path)
-        self._cache = None
-
-    def write(self, step: str, tables: dict[str, DataFrame],
-              partition_by: dict[str, Sequence[str]] | None = None, append: Sequence[str] = ()) -> None:
-        """Stage and commit in one go; tables named in ``append`` add a slice instead of replacing."""
-        self.commit(self.stage(step, tables, partition_by, append))
-
-
-class StagedStep:
-    """Tables written by one step but not yet committed."""
-
-    def __init__(self, store: TableStore, step: str, paths: dict[str, str], append: set | None = None):
-        self.store = store
-        self.step = step
-        self.paths = paths
-        self.append = append or set()
+        """Mark the step's loads as finished, its first table last: once that is marked, all are."""
+        for path in reversed(staged.paths.values()):
+            marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+            marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(marker).close()
+
+    def write(self, step: str, tables: dict[str, DataFrame], partition_by: dict[str, Sequence[str]] | None = None,
+              append: Sequence[str] = (), number: int | None = None) -> None:
+        """Stage and commit in one go."""
+        self.commit(self.stage(step, tables, partition_by, append, number))
+
+
+class StagedStep(NamedTuple):
+    """Tables written by one step that are not marked as finished yet."""
+
+    store: TableStore
+    paths: dict[str, str]
 
     def read(self, table: str) -> DataFrame:
         return self.store.spark.read.parquet(self.paths[table])
+
+
+def _plain(step: str) -> str:
+    """A step's name without characters that file systems or patterns treat specially."""
+    return re.sub(r"[^A-Za-z0-9.-]+", "-", step)

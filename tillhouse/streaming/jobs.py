@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,59 +29,29 @@ def _run(df: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> S
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-# -- change logs: one committed slice per micro-batch ------------------------------------
-
-def _changes(store: TableStore, table: str) -> DataFrame | None:
-    """Rows of a change log: the latest compacted base, then every batch slice after it."""
-    bases = store.names_with_prefix(f"{table}#base@")
-    through, paths = -1, []
-    if bases:
-        name, path = bases[-1]
-        through, paths = int(name.rsplit("@", 1)[1]), [path]
-    paths += [p for n, p in store.names_with_prefix(f"{table}@") if int(n.rsplit("@", 1)[1]) > through]
-    if not paths:
-        return None
-    return store.spark.read.parquet(*paths)
-
+# -- batches: one finished load per micro-batch and table ---------------------------------
 
-def compact(store: TableStore, table: str, fold=None) -> None:
-    """Fold a change log into one base version so readers stop scanning every batch slice.
-
-    ``fold`` reduces the rows (keeping ``_batch``), for example to the
-    latest row per key; without it the rows are only rewritten together.
-    Slices stay in place; the base records the last batch it covers.
-    """
-    rows = _changes(store, table)
-    slices = store.names_with_prefix(f"{table}@")
-    if rows is None or not slices:
-        return
-    through = max(int(n.rsplit("@", 1)[1]) for n, _ in slices)
-    folded = fold(rows) if fold else rows
-    store.write(f"compact:{table}@{through}", {f"{table}#base@{through:012d}": folded})
+def all_rows(store: TableStore, table: str, schema) -> DataFrame:
+    """The rows of every batch."""
+    if not store.holds(table):
+        return store.spark.createDataFrame([], schema)
+    return store.read(table).select(*schema.fieldNames())
 
 
-def added_up(keys: Sequence[str], schema):
-    """A fold adding up the columns of ``schema`` other than ``keys``."""
-    def fold(rows: DataFrame) -> DataFrame:
-        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys]
-        return rows.groupBy(*keys).agg(F.max("_batch").alias("_batch"), *sums)
-    return fold
+def _done(store: TableStore, batch_id: int, table: str) -> bool:
+    return bool(store.loads(table, batch_id))
 
 
-def all_rows(store: TableStore, table: str, schema) -> DataFrame:
-    ch = _changes(store, table)
-    if ch is None:
-        return store.spark.createDataFrame([], schema)
-    return ch.select(*schema.fieldNames())
+def _commit_batch(store: TableStore, batch_id: int, tables: dict[str, DataFrame]) -> None:
+    """Add a batch's rows to its tables; a batch that Spark repeats after a stop is added once."""
+    if not _done(store, batch_id, next(iter(tables))):
+        store.write("batch", tables, append=list(tables), number=batch_id)
 
 
-def _commit_batch(store: TableStore, batch_id: int, tables: dict[str, DataFrame]) -> None:
-    step = f"batch@{batch_id}"
-    if store.done(step):
-        return
-    stamped = {f"{name}@{batch_id:012d}": df.withColumn("_batch", F.lit(batch_id).cast("long"))
-               for name, df in tables.items()}
-    store.write(step, stamped)
+def _of_batch(store: TableStore, table: str, batch_id: int) -> DataFrame | None:
+    """What one batch wrote, found without listing the others."""
+    loads = store.loads(table, batch_id)
+    return store.spark.read.parquet(loads[0].path) if loads else None
 
 
 # -- stream_review_feed_upsert -------------------------------------------------------
@@ -133,10 +101,12 @@ FACT_ROWS = schemas.StructType([
 _WAITING = ["unknown_customer", "unknown_product", "unknown_store"]
 
 
-def _flagged(batch: DataFrame, feeds_reader, store: TableStore) -> DataFrame:
-    """The batch's lines and those still held, each with the rule it fails (NULL when it passes)."""
+def _flagged(batch: DataFrame, feeds_reader, store: TableStore, batch_id: int) -> DataFrame:
+    """The batch's lines and those the batch before held, each with the rule it fails (NULL when it passes)."""
     seen_through = batch.agg(F.max("load_timestamp")).first()[0]
-    lines = batch.select(*SALE_COLUMNS).unionByName(_held(store))
+    lines, held = batch.select(*SALE_COLUMNS), _of_batch(store, "held_now", batch_id - 1)
+    if held is not None:
+        lines = lines.unionByName(held.select(*SALE_COLUMNS))
     return with_known_flags(Feeds(lines, *feeds_reader(seen_through))).withColumn("reason", rejection_reason()).cache()
 
 
@@ -155,10 +125,11 @@ def start_sales_to_fact(sales_stream: DataFrame, feeds_reader, store: TableStore
     key of the batch before.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if store.done(f"batch@{batch_id}"):
+        if _done(store, batch_id, "fact"):
             return
-        flagged = _flagged(batch, feeds_reader, store)
-        last = _last_key(store)
+        flagged = _flagged(batch, feeds_reader, store, batch_id)
+        before = _of_batch(store, "last_key", batch_id - 1)
+        last = before.first()["last_key"] if before is not None else 0
         ok = flagged.filter(F.col("reason").isNull()).withColumn(
             "total_amount", line_amount("quantity", "unit_price"))
         # Identical lines are interchangeable; a per-row id breaks their ties so
@@ -174,32 +145,22 @@ def start_sales_to_fact(sales_stream: DataFrame, feeds_reader, store: TableStore
     return _run(sales_stream, sink, checkpoint)
 
 
-def _last_key(store: TableStore) -> int:
-    """The largest sales_key given so far."""
-    paths = store.paths_with_prefix("last_key@")
-    return store.spark.read.parquet(paths[-1]).first()["last_key"] if paths else 0
-
-
-def _held(store: TableStore) -> DataFrame:
-    """Lines still waiting: the held set written by the latest committed batch."""
-    paths = store.paths_with_prefix("held_now@")
-    if not paths:
+def held_lines(store: TableStore) -> DataFrame:
+    """Lines still waiting: those that the latest batch held."""
+    loads = store.loads("held_now")
+    if not loads:
         return store.spark.createDataFrame([], HELD)
-    return store.spark.read.parquet(paths[-1]).select(*SALE_COLUMNS)
+    return store.spark.read.parquet(loads[-1].path).select(*SALE_COLUMNS)
 
 
 def streamed_fact(store: TableStore) -> DataFrame:
     return all_rows(store, "fact", FACT_ROWS).select(*FACT_ROW_COLUMNS)
 
 
-def held_lines(store: TableStore) -> DataFrame:
-    return _held(store)
-
-
 def held_lines_report(store: TableStore, seen_through) -> DataFrame:
     """Lines still held, with the days each has waited up to ``seen_through`` (the latest line time read)."""
     waited = F.datediff(F.lit(seen_through).cast("timestamp_ntz").cast("date"), F.to_date("load_timestamp"))
-    return _held(store).withColumn("waited_days", waited.cast("int"))
+    return held_lines(store).withColumn("waited_days", waited.cast("int"))
 
 
 # -- stream_daily_store_revenue and stream_sales_time_summary ------------------------
@@ -217,9 +178,9 @@ def _start_aggregate(sales_stream: DataFrame, feeds_reader, keys: list[str], agg
                      table: str, store: TableStore, checkpoint: str) -> StreamingQuery:
     """Append each batch's sums over the lines that became valid in it; the others wait or are left out."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if store.done(f"batch@{batch_id}"):
+        if _done(store, batch_id, table):
             return
-        flagged = _flagged(batch, feeds_reader, store)
+        flagged = _flagged(batch, feeds_reader, store, batch_id)
         days = build_dim_date(store.spark).select("date_key", "full_date", *MONTHLY_KEYS)
         valid = (flagged.filter(F.col("reason").isNull()).join(F.broadcast(days), "date_key")
                  .withColumn("amount", exact_amount("quantity", "unit_price")))
@@ -229,10 +190,9 @@ def _start_aggregate(sales_stream: DataFrame, feeds_reader, keys: list[str], agg
 
 
 def _sums(store: TableStore, table: str, keys: list[str], schema) -> DataFrame:
-    changes = _changes(store, table)
-    if changes is None:
-        return store.spark.createDataFrame([], schema)
-    return added_up(keys, schema)(changes).select(*schema.fieldNames())
+    """The batches' sums added up."""
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name not in keys]
+    return all_rows(store, table, schema).groupBy(*keys).agg(*sums).select(*schema.fieldNames())
 
 
 def start_daily_store_revenue(sales_stream: DataFrame, feeds_reader, store: TableStore,
