@@ -59,3 +59,18 @@ def row_identity(df: DataFrame, out: str) -> DataFrame:
     """
     return df.withColumn(out, F.monotonically_increasing_id() + 1)
 
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str, block: int = 100_000) -> DataFrame:
+    """Add the exact sum of ``value`` over each row and all rows before it in ``order``.
+
+    Rows are summed within blocks of ``block`` positions, and each block starts from the
+    sum of the blocks before it, so no task ever holds more than a block, or one
+    row per block.  ``order`` must be unique.
+    """
+    placed = global_position(df, order, "_pos").withColumn("_block", F.floor(F.col("_pos") / block))
+    inside = Window.partitionBy("_block").orderBy("_pos")
+    before = placed.groupBy("_block").agg(F.sum(value).alias("_sum")).select("_block", F.coalesce(F.sum("_sum").over(
+        Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    return (placed.withColumn("_inside", F.sum(value).over(inside)).join(before, "_block")
+            .withColumn(out, F.col("_before") + F.col("_inside")).drop("_pos", "_block", "_inside", "_before"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import round_div
 from tillhouse.operators.lookup import lookup, row_bound
+from tillhouse.plans.facts import LOAD_FACT_SALES_ROWS_SQL, load_fact_sales
 from tillhouse.plans.star import STAR_SALES_SQL, Feeds, star_sales
+from tillhouse.plans.written import computed_once
 from tillhouse.schemas import TOTAL
 
 
@@ -115,3 +117,72 @@ SELECT CAST(year(f.first_seen) AS INTEGER) AS cohort_year, CAST(month(f.first_se
 FROM star s JOIN f USING (customer_business_key)
 GROUP BY 1, 2, 3, 4
 """
+
+
+# -- products bought together ------------------------------------------------------
+
+def product_pairs(baskets: DataFrame, block: int = 500) -> DataFrame:
+    """(a, b, baskets_together) for products a < b that share a basket.
+
+    ``baskets`` has one row per basket with its distinct ``products`` in order.  Large baskets are
+    cut into blocks, and each two blocks are paired off by a task of their own.
+    """
+    blocks = F.ceil(F.size("products") / block).cast("int")
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        return (rows.select("second", "same", F.posexplode("first").alias("at", "a"))
+                .select("a", F.explode(F.when(F.col("same"), F.slice("second", F.col("at") + 2, block)).otherwise(F.col("second"))).alias("b")))
+
+    small = baskets.where(blocks == 1).select(F.col("products").alias("first"), F.col("products").alias("second"), F.lit(True).alias("same"))
+    numbers = F.sequence(F.lit(0), blocks - 1)
+    large = (baskets.where(blocks > 1).select("products", F.explode(numbers).alias("i"), numbers.alias("all"))
+             .select("products", "i", F.explode(F.filter("all", lambda j: j >= F.col("i"))).alias("j"))
+             .select(F.slice("products", F.col("i") * block + 1, block).alias("first"),
+                     F.slice("products", F.col("j") * block + 1, block).alias("second"), (F.col("i") == F.col("j")).alias("same"))
+             .repartition(F.xxhash64("first", "second")))
+    return pairs(small).union(pairs(large)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets_together"))
+
+
+def bought_together(sales: DataFrame, k: int = 5) -> DataFrame:
+    """For each product, the ``k`` products that share most baskets with it.
+
+    A basket is the set of products sold (quantity above 0) under one store and transaction.  Ties
+    go to the companion in fewer baskets, then to the lower key.  ``confidence`` is the share of
+    the product's baskets that hold the companion, ``lift`` how many times more often that is than in all baskets.
+    """
+    baskets = computed_once(sales.where("quantity > 0").groupBy("store_business_key", "transaction_id")
+                            .agg(F.array_sort(F.collect_set("product_business_key")).alias("products")), "baskets")
+    held = baskets.select(F.explode("products").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    number = baskets.agg(F.count(F.lit(1)).alias("number"))
+    pairs = product_pairs(baskets)
+
+    def pair(one: str, other: str) -> Column:
+        return F.struct(F.col(one).alias("product_business_key"), F.col(other).alias("companion_business_key"))
+
+    both = pairs.select(F.explode(F.array(pair("a", "b"), pair("b", "a"))).alias("p"), "baskets_together").select("p.*", "baskets_together")
+    both = lookup(both, held.select(F.col("key").alias("companion_business_key"), F.col("n").alias("companion_n")), "companion_business_key")
+    order = Window.partitionBy("product_business_key").orderBy(F.desc("baskets_together"), "companion_n", "companion_business_key")
+    best = both.withColumn("companion_rank", F.row_number().over(order)).where(F.col("companion_rank") <= k)
+    best = lookup(best, held.withColumnRenamed("key", "product_business_key"), "product_business_key").crossJoin(F.broadcast(number))
+    together = F.col("baskets_together")
+    return best.select("product_business_key", "companion_business_key", "companion_rank", "baskets_together",
+                       (together / F.col("n")).alias("confidence"),
+                       (together.cast("double") * F.col("number") / (F.col("n").cast("double") * F.col("companion_n"))).alias("lift"))
+
+
+def bought_together_job(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return bought_together(load_fact_sales(Feeds.from_landing(spark, landing_dir)).rows)
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT store_business_key AS s, transaction_id AS t, product_business_key AS p
+           FROM (""" + LOAD_FACT_SALES_ROWS_SQL + """) WHERE quantity > 0),
+n AS (SELECT p, COUNT(*) AS n FROM b GROUP BY 1),
+pairs AS (SELECT x.p AS a, y.p AS c, COUNT(*) AS together FROM b x JOIN b y ON x.s = y.s AND x.t = y.t AND x.p <> y.p GROUP BY 1, 2),
+ranked AS (SELECT a, c, together, na.n AS na, nc.n AS nc,
+                  row_number() OVER (PARTITION BY a ORDER BY together DESC, nc.n, c) AS r
+           FROM pairs JOIN n na ON na.p = a JOIN n nc ON nc.p = c)
+SELECT a, c, CAST(r AS INTEGER), together, together / na,
+       together * CAST((SELECT COUNT(*) FROM (SELECT DISTINCT s, t FROM b)) AS DOUBLE) / (CAST(na AS DOUBLE) * nc)
+FROM ranked WHERE r <= 5
+"""

@@ -20,7 +20,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillhouse.plans.dimensions import LOAD_DIM_STORE_SQL, store_rows
 from tillhouse.plans.star import STAR_SALES_SQL, Feeds, product_attributes, star_sales
 from tillhouse.schemas import COORD, TOTAL
+from tillhouse.session import fresh_work_dir
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.store import TableStore
 
 CityPoint = tuple  # (city, latitude, longitude)
 _POINT = StructType([StructField("city", StringType()), StructField("latitude", COORD),
@@ -194,9 +196,16 @@ def city_drilldown(star: DataFrame, stores: DataFrame,
     return CityDrilldown(sales_by_month(star, cities), population_vs_sales(star, stores, cities))
 
 
+def write_city_drilldown(store: TableStore, feeds: Feeds, selection: Sequence[CityPoint] | None = None) -> None:
+    """Write both views of a pick as ``sales_by_month`` and ``population_vs_sales``, for the dashboard to read."""
+    views = city_drilldown(star_sales(feeds), store_rows(feeds.stores), selection)
+    store.write("city drilldown", {"sales_by_month": views.monthly, "population_vs_sales": views.population_vs_sales})
+
+
 def city_drilldown_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    feeds = Feeds.from_landing(spark, landing_dir)
-    return city_drilldown(star_sales(feeds), store_rows(feeds.stores)).monthly
+    store = TableStore(spark, fresh_work_dir(spark, "city-drilldown"))
+    write_city_drilldown(store, Feeds.from_landing(spark, landing_dir))
+    return store.read("sales_by_month")
 
 
 # -- dashboard_filter_members ------------------------------------------------

@@ -15,6 +15,7 @@ from tillhouse.plans.calendar import build_dim_date
 from tillhouse.plans.star import (
     PRODUCT_ATTRS, SALE_COLUMNS, STAR_SALES_SQL, Feeds, product_attributes, star_sales,
 )
+from tillhouse.plans.written import computed_once
 from tillhouse.schemas import TOTAL
 from tillhouse.sources.landing import Landing
 
@@ -98,7 +99,8 @@ def valid_sales(feeds: Feeds) -> DataFrame:
 
 
 def validate_stg_sales_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return validate_stg_sales(Feeds.from_landing(spark, landing_dir))
+    """Write the rejected lines to a quarantine table and return it."""
+    return computed_once(validate_stg_sales(Feeds.from_landing(spark, landing_dir)), "quarantine-sales")
 
 
 _CAL_DAY_SQL = ("(CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) BETWEEN DATE '2023-11-30' "
@@ -341,7 +343,7 @@ SELECT product_business_key, kept_business_key FROM k WHERE product_business_key
 def sales_lost_to_dedupe(feeds: Feeds) -> DataFrame:
     """Valid sale lines whose product key the raw attribute dedupe drops, per key."""
     dropped = dropped_products_by_dedupe(feeds.products).select("product_business_key")
-    lines = valid_sales(feeds).join(F.broadcast(dropped), "product_business_key", "left_semi")
+    lines = lookup(valid_sales(feeds), dropped, "product_business_key", "left_semi", bound=row_bound(feeds.products))
     return (lines.groupBy("product_business_key")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum(exact_amount("quantity", "unit_price")).cast(TOTAL).alias("total_amount")))

@@ -191,7 +191,7 @@ def _load_fact_sales(run: Build, step: str) -> None:
         fact = with_surrogate_keys(load.rows, dc, dp, ds)
     staged = store.stage(step, {"fact_sales": clustered_sales_layout(fact.select(*schemas.FACT_SALES.fieldNames())),
                                 "quarantine_sales": load.rejected},
-                         partition_by={"fact_sales": ["sale_year", "sale_month"]})
+                         partition_by={"fact_sales": ["sale_year", "sale_month"]}, options={"fact_sales": LOOKUP_FILTERS})
     written = staged.read("fact_sales")
     checks.require_all_empty(sales_fact_checks(written, dc, dp, ds) | {
         "fact_sales foreign key date_key": checks.orphan_references(written, "date_key", store.read("dim_date"), "date_key")})
@@ -274,6 +274,9 @@ def _load_summary(run: Build, step: str) -> None:
     run.store.commit(staged)
 
 
+#: Bloom filters let a lookup by customer or store skip the row groups that don't hold its key.
+LOOKUP_FILTERS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("customer_key", "store_key")}
+
 _SALES_FEEDS = ("stg_sales", "stg_customer", "stg_product", "stg_store")
 
 #: Each table's load and the landing tables it depends on, in the order in which they run.

@@ -33,7 +33,7 @@ def build_session(app_name: str = "tillhouse", master: str | None = None,
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     for k, v in conf.items():
-        if k.startswith("spark.sql."):
+        if spark.conf.isModifiable(k):  # the others only take effect when a session starts
             spark.conf.set(k, v)
     return spark
 

@@ -19,11 +19,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import first_per_group
+from tillhouse.session import fresh_work_dir
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.store import TableStore
 
 REVIEW_FIELDS = ["review_id", "review_date", "customer_business_key", "product_business_key",
                  "rating", "review_text", "sentiment_score"]
@@ -119,8 +122,16 @@ def read_reviews_json(feed: DataFrame) -> DataFrame:
     return usable(classify_reviews(feed)).select(*STAGED_COLUMNS)
 
 
+def stage_reviews(store: TableStore, feed: DataFrame) -> DataFrame:
+    """Replace the review staging table and the quarantine with what ``feed`` holds; returns the staged reviews."""
+    classified = classify_reviews(feed).persist(StorageLevel.MEMORY_AND_DISK)  # both tables share one parse
+    store.write("stage reviews", {"stg_reviews": staged_reviews(classified), "quarantine_reviews": rejected_reviews(classified)})
+    classified.unpersist()
+    return store.read("stg_reviews")
+
+
 def read_reviews_json_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return read_reviews_json(Landing(spark, landing_dir).review_feed)
+    return stage_reviews(TableStore(spark, fresh_work_dir(spark, "reviews")), Landing(spark, landing_dir).review_feed)
 
 
 def quarantine_review_feed(feed: DataFrame) -> DataFrame:
@@ -165,7 +176,9 @@ def upsert_stg_reviews(feed: DataFrame) -> DataFrame:
 
 
 def upsert_stg_reviews_job(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return upsert_stg_reviews(Landing(spark, landing_dir).review_feed)
+    store = TableStore(spark, fresh_work_dir(spark, "reviews"))
+    upsert_reviews_into(store, Landing(spark, landing_dir).review_feed)
+    return store.read("stg_reviews_upserted")
 
 
 def check_rating(staged: DataFrame) -> DataFrame:

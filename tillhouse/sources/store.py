@@ -72,13 +72,15 @@ class TableStore:
         return self.spark.read.parquet(*(load.path for load in loads))
 
     def stage(self, step: str, tables: dict[str, DataFrame], partition_by: dict[str, Sequence[str]] | None = None,
-              append: Sequence[str] = (), number: int | None = None) -> "StagedStep":
+              append: Sequence[str] = (), number: int | None = None,
+              options: dict[str, dict[str, str]] | None = None) -> "StagedStep":
         """Write every table of a step without marking it as finished.
 
         The returned :class:`StagedStep` reads the files back, so that checks run on what was
         written, and :meth:`commit` then makes the step visible.  Tables named in ``append``
         gain the rows, the others are replaced.  Loads are numbered on from the last
-        one unless the caller numbers them, as a stream does by its batches.
+        one unless the caller numbers them, as a stream does by its batches.  ``options`` are passed
+        to the tables' Parquet writers.
         """
         paths = {}
         for name, rows in tables.items():
@@ -92,7 +94,8 @@ class TableStore:
                 place = self._next_number(name) if number is None else number
                 folder = f"{self.root}/{name}/{place:012d}_{mode}_{_plain(step)}"
             paths[name] = f"{folder}/{len(tries):04d}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            writer = (rows.write.options(**(options or {}).get(name, {}))
+                      .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"))
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(paths[name])
