@@ -140,7 +140,8 @@ def count_links(vectors: DataFrame, components: DataFrame, similar: float = SIMI
         return pa.table({"vec_id": np.concatenate([ids[first], ids[second]]),
                          "n": np.concatenate([close.sum(1), close.sum(0)])})
 
-    return (dealt.groupBy("component", "i", "j").applyInArrow(count, "vec_id long, n long")
+    # Without this, all block pairs of a component would stay in the task that the join before has dealt it to.
+    return (dealt.repartition("component", "i", "j").groupBy("component", "i", "j").applyInArrow(count, "vec_id long, n long")
             .groupBy("vec_id").agg(F.sum("n").alias("n_links")))
 
 
