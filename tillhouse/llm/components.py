@@ -20,13 +20,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                     .distinct(), "links")
-    seen = None
     while True:
-        mark = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if mark == seen:
+        # In a star, each id but the centre has one link, which leads to the centre.
+        roles = (edges.select(F.col("u").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("centre"))
+                 .union(edges.select("v", F.lit(0), F.lit(1))).groupBy("id").agg(F.sum("up").alias("up"), F.max("centre").alias("centre")))
+        if roles.where("up + centre > 1").isEmpty():
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
                 edges.select("v", "v").distinct())
-        seen = mark
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
