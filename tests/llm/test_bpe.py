@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tillhouse.llm.bpe import encode_documents, token_digests, tokenizer, tokenizer_definition
-from tillhouse.llm.token_files import read_token_files, write_token_files
+from tillhouse.llm.token_files import library_encoder, read_token_files, write_token_files
 from tillhouse.session import fresh_work_dir
 
 TEXTS = [None, "", " \n", "Hello World's 12 tests!", "ΣΑΣ İ é\x1c\xa0x", "a<|endoftext|>b", "aaaa" * 5000, "same", "same"]
@@ -29,6 +29,14 @@ def test_automaton_encodes_and_decodes_like_the_library(library, text):
     assert own.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text(st.sampled_from("abcdeST 'H1½é\u0301İΣ日🎉\n\x1d\xa0.,</w|>"), max_size=20), max_size=8))
+def test_joined_chunks_encode_like_whole_texts(library, texts):
+    texts = [*texts, "a<|endoftext|>b"] if len(texts) == 5 else texts
+    encode, _ = library_encoder(tokenizer_definition())
+    assert [np.frombuffer(x, "<u4").tolist() for x in encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_documents_with_odd_texts(spark, library):
     df = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id long, text string, token_ids int")
     want = [library.encode(t or "", add_special_tokens=False).ids for t in TEXTS]

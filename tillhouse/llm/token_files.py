@@ -14,14 +14,17 @@ part alone and a document's global position is its part's base plus its offset.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +36,7 @@ from tillhouse.llm.tables import table, written
 from tillhouse.session import fresh_work_dir
 
 NO_ID = -(2 ** 63)  # stands for a null doc_id in the files
-MARK = "<|endoftext|>"
+JOINED_CHUNKS = 300
 
 
 @lru_cache(maxsize=2)
@@ -41,8 +44,10 @@ def library_encoder(definition: str) -> tuple[ChunkEncoder, int]:
     """Texts to 32-bit ids by the tokenizers library, and the number of ids; kept between a worker's tasks.
 
     White space only separates words for these tokenizers, so each distinct
-    chunk is encoded once: many chunks go as one text, with a special token
-    between them that shows where each one's ids end.
+    chunk is encoded once, and many chunks go as one text.  The last token of
+    each word is marked as such, so the number of words in a chunk, by the
+    tokenizer's own pattern, shows where its ids end.  Where the numbers don't
+    add up (special tokens, odd characters), each chunk goes alone.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -50,18 +55,26 @@ def library_encoder(definition: str) -> tuple[ChunkEncoder, int]:
     model = Tokenizer.from_str(definition)
     model.no_truncation()
     model.no_padding()
-    mark = model.token_to_id(MARK)
+    spec = json.loads(definition)
+    word_end = spec["model"]["end_of_word_suffix"]
+    pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+    words = regex.compile(pattern)
+    vocab = model.get_vocab()
+    ends_word = np.zeros(max(vocab.values()) + 1, bool)
+    ends_word[[i for token, i in vocab.items() if token.endswith(word_end)]] = True
 
     def encode(chunks: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(chunks), 1000):
-            some = chunks[start:start + 1000]
-            if any(MARK in c for c in some):
-                yield from (np.array(x.ids, "<u4").tobytes() for x in model.encode_batch(some, add_special_tokens=False))
-                continue
-            ids = np.array(model.encode_batch_fast([f" {MARK} ".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            ends = [*np.flatnonzero(ids == mark), len(ids)]
-            begins = [0, *(e + 1 for e in ends)]
-            yield from (ids[a:b].tobytes() for a, b in zip(begins, ends))
+        for start in range(0, len(chunks), JOINED_CHUNKS):
+            some = chunks[start:start + JOINED_CHUNKS]
+            text = " ".join(some)
+            ids = np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.concatenate([[0], np.flatnonzero(ends_word[ids]) + 1])
+            counts = [len(words.findall(c)) for c in unicodedata.normalize("NFC", text).lower().split(" ")]
+            if len(counts) == len(some) and sum(counts) == len(ends) - 1 and ends[-1] == len(ids):
+                bounds = ends[np.cumsum([0, *counts])].tolist()
+                yield from (ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:]))
+            else:
+                yield from (np.array(x.ids, "<u4").tobytes() for x in model.encode_batch_fast(some, add_special_tokens=False))
 
     return ChunkEncoder(encode, limit=1_000_000), model.get_vocab_size()
 
