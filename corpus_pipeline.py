@@ -27,14 +27,20 @@ def _free_name(docs: DataFrame, wish: str) -> str:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave the documents that are more likely not toxic than toxic."""
+    """Leave the documents that are more likely not toxic than toxic.
+
+    Null texts are judged like empty ones.
+    """
     model = fit_toxicity(labelled_texts(docs, table(spark, sf_dir, "labels"), "toxic"))
     score = _free_name(docs, "score")
     return score_toxicity(docs, model, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave the documents on the good side of the quality cut."""
+    """Leave the documents on the good side of the quality cut.
+
+    Null texts are judged like empty ones.
+    """
     model = fit_quality(labelled_texts(docs, table(spark, sf_dir, "labels"), "quality"))
     score = _free_name(docs, "score")
     return score_quality(docs, model, score).where(F.col(score) >= KEEP).select(*docs.columns)
@@ -62,7 +68,10 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace texts by token ids."""
+    """Replace texts by ``token_ids`` and their number, ``n_tokens``; earlier columns of these names give way.
+
+    Null and empty texts have no ids.
+    """
     return encode_documents(docs).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
