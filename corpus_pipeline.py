@@ -13,7 +13,7 @@ from tillhouse.llm.bpe import encode_documents
 from tillhouse.llm.jaccard_join import near_duplicates
 from tillhouse.llm.labelled import labelled_texts
 from tillhouse.llm.mixing import language_domains, mix_documents
-from tillhouse.llm.quality_rank import KEEP, fit_quality, score_quality
+from tillhouse.llm.quality_rank import KEEP, learn_quality, score_quality
 from tillhouse.llm.tables import table, written
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -41,7 +41,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null texts are judged like empty ones.
     """
-    model = fit_quality(labelled_texts(docs, table(spark, sf_dir, "labels"), "quality"))
+    model = learn_quality(docs, table(spark, sf_dir, "labels"))
     score = _free_name(docs, "score")
     return score_quality(docs, model, score).where(F.col(score) >= KEEP).select(*docs.columns)
 

@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tillhouse.llm.labelled import labelled_texts
 from tillhouse.llm.mixing import fit_domains, memberships, mix_documents
 from tillhouse.llm.outliers import judge_documents
-from tillhouse.llm.quality_rank import KEEP, fit_quality, score_quality
+from tillhouse.llm.quality_rank import KEEP, fit_quality, learn_quality, score_quality, text_statistics
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -44,6 +45,29 @@ def test_unseen_documents_are_told_apart(spark, docs, name, period, fit, score,
     assert score(docs, nothing).count() == 503 and score(docs.limit(0), nothing).count() == 0
 
 
+def test_quality_is_learned_from_every_pair(spark):
+    r = random.Random(12)
+    rows = [(prose(r, 30) + " a a" * r.randint(0, 4 + 3 * (i % 3 == 0)), int(i % 3 > 0)) for i in range(400)]
+    model = fit_quality(spark.createDataFrame(rows, "text string, label int"))
+    x, good = np.array([text_statistics(t) for t, _ in rows]), np.array([label == 1 for _, label in rows])
+    scale = np.where(x.std(0) < 1e-7, np.inf, x.std(0))
+    z, weights = (x - x.mean(0)) / scale, model.weights * np.where(np.isinf(scale), 0, scale)
+    apart = (z[good][:, None] - z[~good]).reshape(-1, z.shape[1])
+    slope = 1e-4 * weights - (apart / (1 + np.exp(apart @ weights))[:, None]).mean(0)
+    assert np.abs(weights).max() > 0.1 and np.abs(slope).max() < 5e-4
+    strengths = np.sort((x - model.mean) @ model.weights)
+    assert model.cut == pytest.approx(strengths[(~good).sum() - 1:(~good).sum() + 1].mean())
+
+
+def test_quality_is_learned_from_every_labelled_document(spark):
+    r = random.Random(13)
+    rows = [(i, prose(r, 30) + " a a" * r.randint(0, 4 + 3 * (i % 3 == 0)), int(i % 3 > 0)) for i in range(300)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    labels = texts.select("doc_id", "quality").unionByName(spark.createDataFrame([(None, 1), (3, None)], "doc_id long, quality int"))
+    model, expected = learn_quality(texts.drop("quality"), labels), fit_quality(texts.withColumnRenamed("quality", "label"))
+    assert model.weights == pytest.approx(expected.weights, rel=1e-6) and model.cut == pytest.approx(expected.cut, rel=1e-6)
+
+
 def test_outliers_are_rejected_and_prose_is_kept(docs):
     got = {r["doc_id"]: r for r in judge_documents(docs.where("doc_id <> 3").unionByName(docs.where("doc_id = 3"))).collect()}
     assert len(got) == 503

@@ -1,4 +1,4 @@
-"""Labelled texts for fitting classifiers: a bounded sample that is spread over the whole corpus."""
+"""Labels for fitting classifiers: all of them, or texts for a bounded sample that is spread over the whole corpus."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.llm.tables import written
 
 
+def known_labels(labels: DataFrame, label: str, learn_from: Column | None = None) -> DataFrame:
+    """(doc_id, label) of all rows that have both and that ``learn_from`` allows to be seen."""
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    if learn_from is not None:
+        usable = usable.where(learn_from)
+    return usable.select("doc_id", F.col(label).cast("int").alias("label"))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column | None = None,
                    max_rows: int = 20_000) -> DataFrame:
     """(text, label) of at most ``max_rows`` labelled documents, kept in the work folder.
@@ -18,10 +26,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, learn_from: C
     texts count as empty.  Only the sampled ids, whose number is bounded, are
     broadcast; the documents stay where they are.
     """
-    usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    if learn_from is not None:
-        usable = usable.where(learn_from)
-    sample = (usable.select("doc_id", F.col(label).cast("int").alias("label"))
+    sample = (known_labels(labels, label, learn_from)
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     return written(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                    .join(F.broadcast(sample), "doc_id").select("text", "label"), "labelled")
