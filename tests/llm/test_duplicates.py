@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from tillhouse.llm.embedding_dedup import near_duplicate_vectors
-from tillhouse.llm.jaccard_join import near_duplicates
+from tillhouse.llm.jaccard_join import find_cells, near_duplicates
 
 
 def components(links, ids):
@@ -70,6 +70,18 @@ def test_documents_of_stock_passages_match_brute_force(spark):
     assert sum(got[i] != c for i, c in enumerate(want)) == 0
 
 
+def test_points_far_apart_in_a_crowded_region_share_a_cell(spark):
+    """300 pairs whose signatures differ in 64 bits, so that few orders sort them side by side."""
+    r, rows = random.Random(5), []
+    for i in range(0, 3000, 2):
+        bits = np.array([r.getrandbits(1) for _ in range(256)], np.uint8)
+        other = bits.copy()
+        other[r.sample(range(256), 64 if i < 600 else 128)] ^= 1
+        rows += [(i + k, 400, [1], *np.packbits(b).view(np.int64).tolist()) for k, b in enumerate((bits, other))]
+    points = spark.createDataFrame(rows, "id long, n_shingles long, regions array<long>, bits0 long, bits1 long, bits2 long, bits3 long")
+    assert sorted(map(tuple, find_cells(points).collect())) == [(i, i - i % 2) for i in range(600)]
+
+
 def test_vectors_match_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((20, 16))
