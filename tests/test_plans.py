@@ -33,6 +33,20 @@ def test_large_dimension_path_salts_hot_keys_and_stays_exact(spark, odd):
         spark.conf.unset("tillhouse.skew.hotKeyRows")
 
 
+def test_lines_are_shuffled_before_they_get_attributes(spark, odd):
+    feeds = Feeds.from_landing(spark, odd)
+    limit = max(feeds.products.count(), feeds.stores.count())
+    while feeds.customers.count() <= limit:
+        feeds.customers = feeds.customers.union(feeds.customers)
+    spark.conf.set("tillhouse.broadcast.maxRows", str(limit))
+    try:
+        blocks = _formatted(star_sales(feeds)).split("\n\n")
+    finally:
+        spark.conf.unset("tillhouse.broadcast.maxRows")
+    shuffled = [b for b in blocks if ") Exchange" in b and "unit_price" in b]
+    assert shuffled and not any(c in b for b in shuffled for c in ("product_name", "city", "month_name"))
+
+
 def _formatted(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 

@@ -70,19 +70,38 @@ def lookup(fact: DataFrame, dim: DataFrame, on: Sequence[str] | str, how: str =
     return salted_join(fact, dim, on, how)
 
 
+def lookup_all(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, int | None]]) -> DataFrame:
+    """Join a fact to several (dimension, key, row bound) on equal keys.
+
+    Dimensions that need a shuffle come first, while the rows still lack the
+    attributes of the others, and hot keys are counted in the fact as given, so
+    no join is computed again for counting.
+    """
+    small = [fits_broadcast(dim, bound) for dim, _, bound in dims]
+    out = fact
+    for (dim, key, _), fits in zip(dims, small):
+        if not fits:
+            out = salted_join(out, dim, [key], counted=fact)
+    for (dim, key, _), fits in zip(dims, small):
+        if fits:
+            out = out.join(F.broadcast(dim), key)
+    return out
+
+
 def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",
-                hot_rows: int | None = None, salts: int | None = None) -> DataFrame:
+                hot_rows: int | None = None, salts: int | None = None, counted: DataFrame | None = None) -> DataFrame:
     """Shuffle join where keys with very many fact rows are split over ``salts`` tasks.
 
     Hot keys are found exactly by a map-side-combined count of the fact's key
     columns.  There are at most ``fact rows / hot_rows`` of them, so the list is
     bounded and broadcast.  Fact rows of a hot key get a salt from a hash of
     the whole row; the dimension rows of hot keys are copied once per salt.
+    ``counted`` holds the keys at least as often as ``fact`` and is cheaper to count.
     """
     on = list(on)
     hot_rows = hot_rows or _conf_int(fact, "tillhouse.skew.hotKeyRows", DEFAULT_HOT_KEY_ROWS)
     salts = salts or _conf_int(fact, "tillhouse.skew.salts", DEFAULT_SALTS)
-    hot = (fact.groupBy(*on).count().filter(F.col("count") >= hot_rows)
+    hot = ((fact if counted is None else counted).groupBy(*on).count().filter(F.col("count") >= hot_rows)
            .select(*on, F.lit(True).alias("_hot")))
     hot = F.broadcast(hot)
     # A NULL key matches nothing, so its rows may go anywhere.
@@ -95,4 +114,4 @@ def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "
          .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
                                         .otherwise(F.array(F.lit(0)))))
          .drop("_hot"))
-    return f.join(d, [*on, "_salt"], how).drop("_salt")
+    return f.join(d.hint("merge"), [*on, "_salt"], how).drop("_salt")

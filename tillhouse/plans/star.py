@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import exact_amount, parse_population
 from tillhouse.functions.text import title_case
 from tillhouse.operators.dedupe import earliest_per_key, newest_per_key
-from tillhouse.operators.lookup import lookup, row_bound
+from tillhouse.operators.lookup import lookup_all, row_bound
 from tillhouse.plans.calendar import CALENDAR_SQL, build_dim_date
 from tillhouse.plans.sqltext import POPULATION_SQL, TITLE_CASE_SQL
 from tillhouse.sources.landing import Landing
@@ -67,8 +67,8 @@ def star_sales(feeds: Feeds, calendar: DataFrame | None = None, product_name=Non
                store_population=None) -> DataFrame:
     """Star lines with calendar, product, customer and store attributes and ``amount``.
 
-    Joins run fact-first.  The calendar is bounded by its date range and is
-    broadcast; each dimension is broadcast only when its feed's row count
+    Joins run fact-first, those that shuffle before all others.  The calendar is bounded
+    by its date range and is broadcast; each dimension is broadcast only when its feed's row count
     proves it small, and otherwise shuffled with hot keys salted.
     ``product_name`` and ``store_population`` optionally transform those
     attributes on the dimension side, once per product or store rather than
@@ -82,7 +82,6 @@ def star_sales(feeds: Feeds, calendar: DataFrame | None = None, product_name=Non
         F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
         & F.col("customer_business_key").isNotNull() & F.col("product_business_key").isNotNull()
         & F.col("store_business_key").isNotNull() & F.col("date_key").isNotNull())
-    lines = lines.join(F.broadcast(cal), "date_key")
     name = F.col("product_name")
     products = product_attributes(feeds.products).select(
         "product_business_key", (product_name(name) if product_name else name).alias("product_name"),
@@ -95,10 +94,10 @@ def star_sales(feeds: Feeds, calendar: DataFrame | None = None, product_name=Non
         (store_population(population) if store_population else population).alias("population_text"))
     customers = customer_attributes(feeds.customers).select(
         "customer_business_key", F.col("country").alias("customer_country"))
-    lines = lookup(lines, products, "product_business_key", bound=row_bound(feeds.products))
-    lines = lookup(lines, stores, "store_business_key", bound=row_bound(feeds.stores))
-    lines = lookup(lines, customers, "customer_business_key", bound=row_bound(feeds.customers))
-    return lines.withColumn("amount", exact_amount("quantity", "unit_price"))
+    lines = lookup_all(lines, [(products, "product_business_key", row_bound(feeds.products)),
+                               (stores, "store_business_key", row_bound(feeds.stores)),
+                               (customers, "customer_business_key", row_bound(feeds.customers))])
+    return lines.join(F.broadcast(cal), "date_key").withColumn("amount", exact_amount("quantity", "unit_price"))
 
 
 def star_sales_job(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -186,8 +185,5 @@ def warehouse_star(store) -> DataFrame:
     stores = store.read("dim_store").select("store_key", "store_business_key", "city",
                                             F.col("country").alias("store_country"), "latitude", "longitude",
                                             F.col("population").alias("population_text"))
-    lines = fact.join(F.broadcast(cal), "date_key")
-    lines = lookup(lines, prod, "product_key")
-    lines = lookup(lines, stores, "store_key")
-    lines = lookup(lines, cust, "customer_key")
-    return lines.withColumn("amount", exact_amount("quantity", "unit_price"))
+    lines = lookup_all(fact, [(prod, "product_key", None), (stores, "store_key", None), (cust, "customer_key", None)])
+    return lines.join(F.broadcast(cal), "date_key").withColumn("amount", exact_amount("quantity", "unit_price"))
