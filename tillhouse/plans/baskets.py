@@ -88,17 +88,16 @@ def customer_cohorts(star: DataFrame, stg_customer: DataFrame) -> DataFrame:
     """Star revenue by the month a customer first appeared in the customer feed and the month of sale.
 
     ``buyers`` counts distinct customers.  Lines are first summed per
-    (cohort, sale month, customer), so the distinct count is a plain count
-    of pre-aggregated rows and a very busy customer (the guest account)
-    costs one partial row per task.
+    (sale month, customer), so the distinct count is a plain count of
+    pre-aggregated rows, only these meet the customers' first months, and a very
+    busy customer (the guest account) costs one partial row per task.
     """
     first = (stg_customer.filter(F.col("customer_business_key").isNotNull()).groupBy("customer_business_key")
              .agg(F.min("load_timestamp").alias("_first")))
-    lines = lookup(star, first, "customer_business_key", bound=row_bound(stg_customer))
-    cohort = [F.year("_first").alias("cohort_year"), F.month("_first").alias("cohort_month")]
-    per_buyer = lines.groupBy(*cohort, "year_number", "month_number", "customer_business_key").agg(
+    per_buyer = star.groupBy("year_number", "month_number", "customer_business_key").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s"))
-    return (per_buyer.groupBy("cohort_year", "cohort_month", "year_number", "month_number")
+    cohort = [F.year("_first").alias("cohort_year"), F.month("_first").alias("cohort_month")]
+    return (per_buyer.join(first, "customer_business_key").groupBy(*cohort, "year_number", "month_number")
             .agg(F.count(F.lit(1)).alias("buyers"), F.sum("n").alias("lines"),
                  F.sum("s").cast(TOTAL).alias("total_sales")))
 
