@@ -2,12 +2,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tillhouse.llm.bpe import encode_documents, token_digests, tokenizer, tokenizer_definition
+from tillhouse.llm.bpe import encode_documents, token_digests, token_lists, tokenizer, tokenizer_definition
 from tillhouse.llm.token_files import library_encoder, read_token_files, write_token_files
 from tillhouse.session import fresh_work_dir
 
@@ -45,6 +46,14 @@ def test_documents_with_odd_texts(spark, library):
     assert token_digests(df.limit(0)).count() == 0
 
 
+def test_tokens_are_handed_on_before_a_batch_ends(library):
+    batches = [pa.array(["some words " * 20, None, "more", "words " * 50]), pa.array([], pa.string()), pa.array(["last"])]
+    lists = list(token_lists(batches, tokenizer(tokenizer_definition()).encode, chars=200))
+    assert [len(x) for x in lists] == [1, 3, 1]
+    want = [library.encode(t or "", add_special_tokens=False).ids for b in batches for t in b.to_pylist()]
+    assert [ids for x in lists for ids in x.to_pylist()] == want
+
+
 def test_token_files_read_back(spark, library):
     df = spark.createDataFrame([(100 - i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").repartition(3)
     folder = fresh_work_dir(spark, "token-files")

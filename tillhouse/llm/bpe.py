@@ -25,11 +25,10 @@ import os
 import re
 import struct
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -198,6 +197,15 @@ def tokenizer_definition(path: str | None = None) -> str:
         return f.read()
 
 
+def token_lists(batches: Iterable[pa.Array], encode: Callable[[list[str]], list[bytes]],
+                chars: int = 1_000_000) -> Iterator[pa.Array]:
+    """Token ids of each text, handed on after about ``chars`` characters, so that no worker holds those of a whole batch."""
+    for _, texts in text_slices((pa.record_batch({"text": b}) for b in batches), chars=chars):
+        coded = encode(texts)
+        ends = np.cumsum([0, *(len(x) // 4 for x in coded)])
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4"), pa.int32()))
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, text: str = "text") -> DataFrame:
     """Replace the text column by ``token_ids`` (array of int), on every row; a null text has no tokens.
 
@@ -206,13 +214,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, text: s
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_path))
 
-    @F.pandas_udf("array<int>")
-    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = tokenizer(spec.value).encode
-        for texts in batches:
-            yield pd.Series([np.frombuffer(x, "<u4").astype("i4")
-                             for _, some in text_slices([pa.record_batch({"text": pa.array(texts, pa.string())})])
-                             for x in encode(some)], dtype=object)
+    @F.arrow_udf("array<int>")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from token_lists(batches, tokenizer(spec.value).encode)
 
     return docs.withColumn("token_ids", token_ids(F.col(text))).drop(text)
 
