@@ -9,7 +9,6 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
 from tillhouse.plans.facts import FACT_ROW_COLUMNS, LOAD_FACT_SALES_ROWS_SQL, with_business_keys
 from tillhouse.plans.warehouse import build_warehouse
 from tillhouse.session import fresh_work_dir
@@ -71,35 +70,37 @@ CONSTRAINTS = {
     "fact_reviews": {"unique": ["review_key"], "reference": ["date_key", "customer_key", "product_key"], "range": ["rating"]},
 }
 
+#: The dimension that each reference names a row of.
+REFERENCED = {"date_key": "dim_date", "customer_key": "dim_customer", "store_key": "dim_store", "product_key": "dim_product"}
+
+
+def _constraint(tables: dict[str, DataFrame], rule: str, table: str, column: str) -> DataFrame:
+    """The row of one constraint: its column's values are counted under their own type, then judged by value."""
+    rows = tables[table].where("is_current") if rule == "one_current" else tables[table]
+    values = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    missing = F.col(column).isNull()
+    if rule == "reference":
+        known = tables[REFERENCED[column]].where(F.col(column).isNotNull()).select(column).distinct()
+        values, broken = values.join(known.withColumn("known", F.lit(True)), column, "left"), F.col("known").isNull()
+    elif rule == "range":
+        broken = ~missing & ~F.col(column).between(1, 5)
+    elif rule == "required":
+        broken = missing
+    else:
+        broken = missing | (F.col("n") > 1)
+    return values.agg(F.count(column).alias("distinct_values"), F.coalesce(F.sum(F.when(broken, F.col("n"))), F.lit(0)).alias("violations")).select(
+        F.lit(rule).alias("rule"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "distinct_values", "violations")
+
 
 def check_warehouse_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per declared constraint with its distinct values and the number of rows that break it.
 
-    Each table is scanned once: its constrained columns become (rule, column, value) rows, counted
-    together before anything is shuffled.  Of a value that must be unique, all rows
+    Each constraint reads only its own column, and references meet their dimension as counted
+    values, so no row is copied per constraint.  Of a value that must be unique, all rows
     that share it count.  A NULL breaks every rule but that of the rating.
     """
-    counted = []
-    for table, rules in CONSTRAINTS.items():
-        checked = [F.when(F.col("is_current") if rule == "one_current" else F.lit(True), F.struct(
-            F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")))
-            for rule, columns in rules.items() for column in columns]
-        counted.append(tables[table].select(F.explode(F.array_compact(F.array(*checked))).alias("c")).select(F.lit(table).alias("table_name"), "c.*")
-                       .groupBy("table_name", "rule", "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    values = reduce(DataFrame.union, counted)
-    names = {"date_key": "dim_date", "customer_key": "dim_customer", "store_key": "dim_store", "product_key": "dim_product"}
-    known = reduce(DataFrame.union, (tables[dim].select(F.lit("reference").alias("rule"), F.lit(key).alias("column_name"),
-                                                        F.col(key).cast("string").alias("value")).distinct() for key, dim in names.items()))
-    values = lookup(values, known.withColumn("known", F.lit(True)), ["rule", "column_name", "value"], "left")
-    rule, missing = F.col("rule"), F.col("value").isNull()
-    broken = (F.when(rule == "range", ~missing & ~F.col("value").cast("int").between(1, 5))
-              .when(missing, True).when(rule.isin("unique", "one_current"), F.col("n") > 1)
-              .when(rule == "reference", F.col("known").isNull()).otherwise(False))
-    found = values.groupBy("rule", "table_name", "column_name").agg(
-        F.count("value").alias("distinct_values"), F.sum(F.when(broken, F.col("n")).otherwise(0)).alias("violations"))
-    declared = [(rule, table, column) for table, rules in CONSTRAINTS.items() for rule, columns in rules.items() for column in columns]
-    declared = values.sparkSession.createDataFrame(declared, "rule string, table_name string, column_name string")
-    return (declared.join(found, declared.columns, "left").na.fill(0, ["distinct_values", "violations"]))
+    return reduce(DataFrame.union, (_constraint(tables, rule, table, column) for table, rules in CONSTRAINTS.items()
+                                    for rule, columns in rules.items() for column in columns))
 
 
 def check_warehouse_constraints_job(spark: SparkSession, landing_dir: str) -> DataFrame:
