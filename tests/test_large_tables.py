@@ -24,3 +24,12 @@ def test_constraints_copy_no_row(spark):
     found = enquiries.check_warehouse_constraints(tables)
     assert "Generate" not in plan(found)
     assert [(r.distinct_values, r.violations) for r in found.collect()] == [(0, 0)] * 21
+
+
+def test_amounts_are_summed_before_they_meet_a_dimension(spark):
+    fact = spark.createDataFrame([(1, 90, 2, Decimal(3)), (2, 90, 1, Decimal(4)), (3, 91, 1, Decimal(5))],
+                                 "sales_key long, store_key long, quantity int, unit_price decimal(10,2)")
+    stores = spark.createDataFrame([(90, 3, "Aa", "X"), (91, 4, "Bb", "X")], "store_key long, store_business_key long, city string, country string")
+    stores = stores.selectExpr("*", "0 AS latitude", "0 AS longitude", "0 AS population")
+    store = SimpleNamespace(read={"fact_sales": fact, "dim_store": stores}.get)
+    assert {(r.city, r.amount) for r in star.warehouse_star(store, ["store"], summed=True).collect()} == {("Aa", 10), ("Bb", 5)}

@@ -9,6 +9,7 @@ dashboards read star lines so that they do not pay for a full warehouse load.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,24 +167,28 @@ FROM star
 """
 
 
-def warehouse_star(store) -> DataFrame:
+def warehouse_star(store, dimensions: Sequence[str] = ("date", "product", "store", "customer"), summed: bool = False) -> DataFrame:
     """Star lines from a built warehouse: the written fact joined to its dimensions by surrogate key.
 
     Gives the columns reports read (calendar parts, amount, product,
     customer and store attributes) without recomputing any feed dedupe.
     The fact is partitioned by sale month, so a report filtered on dates
     prunes whole partitions.  Dimension joins broadcast only when the
-    dimension's row count is below the broadcast limit.
+    dimension's row count is below the broadcast limit.  Every line has a row in each
+    dimension, so naming only some ``dimensions`` loses none.  ``summed`` gives one row per
+    combination of their keys, with the sum of its lines' amounts.
     """
-    fact = store.read("fact_sales")
-    cal = store.read("dim_date").select("date_key", "full_date", "year_number", "quarter_number", "month_number",
-                                         "month_name", "day_of_week", "is_weekend")
-    prod = store.read("dim_product").select("product_key", "product_business_key", "product_name", "category",
-                                            "subcategory")
-    cust = store.read("dim_customer").select("customer_key", "customer_business_key",
-                                             F.col("country").alias("customer_country"))
-    stores = store.read("dim_store").select("store_key", "store_business_key", "city",
-                                            F.col("country").alias("store_country"), "latitude", "longitude",
-                                            F.col("population").alias("population_text"))
-    lines = lookup_all(fact, [(prod, "product_key", None), (stores, "store_key", None), (cust, "customer_key", None)])
-    return lines.join(F.broadcast(cal), "date_key").withColumn("amount", exact_amount("quantity", "unit_price"))
+    fact = store.read("fact_sales").withColumn("amount", exact_amount("quantity", "unit_price"))
+    if summed:
+        fact = fact.groupBy(*(f"{d}_key" for d in dimensions)).agg(F.sum("amount").alias("amount"))
+    columns = {"product": ["product_business_key", "product_name", "category", "subcategory"],
+               "store": ["store_business_key", "city", F.col("country").alias("store_country"), "latitude", "longitude",
+                         F.col("population").alias("population_text")],
+               "customer": ["customer_business_key", F.col("country").alias("customer_country")]}
+    lines = lookup_all(fact, [(store.read(f"dim_{d}").select(f"{d}_key", *columns[d]), f"{d}_key", None)
+                              for d in columns if d in dimensions])
+    if "date" in dimensions:
+        cal = store.read("dim_date").select("date_key", "full_date", "year_number", "quarter_number", "month_number",
+                                            "month_name", "day_of_week", "is_weekend")
+        lines = lines.join(F.broadcast(cal), "date_key")
+    return lines

@@ -13,9 +13,14 @@ from tillhouse.plans.warehouse import build_warehouse
 from tillhouse.session import fresh_work_dir
 from tillhouse.sources.store import TableStore
 
-REPORTS = (reports.revenue_time_rollup, reports.store_rank_by_country, reports.revenue_by_geography,
-           reports.revenue_by_weekday, reports.top_products, reports.category_month_average,
-           reports.customer_segments, reports.category_cube, reports.annual_growth)
+#: Each report with the dimensions it reads.
+REPORTS = {
+    reports.revenue_time_rollup: ("date",), reports.store_rank_by_country: ("store",), reports.revenue_by_geography: ("store",),
+    reports.revenue_by_weekday: ("date",), reports.top_products: ("product",), reports.category_month_average: ("date", "product"),
+    reports.customer_segments: ("customer",), reports.category_cube: ("product",), reports.annual_growth: ("date",)}
+
+#: Reports that average over sale lines; the others only add up amounts.
+LINE_AVERAGES = (reports.category_month_average, reports.category_cube)
 
 COLUMNS = {
     "year_number": "int", "quarter_number": "int", "month_number": "int", "month_name": "string",
@@ -30,12 +35,12 @@ COLUMNS = {
 def warehouse_reports(store: TableStore) -> DataFrame:
     """The rows of all revenue reports, each with its report's name; columns a report lacks are NULL.
 
-    The sales fact is joined to the dimension rows its surrogate keys name.
+    The sales fact is joined to the dimension rows its surrogate keys name, for each report to
+    the dimensions it reads.  Where a report only adds up amounts, these are summed by
+    surrogate key before the join, so that no sale line is shuffled for it.
     """
-    star = warehouse_star(store)
-
     def labelled(report) -> DataFrame:
-        rows = report(star)
+        rows = report(warehouse_star(store, REPORTS[report], summed=report not in LINE_AVERAGES))
         return rows.select(F.lit(report.__name__).alias("report"), *(
             (F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in COLUMNS.items()))
 
