@@ -33,3 +33,13 @@ def test_amounts_are_summed_before_they_meet_a_dimension(spark):
     stores = stores.selectExpr("*", "0 AS latitude", "0 AS longitude", "0 AS population")
     store = SimpleNamespace(read={"fact_sales": fact, "dim_store": stores}.get)
     assert {(r.city, r.amount) for r in star.warehouse_star(store, ["store"], summed=True).collect()} == {("Aa", 10), ("Bb", 5)}
+
+
+def test_fingerprints_tell_tables_apart(spark):
+    def of(*rows):
+        return checks.fingerprint(spark.createDataFrame(rows, "a string, b string")).first()
+
+    some = of(("x", None), ("x", None), ("y", ""))
+    assert some == of(("y", ""), ("x", None), ("x", None))
+    for other in ([("x", None), ("y", ""), ("y", "")], [(None, "x"), (None, "x"), ("y", "")], [("x", None), ("x", None), ("y", None)], [("x", None), ("y", "")]):
+        assert some != of(*other)

@@ -97,6 +97,19 @@ def history_problems(dim: DataFrame, key: str) -> DataFrame:
     return (g.select(key, F.explode(F.filter(problems, lambda x: x.isNotNull())).alias("problem")))
 
 
+def fingerprint(df: DataFrame) -> DataFrame:
+    """One row that is equal for two tables of the same columns when they hold the same rows equally often.
+
+    Each row gives two 64-bit hashes of all its values and of which are NULL; their halves are added up, so
+    neither order nor partitioning matters and no row is shuffled.  Tables that
+    differ in any value or number of repeats get equal sums with a chance of about 2^-128.
+    """
+    nulls = [F.col(c).isNull() for c in df.columns]
+    halves = [half for seed in (1, 2) for h in [F.xxhash64(F.lit(seed), *nulls, *df.columns)]
+              for half in (F.shiftright(h, 32), F.shiftright(F.shiftleft(h, 32), 32))]
+    return df.agg(F.count(F.lit(1)).alias("row_count"), *(F.coalesce(F.sum(h), F.lit(0)).alias(f"sum_{i}") for i, h in enumerate(halves)))
+
+
 def require_empty(df: DataFrame, what: str) -> None:
     """Raise :class:`IntegrityError` when a check found rows (reads at most one row)."""
     if df.limit(1).count():

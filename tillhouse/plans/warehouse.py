@@ -452,14 +452,14 @@ def export_star_csv(store: TableStore, out_dir: str) -> DataFrame:
 
 
 def read_star_csv(store: TableStore, out_dir: str) -> DataFrame:
-    """The exports read back with declared types, compared with the written tables as multisets."""
+    """The exports read back with declared types, compared with the written tables as multisets by their fingerprints."""
     spark = store.spark
     rows = []
     for name in EXPORTED:
         back = files.read_table_csv(spark, f"{out_dir}/{name}", _export_schema(name))
         orig = store.read(name).select(*_export_schema(name).fieldNames())
-        same = back.exceptAll(orig).limit(1).count() == 0 and orig.exceptAll(back).limit(1).count() == 0
-        rows.append((name, back.count(), same))
+        found, written = checks.fingerprint(back).union(checks.fingerprint(orig)).collect()
+        rows.append((name, found.row_count, found == written))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, matches boolean")
 
 
