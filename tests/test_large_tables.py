@@ -43,3 +43,14 @@ def test_fingerprints_tell_tables_apart(spark):
     assert some == of(("y", ""), ("x", None), ("x", None))
     for other in ([("x", None), ("y", ""), ("y", "")], [(None, "x"), (None, "x"), ("y", "")], [("x", None), ("x", None), ("y", None)], [("x", None), ("y", "")]):
         assert some != of(*other)
+
+
+def test_validation_and_surrogate_keys_share_their_joins(spark):
+    customers = spark.createDataFrame([(70, 1, False), (71, 1, True)], "customer_key long, customer_business_key long, is_current boolean")
+    products = spark.createDataFrame([(80, 2, True)], "product_key long, product_business_key long, is_current boolean")
+    stores = spark.createDataFrame([(90, 3)], "store_key long, store_business_key long")
+    keyed = facts.keyed_sales(feeds(spark), customers, products, stores)
+    assert plan(keyed).count("Join LeftOuter") == 7  # the calendar, and per dimension one with lines and one of its keys
+    assert {(r.reason, r.customer_business_key, r.customer_key, r.store_key, r.product_key) for r in keyed.collect()} == {
+        (None, None, 71, 90, 80), ("unknown_customer", 5, None, 90, 80)}
+    assert [(r.customer_key, r.total_amount) for r in facts.loaded_lines(keyed).collect()] == [(71, Decimal("3.00"))]

@@ -47,11 +47,6 @@ def load_fact_sales(feeds: Feeds) -> FactLoad:
     quarantine instead of failing the whole load.
     """
     flagged = with_known_flags(_keyed_feeds(feeds)).withColumn("reason", rejection_reason())
-    return fact_load_from_flagged(flagged)
-
-
-def fact_load_from_flagged(flagged: DataFrame) -> FactLoad:
-    """Split flagged, keyed lines into loaded rows, quarantine and all rejected lines."""
     rows = (flagged.filter(F.col("reason").isNull())
             .withColumn("total_amount", line_amount("quantity", "unit_price"))
             .select(*FACT_ROW_COLUMNS))
@@ -61,21 +56,26 @@ def fact_load_from_flagged(flagged: DataFrame) -> FactLoad:
     return FactLoad(rows, quarantine, rejected)
 
 
-def flagged_sales(feeds: Feeds) -> DataFrame:
-    """Staged lines with their line identity and first failing rule (NULL when valid)."""
-    return with_known_flags(_keyed_feeds(feeds)).withColumn("reason", rejection_reason())
-
+def keyed_sales(feeds: Feeds, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Staged lines with their line identity, first failing rule and the surrogate keys of current dimension rows.
 
-def with_surrogate_keys(rows: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
-                        dim_store: DataFrame) -> DataFrame:
-    """Swap business keys for the surrogate keys of the current dimension rows."""
-    cust = dim_customer.filter(F.col("is_current")).select("customer_business_key", "customer_key")
-    prod = dim_product.filter(F.col("is_current")).select("product_business_key", "product_key")
-    store = dim_store.select("store_business_key", "store_key")
-    out = lookup(rows, prod, "product_business_key")
-    out = lookup(out, store, "store_business_key")
-    out = lookup(out, cust, "customer_business_key")
-    return out
+    Validation and surrogate keys share one join per dimension.  What only rejected lines need,
+    business keys and load time, is NULL in valid lines (``reason`` is NULL), which keeps them narrow.
+    """
+    surrogates = {
+        "customer_business_key": dim_customer.filter("is_current").select("customer_business_key", "customer_key"),
+        "product_business_key": dim_product.filter("is_current").select("product_business_key", "product_key"),
+        "store_business_key": dim_store.select("store_business_key", "store_key")}
+    flagged = with_known_flags(_keyed_feeds(feeds), surrogates).withColumn("reason", rejection_reason())
+    rejected_only = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in (*surrogates, "load_timestamp")]
+    return flagged.select("sales_key", "date_key", "customer_key", "store_key", "product_key", "transaction_id",
+                          "quantity", "unit_price", "reason", *rejected_only)
+
+
+def loaded_lines(keyed: DataFrame) -> DataFrame:
+    """The sales fact of :func:`keyed_sales`: valid lines whose keys all have a current dimension row."""
+    return (keyed.filter("reason IS NULL").dropna(subset=["customer_key", "store_key", "product_key"])
+            .withColumn("total_amount", line_amount("quantity", "unit_price")))
 
 
 def with_business_keys(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

@@ -53,17 +53,20 @@ def calendar_flag(lines: DataFrame, calendar: DataFrame | None = None) -> DataFr
     return lines.join(F.broadcast(days), "date_key", "left")
 
 
-def with_known_flags(feeds: Feeds) -> DataFrame:
+def with_known_flags(feeds: Feeds, surrogates: dict[str, DataFrame] | None = None) -> DataFrame:
     """Staged lines flagged for validation.
 
     ``_known_<key>`` per reference column is NULL when the key is unknown to
     its feed, and ``_calendar_day`` is NULL when the date key is not a
-    calendar day.
+    calendar day.  ``surrogates`` gives, for a reference column, its values with the surrogate
+    keys that lines take along in the same join (NULL where there is none).
     """
     lines = calendar_flag(feeds.sales)
     for col, (keys, bound) in known_keys(feeds).items():
         flag = "_known_" + col
         keys = keys.filter(F.col(col).isNotNull()).withColumn(flag, F.lit(True))
+        if surrogates:
+            keys = keys.join(surrogates[col], col, "left")
         lines = lookup(lines, keys, col, "left", bound=bound)
     return lines
 

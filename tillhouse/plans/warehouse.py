@@ -26,11 +26,12 @@ from tillhouse.plans.dimensions import load_dim_store
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.scd import DimensionSpec
 from tillhouse.plans.facts import (
-    FACT_ROW_COLUMNS, REVIEW_FACT_COLUMNS, fact_load_from_flagged, flagged_sales, load_fact_reviews, load_fact_sales,
-    load_fact_sales_all_versions, sales_fact_checks, with_business_keys, with_surrogate_keys, with_version_keys,
+    FACT_ROW_COLUMNS, REVIEW_FACT_COLUMNS, keyed_sales, load_fact_reviews, load_fact_sales,
+    load_fact_sales_all_versions, loaded_lines, sales_fact_checks, with_business_keys, with_version_keys,
 )
 from tillhouse.plans.history import CUSTOMER, DEFAULT_LOAD_TS, PRODUCT, continued_history, merged_batch
-from tillhouse.plans.star import Feeds
+from tillhouse.plans.quality import validate_stg_sales
+from tillhouse.plans.star import SALE_COLUMNS, Feeds
 from tillhouse.plans.written import computed_once
 from tillhouse.schemas import TOTAL
 from tillhouse.session import fresh_work_dir
@@ -183,14 +184,15 @@ def _load_fact_sales(run: Build, step: str) -> None:
     store, land = run.store, run.land
     feeds = Feeds(land.stg_sales, land.stg_customer, land.stg_product, land.stg_store)
     dc, dp, ds = store.read("dim_customer"), store.read("dim_product"), store.read("dim_store")
-    # Lines are flagged once; the fact, its range partitioning and the quarantine read the files.
-    load = fact_load_from_flagged(computed_once(flagged_sales(feeds), "flagged-sales"))
     if run.versions == "all":
         fact = with_version_keys(load_fact_sales_all_versions(feeds, dc, dp), dc, dp, ds)
+        rejected = validate_stg_sales(feeds)
     else:
-        fact = with_surrogate_keys(load.rows, dc, dp, ds)
+        # Lines meet the dimensions once; the fact, its range partitioning and the quarantine read the files.
+        keyed = computed_once(keyed_sales(feeds, dc, dp, ds), "keyed-sales")
+        fact, rejected = loaded_lines(keyed), keyed.filter("reason IS NOT NULL").select(*SALE_COLUMNS, "reason")
     staged = store.stage(step, {"fact_sales": clustered_sales_layout(fact.select(*schemas.FACT_SALES.fieldNames())),
-                                "quarantine_sales": load.rejected},
+                                "quarantine_sales": rejected},
                          partition_by={"fact_sales": ["sale_year", "sale_month"]}, options={"fact_sales": LOOKUP_FILTERS})
     written = staged.read("fact_sales")
     checks.require_all_empty(sales_fact_checks(written, dc, dp, ds) | {
