@@ -54,3 +54,11 @@ def test_validation_and_surrogate_keys_share_their_joins(spark):
     assert {(r.reason, r.customer_business_key, r.customer_key, r.store_key, r.product_key) for r in keyed.collect()} == {
         (None, None, 71, 90, 80), ("unknown_customer", 5, None, 90, 80)}
     assert [(r.customer_key, r.total_amount) for r in facts.loaded_lines(keyed).collect()] == [(71, Decimal("3.00"))]
+
+
+def test_lines_are_repeated_for_versions_after_all_joins(spark):
+    customers = spark.createDataFrame([(1, 1), (1, 2)], "customer_business_key long, version int")
+    products = spark.createDataFrame([(2, 1), (2, 2), (2, 3)], "product_business_key long, version int")
+    rows = facts.load_fact_sales_all_versions(feeds(spark), customers, products)
+    assert plan(rows).rindex("Generate") < plan(rows).index("Join")
+    assert sorted((r.customer_version, r.product_version) for r in rows.collect()) == [(c, p) for c in (1, 2) for p in (1, 2, 3)]

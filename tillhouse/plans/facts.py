@@ -15,7 +15,9 @@ from tillhouse.operators.keys import row_identity
 from tillhouse.operators.lookup import lookup, row_bound
 from tillhouse.plans.calendar import CALENDAR_END, CALENDAR_START
 from tillhouse.plans.history import DEFAULT_LOAD_TS, customer_history, product_history
-from tillhouse.plans.quality import SALE_COLUMNS, VALIDATE_STG_SALES_SQL, rejection_reason, with_known_flags
+from tillhouse.plans.quality import (
+    SALE_COLUMNS, VALIDATE_STG_SALES_SQL, calendar_flag, known_keys, rejection_reason, with_known_flags,
+)
 from tillhouse.plans.reports import REVENUE_TIME_ROLLUP_SQL
 from tillhouse.plans.star import Feeds
 from tillhouse.plans.written import load_table
@@ -114,14 +116,20 @@ def load_fact_sales_all_versions(feeds: Feeds, customer_dim: DataFrame | None =
 
     Each valid line repeats once per (customer version, product version) of
     its keys, which inflates revenue; it reproduces the legacy load for comparison.
+    Lines meet each key's list of versions and are repeated only after all joins.
     """
     cust = customer_dim if customer_dim is not None else customer_history(feeds.customers).dimension
     prod = product_dim if product_dim is not None else product_history(feeds.products).dimension
-    rows = load_fact_sales(feeds).rows.drop("sales_key")
-    cv = cust.select("customer_business_key", F.col("version").alias("customer_version"))
-    pv = prod.select("product_business_key", F.col("version").alias("product_version"))
-    out = lookup(rows, pv, "product_business_key", bound=row_bound(feeds.products))
-    out = lookup(out, cv, "customer_business_key", bound=row_bound(feeds.customers))
+    lines = (calendar_flag(feeds.sales).filter(F.col("_calendar_day") & F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+             .select(*FACT_ROW_COLUMNS[1:-1]))
+    stores, bound = known_keys(feeds)["store_business_key"]
+    out = lookup(lines, stores, "store_business_key", "left_semi", bound=bound)
+    for dim, name in ((cust, "customer"), (prod, "product")):
+        versions = dim.groupBy(f"{name}_business_key").agg(F.sort_array(F.collect_list("version"), asc=False).alias(f"{name}_version"))
+        out = lookup(out, versions, f"{name}_business_key")
+    out = out.withColumn("total_amount", line_amount("quantity", "unit_price"))
+    for name in ("product", "customer"):
+        out = out.withColumn(f"{name}_version", F.explode(f"{name}_version"))
     return row_identity(out, "sales_key").select(*FACT_ROW_COLUMNS, "customer_version", "product_version")
 
 
