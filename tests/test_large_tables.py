@@ -3,8 +3,10 @@
 from decimal import Decimal
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from tillhouse import schemas
-from tillhouse.operators import checks
+from tillhouse.operators import checks, lookup
 from tillhouse.plans import enquiries, facts, star
 
 
@@ -62,3 +64,29 @@ def test_lines_are_repeated_for_versions_after_all_joins(spark):
     rows = facts.load_fact_sales_all_versions(feeds(spark), customers, products)
     assert plan(rows).rindex("Generate") < plan(rows).index("Join")
     assert sorted((r.customer_version, r.product_version) for r in rows.collect()) == [(c, p) for c in (1, 2) for p in (1, 2, 3)]
+
+
+def test_large_dimensions_share_one_shuffle_of_the_fact(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "CELL_ROWS", (10, 1000))  # a grid of several cells
+    # Key 0 of each dimension is hot, some keys are NULL and some unknown.
+    keys = {k: F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % n == 1, None).otherwise(F.col("id") % n) for k, n in (("a", 50), ("b", 31), ("c", 17))}
+    fact = spark.range(4000).withColumns(keys).localCheckpoint()
+    dims = [(spark.range(n).select(F.col("id").alias(k), (F.col("id") * 10).alias(f"{k}_key")), k, n) for k, n in (("a", 45), ("b", 31), ("c", 9))]
+    want = {how: fact for how in ("left", "inner")}
+    for how in want:
+        for dim, key, _ in dims:
+            want[how] = want[how].join(dim, key, how)
+    limits = {"tillhouse.broadcast.maxRows": "10", "tillhouse.skew.hotKeyRows": "1000"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        for how, rows in want.items():
+            found = lookup.lookup_in_cells(fact, dims, how)
+            steps = found._jdf.queryExecution().executedPlan().toString()
+            assert steps.count("Exchange shufflepartitionid") == 3 and "ENSURE_REQUIREMENTS" not in steps.replace("BroadcastExchange", "")
+            cells = {r[0]: r[1] for r in found.groupBy(F.spark_partition_id()).count().collect()}
+            assert len(cells) > 4 and max(cells.values()) < 1000  # hot rows are spread
+            assert sorted(map(str, found.select(*rows.columns).collect())) == sorted(map(str, rows.collect()))
+    finally:
+        for name in limits:
+            spark.conf.unset(name)

@@ -59,18 +59,18 @@ def load_fact_sales(feeds: Feeds) -> FactLoad:
 
 
 def keyed_sales(feeds: Feeds, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """Staged lines with their line identity, first failing rule and the surrogate keys of current dimension rows.
+    """Staged lines with their first failing rule and the surrogate keys of current dimension rows.
 
     Validation and surrogate keys share one join per dimension.  What only rejected lines need,
-    business keys and load time, is NULL in valid lines (``reason`` is NULL), which keeps them narrow.
+    business keys and load time, is NULL in valid lines (``reason`` is NULL).
     """
     surrogates = {
         "customer_business_key": dim_customer.filter("is_current").select("customer_business_key", "customer_key"),
         "product_business_key": dim_product.filter("is_current").select("product_business_key", "product_key"),
         "store_business_key": dim_store.select("store_business_key", "store_key")}
-    flagged = with_known_flags(_keyed_feeds(feeds), surrogates).withColumn("reason", rejection_reason())
+    flagged = with_known_flags(feeds, surrogates).withColumn("reason", rejection_reason())
     rejected_only = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in (*surrogates, "load_timestamp")]
-    return flagged.select("sales_key", "date_key", "customer_key", "store_key", "product_key", "transaction_id",
+    return flagged.select("date_key", "customer_key", "store_key", "product_key", "transaction_id",
                           "quantity", "unit_price", "reason", *rejected_only)
 
 

@@ -10,7 +10,7 @@ from tillhouse.functions.text import title_case
 from tillhouse.operators import checks
 from tillhouse.operators.dedupe import asc_nulls_last, first_per_group
 from tillhouse.operators.keys import dense_number
-from tillhouse.operators.lookup import lookup, row_bound
+from tillhouse.operators.lookup import lookup, lookup_in_cells, row_bound
 from tillhouse.plans.calendar import build_dim_date
 from tillhouse.plans.star import (
     PRODUCT_ATTRS, SALE_COLUMNS, STAR_SALES_SQL, Feeds, product_attributes, star_sales,
@@ -59,16 +59,16 @@ def with_known_flags(feeds: Feeds, surrogates: dict[str, DataFrame] | None = Non
     ``_known_<key>`` per reference column is NULL when the key is unknown to
     its feed, and ``_calendar_day`` is NULL when the date key is not a
     calendar day.  ``surrogates`` gives, for a reference column, its values with the surrogate
-    keys that lines take along in the same join (NULL where there is none).
+    keys that lines take along in the same join (NULL where there is none).  Lines are then
+    arranged by their keys, so that a few files hold all lines of a customer or store.
     """
-    lines = calendar_flag(feeds.sales)
+    dims = []
     for col, (keys, bound) in known_keys(feeds).items():
-        flag = "_known_" + col
-        keys = keys.filter(F.col(col).isNotNull()).withColumn(flag, F.lit(True))
+        keys = keys.filter(F.col(col).isNotNull()).withColumn("_known_" + col, F.lit(True))
         if surrogates:
             keys = keys.join(surrogates[col], col, "left")
-        lines = lookup(lines, keys, col, "left", bound=bound)
-    return lines
+        dims.append((keys, col, bound))
+    return calendar_flag(lookup_in_cells(feeds.sales, dims, "left", arrange=surrogates is not None))
 
 
 # -- validate_stg_sales ------------------------------------------------------

@@ -23,6 +23,7 @@ from tillhouse import schemas
 from tillhouse.operators import checks
 from tillhouse.plans.calendar import build_dim_date
 from tillhouse.plans.dimensions import load_dim_store
+from tillhouse.operators.keys import row_identity
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.scd import DimensionSpec
 from tillhouse.plans.facts import (
@@ -31,8 +32,7 @@ from tillhouse.plans.facts import (
 )
 from tillhouse.plans.history import CUSTOMER, DEFAULT_LOAD_TS, PRODUCT, continued_history, merged_batch
 from tillhouse.plans.quality import validate_stg_sales
-from tillhouse.plans.star import SALE_COLUMNS, Feeds
-from tillhouse.plans.written import computed_once
+from tillhouse.plans.star import Feeds
 from tillhouse.schemas import TOTAL
 from tillhouse.session import fresh_work_dir
 from tillhouse.sources import files
@@ -185,14 +185,15 @@ def _load_fact_sales(run: Build, step: str) -> None:
     feeds = Feeds(land.stg_sales, land.stg_customer, land.stg_product, land.stg_store)
     dc, dp, ds = store.read("dim_customer"), store.read("dim_product"), store.read("dim_store")
     if run.versions == "all":
-        fact = with_version_keys(load_fact_sales_all_versions(feeds, dc, dp), dc, dp, ds)
-        rejected = validate_stg_sales(feeds)
+        fact = clustered_sales_layout(with_version_keys(load_fact_sales_all_versions(feeds, dc, dp), dc, dp, ds)
+                                      .select(*schemas.FACT_SALES.fieldNames()))
     else:
-        # Lines meet the dimensions once; the fact, its range partitioning and the quarantine read the files.
-        keyed = computed_once(keyed_sales(feeds, dc, dp, ds), "keyed-sales")
-        fact, rejected = loaded_lines(keyed), keyed.filter("reason IS NOT NULL").select(*SALE_COLUMNS, "reason")
-    staged = store.stage(step, {"fact_sales": clustered_sales_layout(fact.select(*schemas.FACT_SALES.fieldNames())),
-                                "quarantine_sales": rejected},
+        # Lines come arranged by their keys and go straight to the files.  They are numbered last, in the order of the
+        # files; nothing reads the numbers before they are written, so a retried task may number its lines anew.
+        lines = _sale_month_columns(loaded_lines(keyed_sales(feeds, dc, dp, ds)))
+        fact = (row_identity(lines.sortWithinPartitions("sale_year", "sale_month", "date_key", "product_key"), "sales_key")
+                .select(*schemas.FACT_SALES.fieldNames(), "sale_year", "sale_month"))
+    staged = store.stage(step, {"fact_sales": fact, "quarantine_sales": validate_stg_sales(feeds)},
                          partition_by={"fact_sales": ["sale_year", "sale_month"]}, options={"fact_sales": LOOKUP_FILTERS})
     written = staged.read("fact_sales")
     checks.require_all_empty(sales_fact_checks(written, dc, dp, ds) | {
