@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.operators import checks, lookup
-from tillhouse.plans import enquiries, facts, star
+from tillhouse.plans import enquiries, facts, quality, star
 
 
 def plan(df):
@@ -90,3 +90,15 @@ def test_large_dimensions_share_one_shuffle_of_the_fact(spark, monkeypatch):
     finally:
         for name in limits:
             spark.conf.unset(name)
+
+
+def test_rejected_lines_are_found_without_a_shuffle_of_all_lines(spark):
+    known = feeds(spark)
+    many = spark.range(1, 4).select(F.col("id").alias("customer_business_key"))
+    spark.conf.set("tillhouse.broadcast.maxRows", "2")
+    try:
+        rejected = quality.validate_stg_sales(star.Feeds(known.sales, many, known.products, known.stores))
+        assert "_salt" not in plan(rejected) and "_cell" not in plan(rejected)
+        assert [(r.customer_business_key, r.reason) for r in rejected.collect()] == [(5, "unknown_customer")]
+    finally:
+        spark.conf.unset("tillhouse.broadcast.maxRows")

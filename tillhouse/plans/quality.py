@@ -92,8 +92,18 @@ def classify_sales(feeds: Feeds) -> DataFrame:
 
 
 def validate_stg_sales(feeds: Feeds) -> DataFrame:
-    """Staged lines that cannot enter the sales fact, each with its first failing rule."""
-    return classify_sales(feeds).filter(F.col("reason").isNotNull())
+    """Staged lines that cannot enter the sales fact, each with its first failing rule.
+
+    Lines meet the keys that their feed doesn't know, which are few, instead of all known ones.
+    """
+    dims = []
+    for col, (keys, _) in known_keys(feeds).items():
+        used = feeds.sales.select(col).filter(F.col(col).isNotNull()).distinct()
+        unknown = computed_once(used.join(keys, col, "left_anti"), "unknown-keys")
+        dims.append((unknown.withColumn("_unknown_" + col, F.lit(True)), col, unknown.count()))
+    lines = calendar_flag(lookup_in_cells(feeds.sales, dims, "left"))
+    lines = lines.withColumns({"_known_" + col: F.when(F.col("_unknown_" + col).isNull(), True) for _, col, _ in dims})
+    return lines.select(*SALE_COLUMNS, rejection_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def valid_sales(feeds: Feeds) -> DataFrame:
