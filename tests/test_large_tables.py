@@ -102,3 +102,17 @@ def test_rejected_lines_are_found_without_a_shuffle_of_all_lines(spark):
         assert [(r.customer_business_key, r.reason) for r in rejected.collect()] == [(5, "unknown_customer")]
     finally:
         spark.conf.unset("tillhouse.broadcast.maxRows")
+
+
+def test_lines_of_a_customer_are_kept_together(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "CELL_ROWS", (10, 1000))  # a grid of several cells
+    sales = spark.range(0, 2000, 1, 4).selectExpr("20240105 AS date_key", "id % 40 AS customer_business_key", "3L AS store_business_key",
+                                                 "2L AS product_business_key", "id AS transaction_id", "1 AS quantity",
+                                                 "CAST(1 AS DECIMAL(10,2)) AS unit_price", "CAST(NULL AS TIMESTAMP_NTZ) AS load_timestamp")
+    customers = spark.range(40).selectExpr("id AS customer_business_key", "id AS customer_key", "true AS is_current")
+    products = spark.sql("SELECT 2L AS product_business_key, 1L AS product_key, true AS is_current")
+    stores = spark.sql("SELECT 3L AS store_business_key, 1L AS store_key")
+    known = star.Feeds(sales, customers, products, stores.withColumnRenamed("store_business_key", "id"))
+    lines = facts.loaded_lines(facts.keyed_sales(known, customers, products, stores))
+    places = {(r[0], r[1]) for r in lines.select("customer_key", F.spark_partition_id()).collect()}
+    assert len(places) == 40 and len({place for _, place in places}) > 4
