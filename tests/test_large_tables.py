@@ -1,13 +1,16 @@
 """Plans that must stay lean over very large tables; all rows are made up."""
 
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.operators import checks, lookup
-from tillhouse.plans import enquiries, facts, quality, star
+from tillhouse.plans import enquiries, facts, quality, star, warehouse
+from tillhouse.sources.store import TableStore
 
 
 def plan(df):
@@ -116,3 +119,15 @@ def test_lines_of_a_customer_are_kept_together(spark, monkeypatch):
     lines = facts.loaded_lines(facts.keyed_sales(known, customers, products, stores))
     places = {(r[0], r[1]) for r in lines.select("customer_key", F.spark_partition_id()).collect()}
     assert len(places) == 40 and len({place for _, place in places}) > 4
+
+
+def test_tables_are_written_small(spark, scratch):
+    store = TableStore(spark, scratch)
+    keys = spark.range(0, 60_000, 1, 1).select(F.xxhash64("id").alias("customer_key"))
+    sizes = {}
+    for name, options in (("plain", {}), ("filtered", warehouse.LOOKUP_FILTERS)):
+        store.commit(store.stage("load", {name: keys}, options={name: options}))
+        file, = Path(scratch, name).rglob("*.parquet")
+        assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+        sizes[name] = file.stat().st_size
+    assert 30_000 < sizes["filtered"] - sizes["plain"] < 300_000  # a filter for 60,000 keys, not a megabyte

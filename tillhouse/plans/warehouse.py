@@ -278,7 +278,9 @@ def _load_summary(run: Build, step: str) -> None:
 
 
 #: Bloom filters let a lookup by customer or store skip the row groups that don't hold its key.
-LOOKUP_FILTERS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("customer_key", "store_key")}
+#: They are sized by the keys they hold; otherwise each would take a megabyte.
+LOOKUP_FILTERS = {"parquet.bloom.filter.adaptive.enabled": "true",
+                  **{f"parquet.bloom.filter.enabled#{c}": "true" for c in ("customer_key", "store_key")}}
 
 _SALES_FEEDS = ("stg_sales", "stg_customer", "stg_product", "stg_store")
 

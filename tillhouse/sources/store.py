@@ -94,7 +94,8 @@ class TableStore:
                 place = self._next_number(name) if number is None else number
                 folder = f"{self.root}/{name}/{place:012d}_{mode}_{_plain(step)}"
             paths[name] = f"{folder}/{len(tries):04d}"
-            writer = (rows.write.options(**(options or {}).get(name, {}))
+            # Zstandard takes about a quarter less space than Spark's default.
+            writer = (rows.write.option("compression", "zstd").options(**(options or {}).get(name, {}))
                       .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"))
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
