@@ -1,5 +1,6 @@
 """Plans that must stay lean over very large tables; all rows are made up."""
 
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -121,6 +122,22 @@ def test_lines_of_a_customer_are_kept_together(spark, monkeypatch):
     assert len(places) == 40 and len({place for _, place in places}) > 4
 
 
+def test_reviews_meet_both_large_dimensions_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "CELL_ROWS", (1, 1000))  # a grid of several cells
+    # Reviews made up for this test: a known pair of keys, an unknown customer, an unknown product and a bad rating.
+    rows = [(i, f"r{i}", date(2024, 1, 5), c, p, n, "Fine", None, "{}") for i, (c, p, n) in enumerate([(1, 2, 5), (9, 2, 5), (1, 9, 5), (2, 3, 7)])]
+    staged = spark.createDataFrame(rows, schemas.STG_REVIEWS)
+    customers, products = (spark.range(1, 4).select(F.col("id").alias(f"{name}_business_key")) for name in ("customer", "product"))
+    spark.conf.set("tillhouse.broadcast.maxRows", "2")
+    try:
+        load = facts.load_fact_reviews(staged, customers, products)
+        steps = load.rows._jdf.queryExecution().executedPlan().toString()
+        assert steps.count("Exchange shufflepartitionid") == 3 and "_salt" not in steps  # the reviews, and each dimension
+        assert [r.feed_offset for r in load.rows.collect()] == [0] and [r.feed_offset for r in load.quarantine.collect()] == [3]
+    finally:
+        spark.conf.unset("tillhouse.broadcast.maxRows")
+
+
 def test_tables_are_written_small(spark, scratch):
     store = TableStore(spark, scratch)
     keys = spark.range(0, 60_000, 1, 1).select(F.xxhash64("id").alias("customer_key"))

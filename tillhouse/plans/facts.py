@@ -12,7 +12,7 @@ from tillhouse.functions.dates import date_key_of
 from tillhouse.functions.numbers import line_amount
 from tillhouse.operators import checks
 from tillhouse.operators.keys import row_identity
-from tillhouse.operators.lookup import lookup, row_bound
+from tillhouse.operators.lookup import lookup, lookup_in_cells, row_bound
 from tillhouse.plans.calendar import CALENDAR_END, CALENDAR_START
 from tillhouse.plans.history import DEFAULT_LOAD_TS, customer_history, product_history
 from tillhouse.plans.quality import (
@@ -157,10 +157,10 @@ def load_fact_reviews(staged: DataFrame, customers: DataFrame, products: DataFra
     r = staged.filter(in_calendar & F.col("customer_business_key").isNotNull()
                       & F.col("product_business_key").isNotNull())
     r = row_identity(r, "review_key")
-    ck = customers.select("customer_business_key").filter(F.col("customer_business_key").isNotNull()).distinct()
-    pk = products.select("product_business_key").filter(F.col("product_business_key").isNotNull()).distinct()
-    r = lookup(r, pk, "product_business_key", "left_semi", bound=row_bound(products))
-    r = lookup(r, ck, "customer_business_key", "left_semi", bound=row_bound(customers))
+    known = [(feed.select(key).filter(F.col(key).isNotNull()).distinct(), key, row_bound(feed))
+             for feed, key in ((products, "product_business_key"), (customers, "customer_business_key"))]
+    # The known keys are distinct, so an inner join keeps each review once; Spark would move a semi join before the shared shuffle.
+    r = lookup_in_cells(r, known, counted=staged).select(*r.columns)
     bad = F.col("rating").isNotNull() & ~F.col("rating").between(1, 5)
     rows = (r.filter(~bad).withColumn("date_key", date_key_of("review_date"))
             .withColumn("created_at", F.lit(load_ts).cast("timestamp_ntz")).select(*REVIEW_FACT_COLUMNS))

@@ -24,7 +24,7 @@ from tillhouse.operators import checks
 from tillhouse.plans.calendar import build_dim_date
 from tillhouse.plans.dimensions import load_dim_store
 from tillhouse.operators.keys import row_identity
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import lookup_in_cells, row_bound
 from tillhouse.operators.scd import DimensionSpec
 from tillhouse.plans.facts import (
     FACT_ROW_COLUMNS, REVIEW_FACT_COLUMNS, keyed_sales, load_fact_reviews, load_fact_sales,
@@ -246,8 +246,8 @@ def append_fact_reviews(store: TableStore, review_feed: DataFrame, customers: Da
         # Review keys continue after the largest key already in the fact.
         start = earlier.agg(F.max("review_key")).first()[0] or 0
         rows = rows.withColumn("review_key", F.col("review_key") + F.lit(start))
-    fact = (lookup(lookup(rows, cur_p, "product_business_key"), cur_c, "customer_business_key")
-            .select(*schemas.FACT_REVIEWS.fieldNames()))
+    current = [(cur_p, "product_business_key", row_bound(cur_p)), (cur_c, "customer_business_key", row_bound(cur_c))]
+    fact = lookup_in_cells(rows, current, counted=staged).select(*schemas.FACT_REVIEWS.fieldNames())
     appended = ["fact_reviews"] if new_only else ["fact_reviews", "quarantine_review_ratings"]
     staged_step = store.stage(step, {"fact_reviews": fact, "quarantine_review_ratings": load.quarantine},
                               append=appended if continued else [])
